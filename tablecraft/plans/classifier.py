@@ -206,18 +206,22 @@ def train_boosted_trees(spark: SparkSession, tables: str, out_dir: str | None =
 
 def tune_boosted_trees(spark: SparkSession, tables: str, out_dir: str | None = None,
                        rounds: tuple[int, ...] = (100, 200, 300), folds: int = 10) -> DataFrame:
-    """Boosting rounds chosen by k-fold cross-validated AUC; the best is refitted and saved."""
+    """Boosting rounds chosen by k-fold cross-validated exact AUC on the training part.
+
+    Features are fitted inside each fold.  The chosen setting (highest mean AUC,
+    ties to fewer rounds) is refitted on the whole training part and saved.
+    """
     out = out_dir or fresh_dir(spark, "tune_boosted_trees")
-    rows = _gbt_rows(spark, tables).filter(F.col("part") == "train").cache()
+    rows = _gbt_rows(spark, tables).filter(F.col("part") == "train").drop("part")
+    stages = feat.feature_stages(boolean_encoding="flag")
+    rows.cache()
     try:
-        gbt = models.boosted()
-        fitted, scores = models.tune(rows, feat.feature_stages(boolean_encoding="flag"), gbt, gbt.maxIter,
-                                     list(rounds), folds=folds)
-        fitted.bestModel.write().save(f"{out}/model")
+        scores = models.tune_rounds(rows, stages, list(rounds), ID, folds=folds)
+        best = max(scores, key=lambda s: (s[1] if s[1] is not None else -1.0, -s[0]))[0]
+        models.save_model(models.train(rows, stages, models.boosted(rounds=best)), f"{out}/model")
     finally:
         rows.unpersist()
-    best = max(scores, key=lambda s: (s[1], -s[0]))[0]
-    return spark.createDataFrame([(int(r), float(a), r == best) for r, a in scores],
+    return spark.createDataFrame([(int(r), a, r == best) for r, a in scores],
                                  "rounds int, mean_auc double, chosen boolean")
 
 

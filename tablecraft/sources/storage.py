@@ -44,3 +44,15 @@ def fresh_dir(spark: SparkSession, job: str, root: str | None = None) -> str:
     base = (root or shared_root(spark)).rstrip("/")
     stamp = time.strftime("%Y%m%dT%H%M%S", time.gmtime())
     return f"{base}/tablecraft/{job}/run-{stamp}-{uuid.uuid4().hex[:8]}"
+
+
+def checkpointed(df):
+    """``df`` materialised in the reliable checkpoint folder, with its lineage cut.
+
+    Uses the SparkContext's checkpoint folder (``spark.checkpoint.dir``); only when
+    none is set does it point the context at a folder below ``shared_root``.
+    """
+    sc = df.sparkSession.sparkContext
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(f"{shared_root(df.sparkSession)}/checkpoints")
+    return df.checkpoint(eager=True)
