@@ -357,8 +357,8 @@ def retail_validation_report(spark: SparkSession, tables: str, out_dir: str | No
 
 # --- reference SQL (DuckDB) -----------------------------------------------------------
 
-PRICE_SQL = "TRY_CAST(replace(trim(unit_price), ',', '.') AS DECIMAL(18,2))"
-TS_SQL = ("CASE WHEN regexp_matches(trim(invoice_date), '^[0-9]{1,2}\\.[0-9]{1,2}\\.[0-9]{4} [0-9]{1,2}:[0-9]{2}$') "
+PRICE_EXPR = "TRY_CAST(replace(trim(unit_price), ',', '.') AS DECIMAL(18,2))"
+INVOICE_TS_EXPR = ("CASE WHEN regexp_matches(trim(invoice_date), '^[0-9]{1,2}\\.[0-9]{1,2}\\.[0-9]{4} [0-9]{1,2}:[0-9]{2}$') "
           "THEN TRY_STRPTIME(trim(invoice_date), '%d.%m.%Y %H:%M') END")
 
 DISTINCT_RETAIL_LINES_SQL = "SELECT DISTINCT * FROM retail_lines"
@@ -390,7 +390,7 @@ SELECT customer_id, count(DISTINCT invoice_no) AS invoices,
 FROM retail_lines WHERE customer_id IS NOT NULL GROUP BY customer_id"""
 
 INVOICE_TOTALS_SQL = f"""
-SELECT invoice_no, count(*) AS lines, SUM(quantity * {PRICE_SQL})::DECIMAL(38,2) AS total
+SELECT invoice_no, count(*) AS lines, SUM(quantity * {PRICE_EXPR})::DECIMAL(38,2) AS total
 FROM retail_lines GROUP BY invoice_no"""
 
 INVOICE_STOCK_LISTS_SQL = "SELECT invoice_no, list_sort(list(stock_code)) AS codes FROM retail_lines GROUP BY invoice_no"
@@ -398,8 +398,8 @@ INVOICE_STOCK_LISTS_SQL = "SELECT invoice_no, list_sort(list(stock_code)) AS cod
 INVOICE_SUMMARY_SQL = f"""
 WITH d AS (SELECT DISTINCT * FROM retail_lines)
 SELECT invoice_no, starts_with(invoice_no, 'C') AS cancelled, min(customer_id) AS customer_id,
-       min(country) AS country, min({TS_SQL}) AS ts, count(*) AS lines, SUM(quantity)::BIGINT AS units,
-       SUM(quantity * {PRICE_SQL})::DECIMAL(38,2) AS amount
+       min(country) AS country, min({INVOICE_TS_EXPR}) AS ts, count(*) AS lines, SUM(quantity)::BIGINT AS units,
+       SUM(quantity * {PRICE_EXPR})::DECIMAL(38,2) AS amount
 FROM d GROUP BY invoice_no"""
 
 STOCK_DESCRIPTION_VARIANTS_SQL = """
@@ -409,7 +409,7 @@ FROM retail_lines WHERE description IS NOT NULL GROUP BY stock_code HAVING count
 COFFEE_BULK_LINES_SQL = "SELECT * FROM retail_lines WHERE contains(description, 'COFFEE') AND quantity > 30"
 
 COFFEE_PRICEY_LINES_SQL = f"""
-SELECT *, {PRICE_SQL} AS price FROM retail_lines WHERE contains(description, 'COFFEE') AND {PRICE_SQL} > 20"""
+SELECT *, {PRICE_EXPR} AS price FROM retail_lines WHERE contains(description, 'COFFEE') AND {PRICE_EXPR} > 20"""
 
 MISSING_CUSTOMER_LINES_SQL = "SELECT * FROM retail_lines WHERE customer_id IS NULL"
 
@@ -423,30 +423,30 @@ FROM retail_lines WHERE quantity IS NOT NULL ORDER BY quantity LIMIT 20"""
 
 CUSTOMERS_BY_SPEND_SQL = f"""
 WITH s AS (
-  SELECT customer_id, COALESCE(SUM(quantity * {PRICE_SQL}), 0)::DECIMAL(38,2) AS spend
+  SELECT customer_id, COALESCE(SUM(quantity * {PRICE_EXPR}), 0)::DECIMAL(38,2) AS spend
   FROM retail_lines WHERE customer_id IS NOT NULL GROUP BY customer_id)
 SELECT row_number() OVER (ORDER BY spend DESC, customer_id) AS position, customer_id, spend FROM s"""
 
 CANCELLED_TOTALS_SQL = f"""
 WITH flags(cancelled) AS (VALUES (true), (false)),
-l AS (SELECT starts_with(invoice_no, 'C') AS cancelled, quantity * {PRICE_SQL} AS amount
-      FROM retail_lines WHERE quantity IS NOT NULL AND {PRICE_SQL} IS NOT NULL)
+l AS (SELECT starts_with(invoice_no, 'C') AS cancelled, quantity * {PRICE_EXPR} AS amount
+      FROM retail_lines WHERE quantity IS NOT NULL AND {PRICE_EXPR} IS NOT NULL)
 SELECT f.cancelled, count(l.amount) AS lines, COALESCE(SUM(l.amount), 0)::DECIMAL(38,2) AS total
 FROM flags f LEFT JOIN l ON f.cancelled = l.cancelled GROUP BY f.cancelled"""
 
 COUNTRY_PRICE_SUMS_SQL = f"""
-SELECT country, SUM({PRICE_SQL})::DECIMAL(28,2) AS unit_price_sum
+SELECT country, SUM({PRICE_EXPR})::DECIMAL(28,2) AS unit_price_sum
 FROM retail_lines GROUP BY country"""
 
 MONTHLY_COUNTRY_REVENUE_SQL = f"""
-WITH l AS (SELECT country, date_trunc('month', {TS_SQL})::DATE AS month, quantity * {PRICE_SQL} AS amount,
+WITH l AS (SELECT country, date_trunc('month', {INVOICE_TS_EXPR})::DATE AS month, quantity * {PRICE_EXPR} AS amount,
                   starts_with(invoice_no, 'C') AS c FROM retail_lines)
 SELECT country, month, count(*) AS lines, SUM(amount)::DECIMAL(38,2) AS net,
        COALESCE(SUM(amount) FILTER (WHERE c), 0)::DECIMAL(38,2) AS cancelled
 FROM l WHERE month IS NOT NULL AND amount IS NOT NULL GROUP BY country, month"""
 
 RETAIL_TIME_FIELDS_SQL = f"""
-WITH t AS (SELECT invoice_no, invoice_date, {TS_SQL} AS ts FROM retail_lines)
+WITH t AS (SELECT invoice_no, invoice_date, {INVOICE_TS_EXPR} AS ts FROM retail_lines)
 SELECT invoice_no, invoice_date, ts, ts::DATE AS invoice_day, strftime(ts, '%d/%m/%Y %H:%M:%S') AS tr_text,
        strftime(ts, '%m-%d-%Y %H:%M:%S') AS en_text, epoch(ts)::BIGINT AS epoch,
        (ts::DATE + INTERVAL 365 DAY)::DATE AS plus_365, year(ts)::INTEGER AS year,
@@ -454,22 +454,22 @@ SELECT invoice_no, invoice_date, ts, ts::DATE AS invoice_day, strftime(ts, '%d/%
 FROM t"""
 
 STOCK_CODES_BOTH_YEARS_SQL = f"""
-SELECT stock_code FROM retail_lines WHERE year({TS_SQL}) = 2022
-INTERSECT SELECT stock_code FROM retail_lines WHERE year({TS_SQL}) = 2023"""
+SELECT stock_code FROM retail_lines WHERE year({INVOICE_TS_EXPR}) = 2022
+INTERSECT SELECT stock_code FROM retail_lines WHERE year({INVOICE_TS_EXPR}) = 2023"""
 
 STOCK_CODES_DROPPED_SQL = f"""
 SELECT stock_code, count(*) AS lines FROM retail_lines
-WHERE year({TS_SQL}) = 2022
-  AND stock_code NOT IN (SELECT stock_code FROM retail_lines WHERE year({TS_SQL}) = 2023)
+WHERE year({INVOICE_TS_EXPR}) = 2022
+  AND stock_code NOT IN (SELECT stock_code FROM retail_lines WHERE year({INVOICE_TS_EXPR}) = 2023)
 GROUP BY stock_code"""
 
 REPAIR_RETAIL_SCHEMA_SQL = f"""
-SELECT invoice_no, stock_code, description, quantity, invoice_date, {PRICE_SQL} AS unit_price, customer_id, country
+SELECT invoice_no, stock_code, description, quantity, invoice_date, {PRICE_EXPR} AS unit_price, customer_id, country
 FROM retail_lines"""
 
 RETAIL_VALIDATION_REPORT_SQL = f"""
-WITH r AS (SELECT *, trim(unit_price) <> '' AND {PRICE_SQL} IS NULL AS bad_price,
-                  trim(invoice_date) <> '' AND ({TS_SQL}) IS NULL AS bad_date FROM retail_lines),
+WITH r AS (SELECT *, trim(unit_price) <> '' AND {PRICE_EXPR} IS NULL AS bad_price,
+                  trim(invoice_date) <> '' AND ({INVOICE_TS_EXPR}) IS NULL AS bad_date FROM retail_lines),
 n AS (SELECT count(*) AS rows FROM r)
 SELECT c.column, n.rows, c.nulls, c.empties, c.unreadable FROM n, (
   SELECT 'invoice_no' AS column, count(*) FILTER (WHERE invoice_no IS NULL) AS nulls,
