@@ -128,13 +128,17 @@ def histogram(df: DataFrame, cols: list[str], by: str | None = None, bins: int =
     """
     keys = [by] if by else []
     values = long_form(df, cols, keys, as_text=False).filter(F.col("value").isNotNull())
-    edges = values.groupBy("column", *keys).agg(F.min("value").alias("lo"), F.max("value").alias("hi"))
+    edges = values.groupBy(F.col("column").alias("_c"), *[F.col(k).alias(f"_e_{k}") for k in keys]).agg(
+        F.min("value").alias("lo"), F.max("value").alias("hi"))
     if at_most(edges, 100_000):
         edges = F.broadcast(edges)
+    cond = F.col("column") == F.col("_c")
+    for k in keys:
+        cond = cond & F.col(k).eqNullSafe(F.col(f"_e_{k}"))
     width = (F.col("hi") - F.col("lo")) / F.lit(bins)
     b = F.when(F.col("hi") == F.col("lo"), F.lit(1)).otherwise(
         F.least(F.floor((F.col("value") - F.col("lo")) / width).cast("int") + 1, F.lit(bins)))
-    return (values.join(edges, ["column", *keys]).withColumn("bin", b.cast("int"))
+    return (values.join(edges, cond).withColumn("bin", b.cast("int"))
             .groupBy("column", *keys, "bin", "lo", "hi").agg(F.count(F.lit(1)).alias("count")))
 
 

@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
 from tablecraft.functions.text import day_first_timestamp, decimal_from_text, has_prefix
-from tablecraft.operators.joins import cogroup
 from tablecraft.operators.ordering import bottom, read_with_position, top, write_sorted
 from tablecraft.operators.profile import distinct_counts
 from tablecraft.operators.sampling import sample_fraction
@@ -132,11 +131,17 @@ def customers_by_spend(spark: SparkSession, tables: str, out_dir: str | None = N
 
 
 def customer_invoice_cogroup(spark: SparkSession, tables: str) -> DataFrame:
-    """Per customer, sorted distinct cancelled and other invoice numbers (never NULL lists)."""
+    """Per customer, sorted distinct cancelled and other invoice numbers (never NULL lists).
+
+    One scan: distinct (customer, invoice) pairs, then one grouping that collects
+    each side; a side without invoices is an empty list.
+    """
     pairs = (retail_lines(spark, tables).filter(F.col("customer_id").isNotNull())
              .select("customer_id", "invoice_no").distinct())
-    return cogroup(pairs.filter(cancelled()), pairs.filter(~cancelled()), "customer_id", "invoice_no",
-                   names=("cancelled", "other"))
+    inv = F.col("invoice_no")
+    return pairs.groupBy("customer_id").agg(
+        F.sort_array(F.collect_list(F.when(cancelled(), inv))).alias("cancelled"),
+        F.sort_array(F.collect_list(F.when(~cancelled(), inv))).alias("other"))
 
 
 def customer_line_counts(spark: SparkSession, tables: str) -> DataFrame:
@@ -294,9 +299,13 @@ def codes_of_year(lines: DataFrame, year: int) -> DataFrame:
 
 
 def stock_codes_both_years(spark: SparkSession, tables: str, first: int = 2022, second: int = 2023) -> DataFrame:
-    """Stock codes with lines dated in both years, each once."""
+    """Stock codes with lines dated in both years, each once.
+
+    Both sides are reduced to distinct codes before the semi join, so a hot code
+    is one row on each side.
+    """
     lines = retail_lines(spark, tables)
-    return intersect(codes_of_year(lines, first), codes_of_year(lines, second))
+    return intersect(codes_of_year(lines, first).distinct(), codes_of_year(lines, second).distinct())
 
 
 def stock_codes_dropped(spark: SparkSession, tables: str, first: int = 2022, second: int = 2023) -> DataFrame:
