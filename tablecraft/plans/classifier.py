@@ -60,11 +60,17 @@ def with_part(df: DataFrame) -> DataFrame:
 
 
 def held_out_metrics(scored: DataFrame) -> DataFrame:
-    """rows, exact AUC and the weighted class metrics of scored labelled rows."""
-    auc = exact_auc(scored, "label", "probability").select("auc")
-    cls = class_metrics(scored, "label", "prediction")
-    rows = scored.agg(F.count(F.lit(1)).alias("rows"))
-    return rows.crossJoin(auc).crossJoin(cls).select("rows", "auc", "accuracy", "precision", "recall", "f1")
+    """One row: rows, exact AUC and the weighted class metrics of scored labelled rows.
+
+    Each metric is a one-row aggregate; the bounded values are combined on the driver.
+    """
+    spark = scored.sparkSession
+    rows = scored.agg(F.count(F.lit(1)).alias("rows")).first()["rows"]
+    auc = exact_auc(scored, "label", "probability").first()["auc"]
+    cls = class_metrics(scored, "label", "prediction").first()
+    return spark.createDataFrame(
+        [(rows, auc, cls["accuracy"], cls["precision"], cls["recall"], cls["f1"])],
+        "rows bigint, auc double, accuracy double, precision double, recall double, f1 double")
 
 
 def _write(df: DataFrame, path: str) -> DataFrame:

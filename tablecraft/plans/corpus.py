@@ -57,6 +57,19 @@ def text_stats(spark: SparkSession, tables: str) -> DataFrame:
         F.sum("l").alias("lines"), F.sum("n").alias("words"), F.count(F.lit(1)).alias("distinct_words"))
 
 
+def corpus_totals(spark: SparkSession, tables: str) -> DataFrame:
+    """One row for the whole corpus: lines, words and distinct words.
+
+    Words are counted per distinct word first (a line is counted through its first
+    piece), then the per-word rows are summed.
+    """
+    pieces = text_lines(spark, tables).select(F.posexplode(space_pieces(F.col("value"))).alias("pos", "word"))
+    per_word = pieces.groupBy("word").agg(F.count(F.lit(1)).alias("n"), F.count_if(F.col("pos") == 0).alias("l"))
+    return per_word.agg(F.coalesce(F.sum("l"), F.lit(0)).cast("bigint").alias("lines"),
+                        F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("words"),
+                        F.count(F.lit(1)).alias("distinct_words"))
+
+
 def character_counts(spark: SparkSession, tables: str) -> DataFrame:
     """Occurrences of every Unicode code point over all lines, no case folding."""
     chars = text_lines(spark, tables).select(F.explode(characters(F.col("value"))).alias("ch"))
@@ -76,6 +89,10 @@ TEXT_STATS_SQL = f"""
 SELECT doc, count(DISTINCT line_no) AS lines, count(*) AS words, count(DISTINCT word) AS distinct_words
 FROM ({_WORDS}) GROUP BY doc"""
 
+CORPUS_TOTALS_SQL = f"""
+SELECT (SELECT count(*) FROM text_lines) AS lines, count(*) AS words, count(DISTINCT word) AS distinct_words
+FROM ({_WORDS})"""
+
 CHARACTER_COUNTS_SQL = """
 SELECT ch, count(*) AS count FROM (SELECT unnest(string_split(value, '')) AS ch FROM text_lines WHERE value <> '')
 GROUP BY ch"""

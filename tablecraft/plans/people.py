@@ -14,7 +14,7 @@ from tablecraft.functions.text import empty_to_null, joined, split_literal
 from tablecraft.sources.delimited import read_csv_exact, write_csv
 from tablecraft.sources.storage import fresh_dir
 from tablecraft.sources.tables import read_table
-from tablecraft.sources.text import field_count, is_blank
+from tablecraft.sources.text import drop_header, field_count, is_blank, read_lines
 
 # Header of the people file: row number, name, age, gender, job, city, monthly income, assets.
 PEOPLE_HEADER = "sirano,isim,yas,cinsiyet,meslek,sehir,aylik_gelir,mal_mulk"
@@ -112,6 +112,23 @@ def ragged_people_lines(spark: SparkSession, tables: str) -> DataFrame:
     return counted.filter(F.col("fields") != len(PEOPLE_FIELDS))
 
 
+def people_text_read(spark: SparkSession, tables: str, out_dir: str | None = None) -> DataFrame:
+    """The people file written as plain text, read back line by line and parsed.
+
+    Lines are written in line order; the reader keeps blank lines, header lines are
+    dropped by equality, and the rest are typed as in ``people_csv_read``.
+    """
+    out = out_dir or fresh_dir(spark, "people_text_read")
+    people_feed(spark, tables).orderBy("line_no").select("line").write.mode("errorifexists").text(out)
+    lines = drop_header(read_lines(spark, out), header=PEOPLE_HEADER, drop_blank=True)
+    pieces = split_literal(F.col("value"), ",")
+    return lines.select(
+        number(F.get(pieces, 0), "bigint").alias("sirano"), empty_to_null(F.get(pieces, 1)).alias("isim"),
+        number(F.get(pieces, 2), "int").alias("yas"), empty_to_null(F.get(pieces, 3)).alias("cinsiyet"),
+        empty_to_null(F.get(pieces, 4)).alias("meslek"), empty_to_null(F.get(pieces, 5)).alias("sehir"),
+        number(F.get(pieces, 6), "double").alias("aylik_gelir"), empty_to_null(F.get(pieces, 7)).alias("mal_mulk"))
+
+
 CLEAN_SCHEMA = ("sirano bigint, name string, age int, gender string, job string, city string, "
                 "income double, assets string")
 
@@ -155,6 +172,8 @@ SELECT TRY_CAST({_f(0)} AS BIGINT) AS sirano, NULLIF({_f(1)}, '') AS isim, TRY_C
        TRY_CAST({_f(6)} AS DOUBLE) AS aylik_gelir, NULLIF({_f(7)}, '') AS mal_mulk
 {_DATA}"""
 
+PEOPLE_TEXT_READ_SQL = PEOPLE_CSV_READ_SQL
+
 MEAN_INCOME_BY_JOB_SQL = f"""
 SELECT {_f(4)} AS job, count(*) AS people, SUM(TRY_CAST({_f(6)} AS DOUBLE)) / count(*) AS mean_income
 FROM people_feed WHERE line <> 'sirano,isim,yas,cinsiyet,meslek,sehir,aylik_gelir,mal_mulk'

@@ -23,6 +23,9 @@ from tablecraft.operators.ordering import bottom, read_with_position, top, write
 from tablecraft.operators.profile import distinct_counts
 from tablecraft.operators.sampling import sample_fraction
 from tablecraft.operators.sets import intersect
+from tablecraft.functions.udf import combine_by
+from tablecraft.operators.sets import union_all
+from tablecraft.sources.delimited import read_csv_exact, write_csv
 from tablecraft.sources.storage import fresh_dir
 from tablecraft.sources.tables import read_table
 
@@ -320,6 +323,37 @@ def stock_codes_dropped(spark: SparkSession, tables: str, first: int = 2022, sec
     return counted.join(codes_of_year(lines, second).distinct(), "stock_code", "left_anti")
 
 
+def stock_code_bag_union(spark: SparkSession, tables: str, first: int = 2022, second: int = 2023) -> DataFrame:
+    """Lines per stock code over the union of both years' bags, repeats kept."""
+    lines = retail_lines(spark, tables)
+    both = union_all(codes_of_year(lines, first), codes_of_year(lines, second))
+    return both.groupBy("stock_code").agg(F.count(F.lit(1)).alias("lines"))
+
+
+def customer_mean_quantity_udaf(spark: SparkSession, tables: str) -> DataFrame:
+    """Mean line quantity per customer through a user-supplied (sum, count) accumulator.
+
+    Shows the mergeable-accumulator interface on real data; each partition folds
+    its rows into one state per customer before the states are shuffled.
+    """
+    lines = (retail_lines(spark, tables).filter(F.col("customer_id").isNotNull() & F.col("quantity").isNotNull())
+             .select("customer_id", "quantity"))
+    return combine_by(lines, ["customer_id"], "quantity",
+                      create=lambda v: (int(v), 1), add=lambda s, v: (s[0] + int(v), s[1] + 1),
+                      merge=lambda a, b: (a[0] + b[0], a[1] + b[1]), result="double",
+                      finish=lambda s: s[0] / s[1], name="mean_quantity")
+
+
+def retail_csv_roundtrip(spark: SparkSession, tables: str, out_dir: str | None = None) -> DataFrame:
+    """Raw invoice lines written as a semicolon CSV and read back under the declared schema.
+
+    Padded codes, long descriptions, empty strings and NULLs come back unchanged.
+    """
+    out = out_dir or fresh_dir(spark, "retail_csv_roundtrip")
+    write_csv(retail_lines(spark, tables), out, sep=";")
+    return read_csv_exact(spark, out, RETAIL_SCHEMA, sep=";")
+
+
 # --- schema repair and validation -----------------------------------------------------
 
 
@@ -372,6 +406,15 @@ INVOICE_TS_EXPR = ("CASE WHEN regexp_matches(trim(invoice_date), '^[0-9]{1,2}\\.
 
 DISTINCT_RETAIL_LINES_SQL = "SELECT DISTINCT * FROM retail_lines"
 
+RETAIL_CSV_ROUNDTRIP_SQL = "SELECT * FROM retail_lines"
+
+STOCK_CODE_BAG_UNION_SQL = f"""
+SELECT stock_code, count(*) AS lines FROM retail_lines WHERE year({INVOICE_TS_EXPR}) IN (2022, 2023) GROUP BY stock_code"""
+
+CUSTOMER_MEAN_QUANTITY_UDAF_SQL = """
+SELECT customer_id, avg(quantity) AS mean_quantity FROM retail_lines
+WHERE customer_id IS NOT NULL AND quantity IS NOT NULL GROUP BY customer_id"""
+
 RETAIL_GLOBAL_TOTALS_SQL = """
 SELECT count(*) AS rows, SUM(quantity)::BIGINT AS quantity_sum, count(quantity) AS quantity_count,
        COALESCE(SUM(quantity), 0)::BIGINT AS quantity_total, count(DISTINCT invoice_no) AS distinct_invoices
