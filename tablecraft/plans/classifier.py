@@ -308,7 +308,7 @@ def weighted_class_metrics(spark: SparkSession, tables: str) -> DataFrame:
     return class_metrics(df, "label", "prediction")
 
 
-# --- reference SQL (DuckDB) -----------------------------------------------------------
+# --- expected results as DuckDB SQL ------------------------------------------------
 
 PREPARE_PASSENGER_SCHEMA_SQL = """
 SELECT 'train' AS split, * REPLACE (CAST(trunc(age) AS INTEGER) AS age) FROM passenger_train

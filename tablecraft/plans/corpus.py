@@ -76,7 +76,7 @@ def character_counts(spark: SparkSession, tables: str) -> DataFrame:
     return chars.groupBy("ch").agg(F.count(F.lit(1)).alias("count"))
 
 
-# --- reference SQL (DuckDB) -------------------------------------------------------------
+# --- expected results as DuckDB SQL ------------------------------------------------
 
 _WORDS = ("SELECT doc, line_no, unnest(string_split(regexp_replace(value, '\\r$', ''), ' ')) AS word "
           "FROM text_lines")

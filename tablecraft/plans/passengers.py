@@ -1,6 +1,6 @@
-"""Passenger-survey jobs: profiling, cleaning steps, samples and splits.
+"""Passenger jobs: profiling, cleaning steps, samples and splits.
 
-The survey tables (``passenger_train`` with the ``transported`` label and
+The passenger tables (``passenger_train`` with the ``transported`` label and
 ``passenger_test`` without it) are small per row but are treated as arbitrarily
 long: each profile is one scan with one aggregate, and statistics fitted on the
 training table (medians, category indexes) are single rows or short label lists.
@@ -162,7 +162,7 @@ def split_train_test(spark: SparkSession, tables: str, train_size: float = 0.75,
     return df.select(ID, hash_split(df, ID, train_size, seed).alias("part"))
 
 
-# --- reference SQL (DuckDB) -----------------------------------------------------------
+# --- expected results as DuckDB SQL ------------------------------------------------
 
 FLAG_TO_INT_SQL = "SELECT passenger_id, CASE WHEN cryo_sleep THEN 1 ELSE 0 END AS cryo_flag FROM passenger_train"
 

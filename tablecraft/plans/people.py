@@ -156,7 +156,7 @@ def clean_people(spark: SparkSession, tables: str, out_dir: str | None = None) -
     return read_csv_exact(spark, out, CLEAN_SCHEMA)
 
 
-# --- reference SQL (DuckDB) ----------------------------------------------------------
+# --- expected results as DuckDB SQL ------------------------------------------------
 
 _DATA = ("FROM people_feed WHERE line <> 'sirano,isim,yas,cinsiyet,meslek,sehir,aylik_gelir,mal_mulk' "
          "AND NOT regexp_matches(line, '^\\s*$')")

@@ -398,7 +398,7 @@ def retail_validation_report(spark: SparkSession, tables: str, out_dir: str | No
     return report.select("column", "rows", "nulls", "empties", "unreadable")
 
 
-# --- reference SQL (DuckDB) -----------------------------------------------------------
+# --- expected results as DuckDB SQL ------------------------------------------------
 
 PRICE_EXPR = "TRY_CAST(replace(trim(unit_price), ',', '.') AS DECIMAL(18,2))"
 INVOICE_TS_EXPR = ("CASE WHEN regexp_matches(trim(invoice_date), '^[0-9]{1,2}\\.[0-9]{1,2}\\.[0-9]{4} [0-9]{1,2}:[0-9]{2}$') "

@@ -47,7 +47,7 @@ def stream_country_revenue(spark: SparkSession, tables: str, out_dir: str | None
     return run_running_aggregate(rows, keys, aggs, out)
 
 
-# --- reference SQL (DuckDB) -----------------------------------------------------------
+# --- expected results as DuckDB SQL ------------------------------------------------
 
 STREAM_WORD_COUNT_SQL = """
 SELECT word, count(*) AS count FROM (
