@@ -217,3 +217,43 @@ def test_prepare_passengers(spark, odd, tmp_path):
         assert r.age is not None and r.home_planet is not None and r.cabin_deck is not None
         assert r.spa is not None and r.room_service is not None
     assert (tmp_path / "prep" / "cleaned" / "train").exists() and (tmp_path / "prep" / "cleaned" / "test").exists()
+
+
+def test_split_is_disjoint_complete_and_partition_free(spark, odd):
+    rows = passengers.split_train_test(spark, odd).collect()
+    raw = frame(odd, "passenger_train")
+    assert len(rows) == len(raw)
+    sides = {}
+    for r in rows:
+        assert sides.setdefault(r.passenger_id, r.part) == r.part
+    share = sum(r.part == "train" for r in rows) / len(rows)
+    assert 0.65 < share < 0.85
+    from tablecraft.operators.sampling import train_test
+    df = passengers.train_table(spark, odd)
+    tr1, te1 = train_test(df.repartition(7), "passenger_id")
+    tr2, te2 = train_test(df.coalesce(1), "passenger_id")
+    assert sorted(r.passenger_id for r in tr1.collect()) == sorted(r.passenger_id for r in tr2.collect())
+    assert tr1.count() + te1.count() == len(raw)
+
+
+def test_histogram_counts_add_up_with_null_class_and_constant_column(spark):
+    from tablecraft.operators.profile import histogram
+    rows = [(float(i % 9), 5.0, None if i % 4 == 0 else i % 2 == 0) for i in range(60)] + [(None, None, True)]
+    df = spark.createDataFrame(rows, "x double, c double, y boolean")
+    got = histogram(df, ["x", "c"], by="y", bins=4).collect()
+    for col in ("x", "c"):
+        for cls in (None, True, False):
+            n = sum(1 for r in rows if r[2] == cls and r[0 if col == "x" else 1] is not None)
+            assert sum(r["count"] for r in got if r.column == col and r.y == cls) == n
+    assert {r.bin for r in got if r.column == "c"} == {1}
+    assert max(r.bin for r in got if r.column == "x") == 4
+
+
+def test_select_role(spark, odd):
+    from tablecraft.operators.profile import select_role
+    df = passengers.train_table(spark, odd)
+    assert select_role(df, "numeric").columns == ["age", "room_service", "food_court", "shopping_mall", "spa",
+                                                   "vr_deck"]
+    assert select_role(df, "boolean").columns == ["cryo_sleep", "vip", "transported"]
+    assert set(select_role(df, "categorical").columns) == {"passenger_id", "home_planet", "cryo_sleep", "cabin",
+                                                           "destination", "vip", "name", "transported"}
