@@ -115,11 +115,11 @@ def ragged_people_lines(spark: SparkSession, tables: str) -> DataFrame:
 def people_text_read(spark: SparkSession, tables: str, out_dir: str | None = None) -> DataFrame:
     """The people file written as plain text, read back line by line and parsed.
 
-    Lines are written in line order; the reader keeps blank lines, header lines are
+    Each part file is written in line order; the reader keeps blank lines, header lines are
     dropped by equality, and the rest are typed as in ``people_csv_read``.
     """
     out = out_dir or fresh_dir(spark, "people_text_read")
-    people_feed(spark, tables).orderBy("line_no").select("line").write.mode("errorifexists").text(out)
+    people_feed(spark, tables).sortWithinPartitions("line_no").select("line").write.mode("errorifexists").text(out)
     lines = drop_header(read_lines(spark, out), header=PEOPLE_HEADER, drop_blank=True)
     pieces = split_literal(F.col("value"), ",")
     return lines.select(
