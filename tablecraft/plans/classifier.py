@@ -21,7 +21,7 @@ from tablecraft.operators import cleaning
 from tablecraft.operators.sampling import hash_split
 from tablecraft.plans.passengers import (CABIN_PARTS, ID, MISSING_CABIN, NUMERIC, SPENDS, TARGET, age_as_int,
                                          test_table, train_table)
-from tablecraft.sources.storage import fresh_dir
+from tablecraft.sources.storage import checkpointed, fresh_dir
 
 TYPED_COLUMNS = ["passenger_id", "home_planet", "cryo_sleep", "cabin", "destination", "age", "vip", "room_service",
                  "food_court", "shopping_mall", "spa", "vr_deck", "name", "transported"]
@@ -62,14 +62,17 @@ def with_part(df: DataFrame) -> DataFrame:
 def held_out_metrics(scored: DataFrame) -> DataFrame:
     """One row: rows, exact AUC and the weighted class metrics of scored labelled rows.
 
-    Each metric is a one-row aggregate; the bounded values are combined on the driver.
+    The narrow scored rows (label, probability, prediction) are checkpointed once so
+    the metrics do not score the data again; each metric is a one-row aggregate and
+    the bounded values are combined on the driver.
     """
     spark = scored.sparkSession
-    rows = scored.agg(F.count(F.lit(1)).alias("rows")).first()["rows"]
-    auc = exact_auc(scored, "label", "probability").first()["auc"]
-    cls = class_metrics(scored, "label", "prediction").first()
+    narrow = checkpointed(scored.select("label", "probability", "prediction"))
+    auc = exact_auc(narrow, "label", "probability").first()
+    cls = class_metrics(narrow, "label", "prediction").first()
     return spark.createDataFrame(
-        [(rows, auc, cls["accuracy"], cls["precision"], cls["recall"], cls["f1"])],
+        [(auc["positives"] + auc["negatives"], auc["auc"], cls["accuracy"], cls["precision"], cls["recall"],
+          cls["f1"])],
         "rows bigint, auc double, accuracy double, precision double, recall double, f1 double")
 
 
