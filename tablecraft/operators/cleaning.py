@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, FractionalType, IntegralType, NumericType, StringType
 
 from tablecraft.functions.text import split_literal
-from tablecraft.operators.aggregates import quantiles
 
 
 def _types(df: DataFrame) -> dict:

@@ -19,12 +19,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
 from tablecraft.functions.text import day_first_timestamp, decimal_from_text, has_prefix
+from tablecraft.functions.udf import combine_by
 from tablecraft.operators.ordering import bottom, read_with_position, top, write_sorted
 from tablecraft.operators.profile import distinct_counts
 from tablecraft.operators.sampling import sample_fraction
-from tablecraft.operators.sets import intersect
-from tablecraft.functions.udf import combine_by
-from tablecraft.operators.sets import union_all
+from tablecraft.operators.sets import intersect, union_all
 from tablecraft.sources.delimited import read_csv_exact, write_csv
 from tablecraft.sources.storage import fresh_dir
 from tablecraft.sources.tables import read_table
