@@ -63,9 +63,13 @@ def fill_median(df: DataFrame, cols: list[str], rel_error: float = 0.01, truncat
     The medians are fitted on ``fit_on`` (for example the training table) or on
     ``df`` itself; a column with no value at all is left alone.
     """
-    fitted = medians(fit_on if fit_on is not None else df, cols, rel_error, truncate)
+    return fill_with(df, medians(fit_on if fit_on is not None else df, cols, rel_error, truncate))
+
+
+def fill_with(df: DataFrame, values: dict) -> DataFrame:
+    """NULL becomes the given value per column, cast to the column's type; None values are skipped."""
     types = _types(df)
-    fills = {c: F.coalesce(F.col(c), F.lit(m).cast(types[c])) for c, m in fitted.items() if m is not None}
+    fills = {c: F.coalesce(F.col(c), F.lit(v).cast(types[c])) for c, v in values.items() if v is not None}
     return df.withColumns(fills) if fills else df
 
 

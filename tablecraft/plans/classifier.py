@@ -45,8 +45,10 @@ def cleaned(train: DataFrame, test: DataFrame) -> tuple[DataFrame, DataFrame]:
 
     The name is dropped; the id stays as a non-feature; NULL booleans stay NULL.
     """
+    fitted = cleaning.medians(train, ["age"], rel_error=0.01)
+
     def clean(df: DataFrame) -> DataFrame:
-        out = cleaning.fill_median(df, ["age"], rel_error=0.01, fit_on=train)
+        out = cleaning.fill_with(df, fitted)
         out = cleaning.split_column(out, "cabin", CABIN_PARTS, "/", MISSING_CABIN)
         out = cleaning.fill_category(out, ["home_planet", "destination"])
         out = cleaning.fill_numeric(out, SPENDS)
