@@ -135,7 +135,7 @@ def train_passenger_forest(spark: SparkSession, tables: str, out_dir: str | None
     part = models.with_label(with_part(tr).filter(F.col("part") == "train"), TARGET)
     model = models.train(part, feat.feature_stages(), models.forest())
     models.save_model(model, f"{out}/model")
-    rf = models.load_model(f"{out}/model").stages[-1]
+    rf = model.stages[-1]
     rows = [(i, float(w), t.numNodes, t.depth) for i, (t, w) in enumerate(zip(rf.trees, rf.treeWeights))]
     return spark.createDataFrame(rows, "tree int, weight double, nodes int, depth int")
 
@@ -164,10 +164,10 @@ def classify_passengers(spark: SparkSession, tables: str, out_dir: str | None =
     feature_model = feat.fit_features(fit_rows)
     stored = _write(feature_model.transform(labelled).select(ID, "part", "label", "scaled"), f"{out}/features")
     forest_model = models.forest().fit(stored.filter(F.col("part") == "train"))
-    models.save_model(models.combine(feature_model, forest_model), f"{out}/model")
-    loaded = models.load_model(f"{out}/model")
-    models.predict(loaded, te, [ID]).write.mode("errorifexists").parquet(f"{out}/predictions")
-    scored = models.predict(loaded, labelled.filter(F.col("part") == "test"), ["label"])
+    model = models.combine(feature_model, forest_model)
+    models.save_model(model, f"{out}/model")
+    models.predict(model, te, [ID]).write.mode("errorifexists").parquet(f"{out}/predictions")
+    scored = models.predict(model, labelled.filter(F.col("part") == "test"), ["label"])
     return held_out_metrics(scored)
 
 
