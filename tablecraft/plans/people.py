@@ -149,6 +149,15 @@ def standardize_people(feed: DataFrame) -> DataFrame:
     )
 
 
+def people_income_by_city(spark: SparkSession, tables: str) -> DataFrame:
+    """Per standardised city: people, people with an income, mean, min and max income."""
+    std = standardize_people(people_feed(spark, tables))
+    inc = F.col("income")
+    return std.groupBy("city").agg(F.count(F.lit(1)).alias("people"), F.count(inc).alias("with_income"),
+                                   F.avg(inc).alias("mean_income"), F.min(inc).alias("min_income"),
+                                   F.max(inc).alias("max_income"))
+
+
 def clean_people(spark: SparkSession, tables: str, out_dir: str | None = None) -> DataFrame:
     """Standardise the people file, write it as CSV with a header, and read it back."""
     out = out_dir or fresh_dir(spark, "clean_people")
@@ -184,6 +193,12 @@ CITY_HEAD_COUNTS_SQL = f"""
 SELECT {_f(5)} AS city, count(*) AS people {_DATA}
 GROUP BY 1 ORDER BY people DESC, city LIMIT 10"""
 
+PEOPLE_INCOME_BY_CITY_SQL = f"""
+WITH c AS (SELECT COALESCE(NULLIF(upper(trim({_f(5)}, ' ')), ''), 'BİLİNMİYOR') AS city,
+                  TRY_CAST({_f(6)} AS DOUBLE) AS income {_DATA})
+SELECT city, count(*) AS people, count(income) AS with_income, avg(income) AS mean_income,
+       min(income) AS min_income, max(income) AS max_income FROM c GROUP BY city"""
+
 RAGGED_PEOPLE_LINES_SQL = """
 SELECT line_no, line, CAST(len(string_split(line, ',')) AS INTEGER) AS fields
 FROM people_feed WHERE len(string_split(line, ',')) <> 8"""
