@@ -359,17 +359,20 @@ def retail_csv_roundtrip(spark: SparkSession, tables: str, out_dir: str | None =
 def repair_retail_schema(spark: SparkSession, tables: str, out_dir: str | None = None) -> DataFrame:
     """Conform raw lines to the typed schema (decimal unit price) and write them.
 
-    Rows whose non-empty price text does not read are also written, with their raw
-    text, to ``quarantine`` for follow-up.  The typed table read back is returned.
+    One pass writes every row once, partitioned by ``status``: ``status=typed`` for
+    rows whose price reads (or is empty or NULL) and ``status=quarantined`` for rows
+    whose non-empty price text does not read, which keep that text in
+    ``raw_unit_price`` for follow-up.  The whole typed table (both partitions) is
+    returned under the declared columns.
     """
     out = out_dir or fresh_dir(spark, "repair_retail_schema")
-    raw = retail_lines(spark, tables)
-    typed = raw.withColumn("unit_price", price())
-    typed.select(*COLUMNS).write.mode("errorifexists").parquet(f"{out}/typed")
-    bad = (raw.filter((F.trim(F.col("unit_price")) != "") & price().isNull())
-           .select(*COLUMNS, F.lit("unreadable unit_price").alias("reason")))
-    bad.write.mode("errorifexists").parquet(f"{out}/quarantine")
-    return spark.read.parquet(f"{out}/typed")
+    bad = (F.trim(F.col("unit_price")) != "") & price().isNull()
+    rows = retail_lines(spark, tables).select(
+        *[price().alias(c) if c == "unit_price" else F.col(c) for c in COLUMNS],
+        F.when(bad, F.col("unit_price")).alias("raw_unit_price"),
+        F.when(bad, F.lit("quarantined")).otherwise(F.lit("typed")).alias("status"))
+    rows.write.mode("errorifexists").partitionBy("status").parquet(out)
+    return spark.read.parquet(out).select(*COLUMNS)
 
 
 def retail_validation_report(spark: SparkSession, tables: str, out_dir: str | None = None) -> DataFrame:

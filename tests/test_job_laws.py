@@ -68,10 +68,10 @@ def test_repair_writes_typed_and_quarantine(spark, odd, tmp_path):
     raw = frame(odd, "retail_lines")
     assert typed.count() == len(raw)
     assert dict(typed.dtypes)["unit_price"] == "decimal(18,2)"
-    bad = spark.read.parquet(f"{out}/quarantine").collect()
+    bad = spark.read.parquet(out).filter("status = 'quarantined'").collect()
     want = sum(1 for t in raw["unit_price"] if t is not None and t.strip(" ") and parse_price(t) is None)
     assert len(bad) == want
-    assert all(r.reason for r in bad)
+    assert all(r.raw_unit_price and r.unit_price is None for r in bad)
 
 
 def test_validation_report_quarantine(spark, odd, tmp_path):
