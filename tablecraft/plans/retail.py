@@ -14,7 +14,7 @@ first by (key, value), which spreads a hot key over many tasks.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
@@ -376,33 +376,31 @@ def repair_retail_schema(spark: SparkSession, tables: str, out_dir: str | None =
 
 
 def retail_validation_report(spark: SparkSession, tables: str, out_dir: str | None = None) -> DataFrame:
-    """Per column: NULL, empty and unreadable values, and rows with an unreadable date
-    or price written to a quarantine folder with the reason, in one scan.
+    """Per column: NULL, empty and unreadable values, in one aggregate.
 
-    The counts are observed metrics of the scan that writes the quarantine rows, so
-    the table is read once; only the bounded per-column counts reach the driver.
+    Rows with an unreadable date or price go to a quarantine folder with the reason.
+    (The counts are one aggregate over the table and the quarantine a filtered write,
+    so the table is scanned twice; Spark's observed metrics would share one scan but
+    leave the session unable to serialise fitted tree models afterwards.)
     """
     out = out_dir or fresh_dir(spark, "retail_validation_report")
     raw = retail_lines(spark, tables)
     bad_price = (F.trim(F.col("unit_price")) != "") & price().isNull()
     bad_date = (F.trim(F.col("invoice_date")) != "") & invoice_ts().isNull()
-    metrics = [F.count(F.lit(1)).alias("rows")]
+    stats = []
     for f in RETAIL_SCHEMA.fields:
         c = F.col(f.name)
-        metrics.append(F.count_if(c.isNull()).alias(f"{f.name}__nulls"))
-        if isinstance(f.dataType, StringType):
-            metrics.append(F.count_if(F.trim(c) == "").alias(f"{f.name}__empties"))
-    metrics += [F.count_if(bad_price).alias("unit_price__unreadable"),
-                F.count_if(bad_date).alias("invoice_date__unreadable")]
-    observed = Observation("retail_validation")
+        empties = F.count_if(F.trim(c) == "") if isinstance(f.dataType, StringType) else F.lit(0).cast("bigint")
+        unreadable = (F.count_if(bad_price) if f.name == "unit_price"
+                      else F.count_if(bad_date) if f.name == "invoice_date" else F.lit(0).cast("bigint"))
+        stats.append(F.struct(F.lit(f.name).alias("column"), F.count_if(c.isNull()).alias("nulls"),
+                              empties.alias("empties"), unreadable.alias("unreadable")))
+    report = raw.agg(F.count(F.lit(1)).alias("rows"), F.array(*stats).alias("_s")).select("rows", F.inline("_s"))
     reason = F.concat_ws("; ", F.when(bad_price, F.lit("unreadable unit_price")),
                          F.when(bad_date, F.lit("unreadable invoice_date")))
-    (raw.observe(observed, *metrics).filter(bad_price | bad_date).withColumn("reason", reason)
-        .write.mode("errorifexists").parquet(f"{out}/quarantine"))
-    m = observed.get
-    report = [(c, m["rows"], m[f"{c}__nulls"], m.get(f"{c}__empties", 0), m.get(f"{c}__unreadable", 0))
-              for c in COLUMNS]
-    return spark.createDataFrame(report, "column string, rows bigint, nulls bigint, empties bigint, unreadable bigint")
+    raw.filter(bad_price | bad_date).withColumn("reason", reason).write.mode("errorifexists").parquet(
+        f"{out}/quarantine")
+    return report.select("column", "rows", "nulls", "empties", "unreadable")
 
 
 # --- expected results as DuckDB SQL ------------------------------------------------

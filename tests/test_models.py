@@ -100,3 +100,9 @@ def test_tune_rounds_small_grid(spark, odd):
     scores = models.tune_rounds(rows, feat.feature_stages(boolean_encoding="flag"), [2, 4], "passenger_id", folds=3)
     assert [r for r, _ in scores] == [2, 4]
     assert all(0.0 <= a <= 1.0 for _, a in scores)
+
+
+def test_scoring_after_other_jobs_in_the_same_session(spark, odd):
+    from tablecraft.plans import retail
+    retail.retail_validation_report(spark, odd).collect()
+    assert classifier.model_store_roundtrip(spark, odd).first().changed == 0
