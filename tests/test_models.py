@@ -106,3 +106,11 @@ def test_scoring_after_other_jobs_in_the_same_session(spark, odd):
     from tablecraft.plans import retail
     retail.retail_validation_report(spark, odd).collect()
     assert classifier.model_store_roundtrip(spark, odd).first().changed == 0
+
+
+def test_scoring_after_observed_metrics_in_the_session(spark, odd):
+    from pyspark.sql import Observation
+    seen = Observation("rows_seen")
+    spark.range(5).observe(seen, F.count(F.lit(1)).alias("n")).collect()
+    assert seen.get["n"] == 5
+    assert classifier.model_store_roundtrip(spark, odd).first().changed == 0
