@@ -12,6 +12,7 @@ from tablecraft.sources.tables import from_rdd, from_rows
 
 
 def test_decimal_from_text(spark):
+    # Made-up price texts for the test, including deliberately unreadable ones.
     rows = [("2,55",), (" 4,09 ",), ("2.75",), ("0,6",), ("0,00",), ("",), ("1.234,56",), ("abc",), (None,)]
     got = [r.p for r in from_rows(spark, rows, "s string").select(text.decimal_from_text(F.col("s")).alias("p"))
            .collect()]
@@ -20,6 +21,7 @@ def test_decimal_from_text(spark):
 
 
 def test_day_first_parsing(spark):
+    # Made-up invoice dates for the test, including other layouts and an impossible day.
     rows = [("3.01.2022 16:16",), ("13.1.2023 6:05",), (" 3.01.2022 16:16 ",), ("2022-01-03 08:27",), ("",),
             (None,), ("3.01.2022 16:16 x",), ("31.02.2022 10:00",)]
     df = from_rows(spark, rows, "s string")

@@ -9,6 +9,7 @@ from tablecraft.sources.tables import from_pandas, from_rows
 
 def test_read_lines_keeps_blank_lines_and_crlf(spark, tmp_path):
     path = tmp_path / "notes.txt"
+    # Made-up text for the test: CRLF endings, a blank line, a tab and no final newline.
     path.write_bytes(b"first line\r\n\r\n  indented\twith tab \r\nlast")
     rows = [r.value for r in text.read_lines(spark, str(path)).collect()]
     assert rows == ["first line", "", "  indented\twith tab ", "last"]
@@ -44,6 +45,7 @@ def test_retail_lines_round_trip_through_semicolon_csv(spark, odd, tmp_path):
 
 def test_typed_and_inferred_csv_reads(spark, tmp_path):
     path = tmp_path / "people.csv"
+    # Made-up people rows for the test, with one unreadable income.
     path.write_text("id,name,income\n1,Ada,4250\n2,Bo,4.800\n3,Cy,oops\n", encoding="utf-8")
     typed = delimited.read_csv(spark, str(path), schema="id int, name string, income double").collect()
     assert [r.income for r in typed] == [4250.0, 4.8, None]
