@@ -123,10 +123,11 @@ def customers_by_spend(spark: SparkSession, tables: str, out_dir: str | None = N
 
     The table is written globally sorted, so reading its files in name order gives
     the order; positions come from the file order, not from a single-task window.
+    The returned rows are range-sorted by position (one row per customer).
     """
     out = out_dir or fresh_dir(spark, "customers_by_spend")
     write_sorted(customer_spend(spark, tables), [F.col("spend").desc(), F.col("customer_id").asc()], out)
-    return read_with_position(spark, out).select("position", "customer_id", "spend")
+    return read_with_position(spark, out).select("position", "customer_id", "spend").orderBy("position")
 
 
 # --- keyed groups --------------------------------------------------------------------

@@ -257,3 +257,10 @@ def test_select_role(spark, odd):
     assert select_role(df, "boolean").columns == ["cryo_sleep", "vip", "transported"]
     assert set(select_role(df, "categorical").columns) == {"passenger_id", "home_planet", "cryo_sleep", "cabin",
                                                            "destination", "vip", "name", "transported"}
+
+
+def test_customers_by_spend_comes_sorted(spark, odd, tmp_path):
+    rows = retail.customers_by_spend(spark, odd, str(tmp_path / "s")).collect()
+    assert [r.position for r in rows] == list(range(1, len(rows) + 1))
+    keys = [(-r.spend, r.customer_id) for r in rows]
+    assert keys == sorted(keys)
