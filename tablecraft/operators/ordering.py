@@ -33,7 +33,7 @@ def top(df: DataFrame, k: int, by: list[Column | str], ties: list[Column | str]
     order = _order(by, descending) + _order(ties or [], False)
     kept = df.orderBy(*order).limit(k)
     if rank:
-        kept = kept.withColumn(rank, F.row_number().over(Window.orderBy(*order)))
+        kept = kept.withColumn(rank, F.row_number().over(Window.orderBy(*order))).orderBy(rank)
     return kept
 
 
