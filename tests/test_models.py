@@ -88,11 +88,12 @@ def test_truncated_ensemble_equals_smaller_model(spark, odd):
     train, test = rows.filter(F.col("part") == "train"), rows.filter(F.col("part") == "test")
     stages = feat.feature_stages(boolean_encoding="flag")
     big = models.train(train, stages, models.boosted(rounds=12))
-    small = models.train(train, stages, models.boosted(rounds=5))
-    margins = models.boosting_margins(big, test, [5])
-    a = exact_auc(margins, "label", "m5").first().auc
-    b = exact_auc(models.predict(small, test, ["label"]), "label", "probability").first().auc
-    assert a == pytest.approx(b, abs=1e-12)
+    margins = models.boosting_margins(big, test, [3, 5, 12])
+    for r in (3, 5, 12):
+        small = models.train(train, stages, models.boosted(rounds=r))
+        a = exact_auc(margins, "label", f"m{r}").first().auc
+        b = exact_auc(models.predict(small, test, ["label"]), "label", "probability").first().auc
+        assert a == pytest.approx(b, abs=1e-12)
 
 
 def test_tune_rounds_small_grid(spark, odd):
