@@ -127,3 +127,23 @@ def test_bag_laws_against_counter(spark, a, b):
     assert Counter(r.k for r in da.distinct().collect()) == Counter(set(a))
     counts = {r.k: r["count"] for r in aggregates.value_counts(da.repartition(3), "k").collect()}
     assert counts == dict(ca)
+
+
+def test_null_safe_outer_joins_keep_one_key_column(spark):
+    a = from_rows(spark, [(None, 1), (2, 2)], "k long, v long")
+    b = from_rows(spark, [(None, 10), (3, 30)], "k long, w long")
+    right = sorted((tuple(r) for r in joins.join(a, b, "k", "right", null_safe=True).collect()), key=str)
+    assert right == sorted([(None, 1, 10), (3, None, 30)], key=str)
+    full = joins.join(a, b, "k", "full", null_safe=True)
+    assert full.columns == ["k", "v", "w"]
+    assert sorted((tuple(r) for r in full.collect()), key=str) == sorted(
+        [(None, 1, 10), (2, 2, None), (3, None, 30)], key=str)
+
+
+def test_check_arity_can_fail_fast(spark):
+    import pytest
+    from tablecraft.sources import text
+    lines = from_rows(spark, ["a,b,c", "a,b"], "value string")
+    with pytest.raises(Exception, match="field count"):
+        text.check_arity(lines, 3, fail=True).collect()
+    assert text.check_arity(from_rows(spark, ["a,b,c"], "value string"), 3, fail=True).count() == 0
