@@ -43,7 +43,7 @@ def edges_of(block: Block, window: int):
 
 
 def remove_repeated_passages(docs: DataFrame, window: int = 20, key: str = "doc_id", text: str = "text",
-                             keep: tuple[str, ...] = (), block_bytes: int = 16 << 20) -> DataFrame:
+                             keep: tuple[str, ...] = (), block_bytes: int = 8 << 20) -> DataFrame:
     """Each document without the words of windows that start earlier in the corpus.
 
     Returns ``key``, the columns in ``keep``, ``kept`` (the remaining words joined by a
@@ -110,8 +110,10 @@ def remove_repeated_passages(docs: DataFrame, window: int = 20, key: str = "doc_
     answers = ask(blocks, edges, merge)
     found = (blocks.groupBy("_block").cogroup(answers.groupBy("block")).applyInArrow(paths, PATHS)
              .repartition("path", "edges"))
-    sources = found.groupBy("path", "edges").agg(F.min(F.struct("id", "start")).alias("source"))
-    repeats = found.join(sources, ["path", "edges"]).select(
+    # The aggregate reads every column of the paths, so that it and the join share one shuffle.
+    sources = found.groupBy("path", "edges").agg(
+        F.min(F.struct("id", "start", "_block")).alias("source"), F.sum(F.size("spots")).alias("copies"))
+    repeats = found.join(sources.where("copies > 1"), ["path", "edges"]).select(
         "_block", "edges", "spots", F.col("source.id").alias("source_id"), F.col("source.start").alias("source_start"))
     kinds = blocks.select(key, *keep).schema
     out = ", ".join([*(f"`{f.name}` {f.dataType.simpleString()}" for f in kinds), "kept binary, n_words long, n_removed long"])
