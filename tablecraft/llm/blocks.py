@@ -108,6 +108,15 @@ def unpack(raw: bytes) -> np.ndarray:
     return np.frombuffer(body, f"<u{raw[0]}")
 
 
+def squeeze(data: np.ndarray) -> bytes:
+    """A byte buffer, compressed."""
+    return np.int64(len(data)).tobytes() + pa.compress(np.ascontiguousarray(data), "zstd", asbytes=True)
+
+
+def unsqueeze(raw: bytes) -> np.ndarray:
+    return np.frombuffer(pa.decompress(raw[8:], int(np.frombuffer(raw, np.int64, 1)[0]), "zstd"), np.uint8)
+
+
 def pack_all(*parts: bytes) -> bytes:
     """Several byte strings as one."""
     return np.array([len(parts), *map(len, parts)], "<i8").tobytes() + b"".join(parts)
@@ -125,16 +134,36 @@ def cuts(keys: np.ndarray, bits: int, buckets: int) -> np.ndarray:
     return np.concatenate([[0], np.searchsorted(keys, np.array(edges, np.uint64)), [len(keys)]])
 
 
-def send(block: int, keys: np.ndarray, values: list[np.ndarray], bits: int, buckets: int) -> pa.Table:
-    """Messages with the sorted distinct ``keys`` of a block and some integers for each."""
+def send(block: int, keys: np.ndarray, values: list[np.ndarray], bits: int, buckets: int,
+         texts: tuple[np.ndarray, np.ndarray] | None = None) -> pa.Table:
+    """Messages with the sorted ``keys`` of a block and some integers for each.
+
+    ``texts`` adds a byte string for each key: a buffer and where each string ends in it.
+    """
     at = cuts(keys, bits, buckets)
     full = [i for i in range(buckets) if at[i] < at[i + 1]]
     rows = [pack_all(pack(np.diff(keys[at[i]:at[i + 1]], prepend=np.uint64(0))[1:]), keys[at[i]:at[i] + 1].tobytes(),
-                     *(pack(v[at[i]:at[i + 1]]) for v in values)) for i in full]
+                     *(pack(v[at[i]:at[i + 1]]) for v in values),
+                     *([squeeze(texts[0][texts[1][at[i] - 1] if at[i] else 0:texts[1][at[i + 1] - 1]])] if texts else []))
+            for i in full]
     return pa.table({"bucket": pa.array(full, pa.int32()), "block": pa.array([block] * len(full), pa.int32()),
                      "payload": pa.array(rows, pa.binary())})
 
 
+def received(table: pa.Table) -> tuple[np.ndarray, list[int], list[list[bytes]]]:
+    """The keys sent to a bucket, how many each block sent, and the packed values of each block."""
+    rows = [unpack_all(x.as_py()) for x in table["payload"]]
+    keys = [np.cumsum(np.concatenate([np.frombuffer(r[1], np.uint64), unpack(r[0])]), dtype=np.uint64) for r in rows]
+    return np.concatenate(keys), [len(k) for k in keys], [r[2:] for r in rows]
+
+
+def reply(table: pa.Table, sizes: list[int], values: np.ndarray) -> pa.Table:
+    """``values`` given back to the blocks that sent the keys."""
+    parts = np.split(values, np.cumsum(sizes)[:-1])
+    return pa.table({"block": table["block"], "bucket": table["bucket"],
+                     "reply": pa.array([zlib.compress(pack(x), 1) for x in parts], pa.binary())})
+
+
 def ask(blocks: DataFrame, keys_of: Callable[[pa.Table], pa.Table],
         answer: Callable[[np.ndarray, list[np.ndarray]], np.ndarray]) -> DataFrame:
     """Replies to the messages that ``keys_of`` makes of each block.
@@ -144,24 +173,19 @@ def ask(blocks: DataFrame, keys_of: Callable[[pa.Table], pa.Table],
     """
 
     def merge(table: pa.Table) -> pa.Table:
-        parts = [unpack_all(x.as_py()) for x in table["payload"]]
-        deltas = [unpack(p[0]).astype(np.uint64) for p in parts]
-        keys = np.concatenate([np.cumsum(np.concatenate([np.frombuffer(p[1], np.uint64), d]), dtype=np.uint64)
-                               for p, d in zip(parts, deltas)])
-        values = [np.concatenate([unpack(p[i]) for p in parts]) for i in range(2, len(parts[0]))]
+        keys, sizes, parts = received(table)
+        values = [np.concatenate([unpack(p[i]) for p in parts]) for i in range(len(parts[0]))]
         order = np.argsort(keys, kind="stable")
         first = np.concatenate([[True], np.diff(keys[order]) != 0])
         found = answer(np.flatnonzero(first), [v[order] for v in values])
         back = np.empty(len(keys), found.dtype)
         back[order] = found[np.cumsum(first) - 1]
-        ends = np.cumsum([len(d) + 1 for d in deltas])
-        return pa.table({"block": table["block"], "bucket": table["bucket"],
-                         "reply": pa.array([zlib.compress(pack(x), 1) for x in np.split(back, ends[:-1])], pa.binary())})
+        return reply(table, sizes, back)
 
     return blocks.groupBy("_block").applyInArrow(keys_of, MESSAGE).groupBy("bucket").applyInArrow(merge, REPLY)
 
 
-def replies(table: pa.Table) -> np.ndarray:
-    """What all buckets answered one block, in the order of its keys."""
-    rows = sorted(zip(table["bucket"].to_pylist(), table["reply"].to_pylist()))
+def replies(table: pa.Table, first: int = 0, end: int = 1 << 31) -> np.ndarray:
+    """What the buckets ``[first, end)`` answered one block, in the order of its keys."""
+    rows = sorted((b, x) for b, x in zip(table["bucket"].to_pylist(), table["reply"].to_pylist()) if first <= b < end)
     return np.concatenate([unpack(zlib.decompress(x)) for _, x in rows]) if rows else np.zeros(0, np.uint8)
