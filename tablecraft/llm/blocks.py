@@ -108,6 +108,15 @@ def unpack(raw: bytes) -> np.ndarray:
     return np.frombuffer(body, f"<u{raw[0]}")
 
 
+def answer_bytes(values: np.ndarray) -> bytes:
+    """The answers to one block, compressed: most are the same small number."""
+    return zlib.compress(pack(values), 1)
+
+
+def answer_values(raw: bytes) -> np.ndarray:
+    return unpack(zlib.decompress(raw))
+
+
 def squeeze(data: np.ndarray) -> bytes:
     """A byte buffer, compressed."""
     return np.int64(len(data)).tobytes() + pa.compress(np.ascontiguousarray(data), "zstd", asbytes=True)
@@ -161,15 +170,17 @@ def reply(table: pa.Table, sizes: list[int], values: np.ndarray) -> pa.Table:
     """``values`` given back to the blocks that sent the keys."""
     parts = np.split(values, np.cumsum(sizes)[:-1])
     return pa.table({"block": table["block"], "bucket": table["bucket"],
-                     "reply": pa.array([zlib.compress(pack(x), 1) for x in parts], pa.binary())})
+                     "reply": pa.array([answer_bytes(x) for x in parts], pa.binary())})
 
 
 def ask(blocks: DataFrame, keys_of: Callable[[pa.Table], pa.Table],
-        answer: Callable[[np.ndarray, list[np.ndarray]], np.ndarray]) -> DataFrame:
+        answer: Callable[[np.ndarray, list[np.ndarray]], np.ndarray],
+        summary: Callable[[np.ndarray], list[int]] | None = None) -> DataFrame:
     """Replies to the messages that ``keys_of`` makes of each block.
 
     ``answer(groups, values)`` gets the entries of a bucket sorted by key, where ``groups``
     marks the first entry of each key, and returns an unsigned integer for each key.
+    ``summary(answers)`` adds a reply to block -1 with some figures of the bucket.
     """
 
     def merge(table: pa.Table) -> pa.Table:
@@ -180,7 +191,12 @@ def ask(blocks: DataFrame, keys_of: Callable[[pa.Table], pa.Table],
         found = answer(np.flatnonzero(first), [v[order] for v in values])
         back = np.empty(len(keys), found.dtype)
         back[order] = found[np.cumsum(first) - 1]
-        return reply(table, sizes, back)
+        out = reply(table, sizes, back)
+        if summary:
+            raw = answer_bytes(np.array(summary(found), np.uint64))
+            more = pa.table({"block": pa.array([-1], pa.int32()), "bucket": table["bucket"][:1], "reply": pa.array([raw], pa.binary())})
+            out = pa.concat_tables([out, more])
+        return out
 
     return blocks.groupBy("_block").applyInArrow(keys_of, MESSAGE).groupBy("bucket").applyInArrow(merge, REPLY)
 
@@ -188,4 +204,4 @@ def ask(blocks: DataFrame, keys_of: Callable[[pa.Table], pa.Table],
 def replies(table: pa.Table, first: int = 0, end: int = 1 << 31) -> np.ndarray:
     """What the buckets ``[first, end)`` answered one block, in the order of its keys."""
     rows = sorted((b, x) for b, x in zip(table["bucket"].to_pylist(), table["reply"].to_pylist()) if first <= b < end)
-    return np.concatenate([unpack(zlib.decompress(x)) for _, x in rows]) if rows else np.zeros(0, np.uint8)
+    return np.concatenate([answer_values(x) for _, x in rows]) if rows else np.zeros(0, np.uint8)
