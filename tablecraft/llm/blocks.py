@@ -89,6 +89,17 @@ def covered(size: int, start: np.ndarray, end: np.ndarray) -> np.ndarray:
     return np.cumsum(steps[:size]) > 0
 
 
+def gathered(data: np.ndarray, start: np.ndarray, size: np.ndarray) -> np.ndarray:
+    """The pieces of a buffer that begin at ``start``, one after the other; no piece is empty."""
+    if not len(start):
+        return data[:0]
+    place = np.cumsum(size) - size
+    steps = np.ones(place[-1] + size[-1], np.int64)
+    steps[0] = start[0]
+    steps[place[1:]] = start[1:] - start[:-1] - size[:-1] + 1
+    return data[np.cumsum(steps, out=steps)]
+
+
 def binaries(data: np.ndarray, lengths: np.ndarray) -> pa.Array:
     """Consecutive pieces of a buffer as binary values."""
     offsets = np.concatenate([[0], np.cumsum(lengths)]).astype(np.int32)

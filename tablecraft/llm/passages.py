@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablecraft.llm.blocks import Block, ask, binaries, covered, in_blocks, replies, send
+from tablecraft.llm.blocks import Block, ask, binaries, covered, gathered, in_blocks, replies, send
 from tablecraft.llm.hashing import U, mix, piece_hash, prefix_sums
 
 PATHS = "_block int, path long, edges int, id long, start int, spots array<long>"
@@ -127,11 +127,7 @@ def joined_words(block: Block, begin: np.ndarray, end: np.ndarray, row: np.ndarr
     if not len(begin):
         return np.zeros(0, np.uint8), total
     place = np.cumsum(size) - size
-    steps = np.ones(size.sum(), np.int64)
-    steps[0] = begin[0]
-    steps[place[1:]] = begin[1:] - end[:-1]
-    source = np.cumsum(steps)
-    data = np.append(block.data, np.uint8(32))[source]
+    data = gathered(np.append(block.data, np.uint8(32)), begin, size)
     data[place + size - 1] = 32
     last = np.flatnonzero(np.diff(row, append=-1) != 0)  # no space after the last word of a row
     return np.delete(data, place[last] + size[last] - 1), np.maximum(total - 1, 0)

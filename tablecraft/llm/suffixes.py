@@ -25,10 +25,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablecraft.llm.blocks import (
-    MESSAGE, REPLY, Block, ask, binaries, covered, in_blocks, received, replies, reply, send, unpack, unsqueeze)
+    MESSAGE, REPLY, Block, ask, binaries, covered, gathered, in_blocks, received, replies, reply, send, unpack, unsqueeze)
 from tablecraft.llm.hashing import SYMBOL, U, mix, piece_hash, prefix_sums
 
 KEY_BITS = 48
+#: About so many texts are compared at once.
+PART = 32768
 
 
 def anchored(block: Block, length: int) -> dict[str, np.ndarray]:
@@ -204,19 +206,22 @@ def remove_repeated_strings(docs: DataFrame, length: int = 50, key: str = "doc_i
         runs = anchored(block, length)
         _, one, _ = distinct_runs(runs, shared(runs, answers))
         size = runs["count"][one] + length - 1
-        ends = np.cumsum(size)
-        steps = np.ones(ends[-1] if len(one) else 0, np.int64)
-        if len(one):
-            steps[0] = runs["start"][one[0]]
-            steps[ends[:-1]] = runs["start"][one[1:]] - runs["start"][one[:-1]] - size[:-1] + 1
         return send(number(table), runs["key"][one], [runs["count"][one], runs["offset"][one], block.ids[runs["row"][one]]],
-                    KEY_BITS, buckets, (block.data[np.cumsum(steps)], ends))
+                    KEY_BITS, buckets, (gathered(block.data, runs["start"][one], size), np.cumsum(size)))
 
     def compare(table: pa.Table) -> pa.Table:
         keys, sizes, parts = received(table)
         count, offset, ids = (np.concatenate([unpack(p[i]) for p in parts]).astype(np.int64) for i in range(3))
         data = np.concatenate([unsqueeze(p[3]) for p in parts])
-        return reply(table, sizes, repeated_windows(length, keys, count, offset, ids, data))
+        size = count + length - 1
+        start, order = np.cumsum(size) - size, np.argsort(keys, kind="stable")
+        changes = np.flatnonzero(np.diff(keys[order]) != 0) + 1
+        edges = np.unique(np.append(changes[np.searchsorted(changes, np.arange(0, changes[-1:].sum(), PART))], [0, len(keys)]))
+        bits = np.zeros(len(keys), np.uint64)
+        for part in (order[a:b] for a, b in zip(edges[:-1], edges[1:])):  # whole anchors at a time, to save memory
+            bits[part] = repeated_windows(length, keys[part], count[part], offset[part], ids[part],
+                                          gathered(data, start[part], size[part]))
+        return reply(table, sizes, bits)
 
     def remove(table: pa.Table, answers: pa.Table) -> pa.Table:
         block = Block(table, key, text)
