@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from tablecraft.llm.hashing import word_bounds, word_hashes
 
 LAST = np.iinfo(np.int64).max
-PIECE = 1 << 20
+PIECE = 1 << 19
 MESSAGE = "bucket int, block int, payload binary"
 REPLY = "block int, bucket int, reply binary"
 

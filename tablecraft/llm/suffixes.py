@@ -30,7 +30,7 @@ from tablecraft.llm.hashing import SYMBOL, U, mix, piece_hash, prefix_sums
 
 KEY_BITS = 48
 #: About so many texts are compared at once.
-PART = 32768
+PART = 8192
 
 
 def anchored(block: Block, length: int) -> dict[str, np.ndarray]:
