@@ -25,8 +25,8 @@ from pyspark.sql import functions as F
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Entries after which a worker forgets encoded pieces and tested pairs, to bound its memory.
 REMEMBERED = 400_000
-#: Prefixes up to this length are shared by all pieces that begin with them.
-SHARED = 16
+#: Pieces up to this many bytes share the entries of their common prefixes.
+SHORT = 64
 
 
 class Vocabulary:
@@ -60,6 +60,27 @@ class Vocabulary:
             found = self.pairs[a, b] = self.merged(joint) == want
         return found
 
+    def last_token(self, prefix: bytes) -> int:
+        """The only token that can end the encoding of a short ``prefix``, kept for all pieces that begin with it."""
+        token = self.prefixes.get(prefix)
+        if token is None:
+            for start in range(len(prefix)):
+                token = self.ranks.get(prefix[start:])
+                if token is not None and self.may_follow(self.last_token(prefix[:start]) if start else -1, token):
+                    break
+            self.prefixes[prefix] = token
+        return token
+
+    def encode_short(self, data: bytes) -> list[int]:
+        """Tokens of a short piece, working out only the prefixes that its encoding may pass."""
+        if len(self.prefixes) >= REMEMBERED:
+            self.prefixes.clear()
+        out = []
+        while data:
+            out.append(self.last_token(data))
+            data = data[:-len(self.bytes[out[-1]])]
+        return out[::-1]
+
 
 @lru_cache(maxsize=1)
 def read_vocabulary(path: str) -> Vocabulary:
@@ -85,21 +106,14 @@ class Encoding:
                 break
             if (token := ranks.get(piece)) is not None:
                 found.append((last[start], token))
-        token = next(b for a, b in reversed(found) if words.may_follow(a, b))
-        if end <= SHARED:
-            if len(words.prefixes) >= REMEMBERED:
-                words.prefixes.clear()
-            words.prefixes[data[:end]] = token
-        return token
+        return next(b for a, b in reversed(found) if words.may_follow(a, b))
 
     def append(self, data: bytes) -> None:
         """Add bytes at the end; entries of earlier prefixes stay as they are."""
         begin = len(self.data)
         self.data += data
-        known = self.vocabulary.prefixes.get
         for end in range(begin + 1, len(self.data) + 1):
-            token = known(self.data[:end]) if end <= SHARED else None
-            self.last.append(self._last_token(end) if token is None else token)
+            self.last.append(self._last_token(end))
 
     def replace(self, start: int, end: int, data: bytes) -> int:
         """Put ``data`` in place of the bytes ``[start, end)``; returns how many entries were renewed."""
@@ -134,7 +148,12 @@ class Pieces(dict):
     def __missing__(self, piece: str) -> bytes:
         data = piece.encode()
         whole = self.vocabulary.ranks.get(data)
-        ids = [whole] if whole is not None else Encoding(self.vocabulary, data).tokens()
+        if whole is not None:
+            ids = [whole]
+        elif len(data) <= SHORT:
+            ids = self.vocabulary.encode_short(data)
+        else:
+            ids = Encoding(self.vocabulary, data).tokens()
         out = b"".join(i.to_bytes(4, "little") for i in ids)
         if len(self) >= REMEMBERED:
             self.clear()

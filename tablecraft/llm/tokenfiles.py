@@ -128,15 +128,38 @@ class WordEncoder:
         self.tokenizer.encode_special_tokens = True
         self.width = 2 if self.tokenizer.get_vocab_size() <= 1 << 16 else 4
         self.known: dict[str, bytes] = {}
+        # Letters that lower-case to one letter and have no other composed form, as the model spells them.
+        letters = [chr(i) for i in range(256) if chr(i).isalpha() and len(chr(i).lower()) == 1]
+        spell = self.tokenizer.pre_tokenizer.pre_tokenize_str
+        self.spelling = {ord(c): spell(c.lower())[0][0] for c in letters}
+        self.tails: dict[str, list[int]] = {}
         self.separator = self._ids(SEPARATOR)
 
     def _ids(self, text: str) -> np.ndarray:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, f"<u{self.width}")
 
+    def signs(self, text: str) -> list[int]:
+        """Ids of the signs at the end of a word."""
+        found = self.tails.get(text)
+        if found is None:
+            found = self._ids(text).tolist()
+            if len(text) < 9:
+                self.tails[text] = found
+        return found
+
     def learn(self, words: set[str]) -> None:
         if len(self.known) > REMEMBERED:
             self.known.clear()
-        plain = [w for w in words if SEPARATOR not in w]
+        model, kind, plain = self.tokenizer.model.tokenize, f"<u{self.width}", []
+        for word in words:
+            core = word.rstrip(".,")
+            if core.isalpha() and max(core) <= "\xff":  # a single piece for the model, perhaps with signs after it
+                ids = [t.id for t in model(core.translate(self.spelling))]
+                if len(core) < len(word):
+                    ids += self.signs(word[len(core):])
+                self.known[word] = np.array(ids, kind).tobytes()
+            elif SEPARATOR not in word:
+                plain.append(word)
         for part in (plain[i:i + 1000] for i in range(0, len(plain), 1000)):
             ids = self._ids(f" {SEPARATOR} ".join(part))
             cuts = np.flatnonzero(ids == self.separator[0])
