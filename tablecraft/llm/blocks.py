@@ -19,7 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablecraft.llm.hashing import word_bounds, word_hashes
+from tablecraft.llm.hashing import BLANK, word_bounds, word_hashes
 
 LAST = np.iinfo(np.int64).max
 PIECE = 1 << 19
@@ -65,13 +65,13 @@ class Block:
             a = b
 
 
-    def words(self, lower: bool = False) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    def words(self, lower: bool = False, blank: np.ndarray = BLANK) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
         """Hash, start and end byte of every word, and the number of the first word of each row."""
         found, first = [], [np.zeros(1, np.int64)]
         for a, b in self.pieces():
             low = self.offsets[a]
             data, offsets = self.data[low:self.offsets[b]], self.offsets[a:b + 1] - low
-            start, end = word_bounds(data, offsets)
+            start, end = word_bounds(data, offsets, blank)
             found.append((word_hashes(data, start, end, lower), start + low, end + low))
             first.append(first[-1][-1] + np.searchsorted(start, offsets[1:]))
         hashes, start, end = (np.concatenate([x[i] for x in found]) for i in range(3))

@@ -16,6 +16,8 @@ INVERSE = pow(BASE, -1, 1 << 64)
 #: The white space that separates words: space and the control characters 9 to 13.
 BLANK = np.zeros(256, bool)
 BLANK[[9, 10, 11, 12, 13, 32]] = True
+#: White space and all ASCII signs: what separates words when punctuation does not matter.
+UNSPOKEN = np.array([i < 128 and not chr(i).isalnum() for i in range(256)])
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
 
@@ -56,9 +58,9 @@ def piece_hash(sums: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarr
     return (sums[end] - sums[start]) * powers(len(sums))[1][start]
 
 
-def word_bounds(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Start and end of each word in a buffer of texts that begin at ``offsets``."""
-    solid = ~BLANK[data]
+def word_bounds(data: np.ndarray, offsets: np.ndarray, blank: np.ndarray = BLANK) -> tuple[np.ndarray, np.ndarray]:
+    """Start and end of each word in a buffer of texts that begin at ``offsets``; ``blank`` marks separating bytes."""
+    solid = ~blank[data]
     edge = np.zeros(len(data) + 1, bool)
     edge[offsets] = True
     start = solid.copy()
