@@ -85,8 +85,14 @@ class Block:
 
 def covered(size: int, start: np.ndarray, end: np.ndarray) -> np.ndarray:
     """Which of ``size`` places lie in one of the ranges ``[start, end)``."""
-    steps = np.bincount(start, minlength=size + 1) - np.bincount(end, minlength=size + 1)
-    return np.cumsum(steps[:size]) > 0
+    steps = np.zeros(size + 1, np.int8)
+    if len(start):
+        order = np.argsort(start)
+        start, end = start[order], np.maximum.accumulate(end[order])
+        apart = start[1:] > end[:-1]
+        steps[start[np.concatenate([[True], apart])]] = 1
+        steps[end[np.concatenate([apart, [True]])]] = -1
+    return np.cumsum(steps[:size], dtype=np.int8).view(bool)
 
 
 def gathered(data: np.ndarray, start: np.ndarray, size: np.ndarray) -> np.ndarray:

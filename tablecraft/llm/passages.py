@@ -49,6 +49,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = 20, key: str = "doc_
     Returns ``key``, the columns in ``keep``, ``kept`` (the remaining words joined by a
     space, UTF-8), ``n_words`` and ``n_removed``.  Windows are judged on the input.
     """
+    keep = tuple(c for c in keep if c not in (key, "kept", "n_words", "n_removed"))  # results replace columns of their name
     blocks, buckets = in_blocks(docs.select(key, text, *keep), key, text, block_bytes)
 
     def edges(table: pa.Table) -> pa.Table:

@@ -84,6 +84,8 @@ class Suffixes:
 
     def __init__(self, data: np.ndarray, length: int):
         self.data, self.length, self.sums = data, length, prefix_sums(SYMBOL[data])
+        padded = np.append(data, np.zeros(8, np.uint8))
+        self.heads = np.ndarray(len(data) + 1, ">u8", padded, strides=(1,))  # the next eight bytes at each place
 
     def agree(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
         """How many bytes the suffixes at ``a`` and ``b`` have in common, by binary search."""
@@ -102,10 +104,14 @@ class Suffixes:
 
     def before(self, a: np.ndarray, b: np.ndarray, or_equal: np.ndarray) -> np.ndarray:
         """Whether the suffix at ``a`` sorts before that at ``b``."""
+        head, other = self.heads[a], self.heads[b]
+        out, open_ = head < other, np.flatnonzero(head == other)
+        a, b = a[open_], b[open_]
         same = self.agree(a, b)
         tie = same == self.length
         same[tie] = 0
-        return np.where(tie, or_equal, self.data[a + same] < self.data[b + same])
+        out[open_] = np.where(tie, or_equal[open_], self.data[a + same] < self.data[b + same])
+        return out
 
     def sort(self, at: np.ndarray, group: np.ndarray) -> np.ndarray:
         """The order of the suffixes ``at`` inside each group, by merging ever longer sorted runs."""
@@ -184,6 +190,7 @@ def remove_repeated_strings(docs: DataFrame, length: int = 50, key: str = "doc_i
     """
     if not 8 <= length <= 120:
         raise ValueError("length must lie between 8 and 120 bytes")
+    keep = tuple(c for c in keep if c not in (key, "kept", "n_bytes", "n_removed", "n_spans"))  # results replace columns of their name
     blocks, buckets = in_blocks(docs.select(key, text, *keep), key, text, block_bytes)
 
     def number(table: pa.Table) -> int:
@@ -231,17 +238,23 @@ def remove_repeated_strings(docs: DataFrame, length: int = 50, key: str = "doc_i
         everything = (U(1) << runs["count"][order].astype(np.uint64)) - U(1)
         found = replies(answers, buckets).astype(np.uint64)
         bits = np.where(ids[order] > ids[one][which], everything, found[which]) if len(order) else everything
-        hits = [start[bits >> U(i) & U(1) > 0] + i for i in range(length - length // 2 + 1)]
-        at = np.concatenate(hits)
-        gone = covered(len(block.data), at, at + length)
-        ends = np.concatenate([[0], np.cumsum(gone)])
+        whole = bits == everything
+        parts = [start[some] + i for i in range(length - length // 2 + 1)
+                 if len(some := np.flatnonzero(~whole & (bits >> U(i) & U(1) > 0)))]
+        at = np.concatenate([start[whole], *parts])
+        size = np.full(len(at), length)
+        size[:whole.sum()] += runs["count"][order[whole]] - 1
+        gone = covered(len(block.data), at, at + size)
+        ends = np.zeros(len(gone) + 1, np.int32)
+        np.cumsum(gone, out=ends[1:])
         removed = np.diff(ends[block.offsets])
         begins = gone.copy()
         begins[1:] &= ~gone[:-1]
         edge = block.offsets[:-1][np.diff(block.offsets) > 0]
         begins[edge] = gone[edge]
-        spans = np.diff(np.concatenate([[0], np.cumsum(begins)])[block.offsets])
-        total = np.diff(block.offsets)
+        total, removed = np.diff(block.offsets), removed.astype(np.int64)
+        np.cumsum(begins, out=ends[1:])
+        spans = np.diff(ends[block.offsets]).astype(np.int64)
         return block.result([key, *keep], kept=binaries(block.data[~gone], total - removed), n_bytes=total,
                             n_removed=removed, n_spans=spans)
 
