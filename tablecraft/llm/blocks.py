@@ -9,6 +9,7 @@ the lists take a few bytes per key.  All rounds read the same shuffled blocks.
 
 from __future__ import annotations
 
+import ctypes
 import math
 import zlib
 from collections.abc import Callable, Iterator
@@ -34,6 +35,13 @@ def in_blocks(docs: DataFrame, key: str, text: str, block_bytes: int) -> tuple[D
     return docs.withColumn("_block", F.pmod(F.xxhash64(key), F.lit(n)).cast("int")), n
 
 
+def give_back_memory() -> None:
+    """Return freed memory to the system, which a Python worker would else keep from task to task."""
+    pa.default_memory_pool().release_unused()
+    if trim := getattr(ctypes.CDLL(None), "malloc_trim", None):
+        trim(0)
+
+
 class Block:
     """The rows of one block in an order that every round finds again.
 
@@ -42,6 +50,7 @@ class Block:
     """
 
     def __init__(self, table: pa.Table, key: str, text: str):
+        give_back_memory()
         texts = pc.fill_null(table[text].combine_chunks().cast(pa.large_binary()), b"")
         ids = pc.fill_null(table[key].combine_chunks().cast(pa.int64()), LAST).to_numpy(zero_copy_only=False)
         order = np.argsort(ids, kind="stable")
@@ -178,6 +187,7 @@ def send(block: int, keys: np.ndarray, values: list[np.ndarray], bits: int, buck
 
 def received(table: pa.Table) -> tuple[np.ndarray, list[int], list[list[bytes]]]:
     """The keys sent to a bucket, how many each block sent, and the packed values of each block."""
+    give_back_memory()
     rows = [unpack_all(x.as_py()) for x in table["payload"]]
     keys = [np.cumsum(np.concatenate([np.frombuffer(r[1], np.uint64), unpack(r[0])]), dtype=np.uint64) for r in rows]
     return np.concatenate(keys), [len(k) for k in keys], [r[2:] for r in rows]

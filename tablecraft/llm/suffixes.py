@@ -182,7 +182,7 @@ def repeated_windows(length: int, key, count, offset, ids, data) -> np.ndarray:
 
 
 def remove_repeated_strings(docs: DataFrame, length: int = 50, key: str = "doc_id", text: str = "text",
-                            keep: tuple[str, ...] = (), block_bytes: int = 8 << 20) -> DataFrame:
+                            keep: tuple[str, ...] = (), block_bytes: int = 4 << 20) -> DataFrame:
     """Each document without the bytes of ``length``-byte strings that start in an earlier one.
 
     Returns ``key``, the columns in ``keep``, ``kept`` (the remaining bytes), ``n_bytes``,
