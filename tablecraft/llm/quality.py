@@ -91,7 +91,7 @@ def train(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "
              .orderBy(F.xxhash64(key), key).limit(rows))
     found = (docs.select(key, text).join(F.broadcast(drawn), key).select("good", F.col(text).alias("text"))
              .mapInArrow(with_features, "good boolean, x array<double>").toArrow())
-    x = np.array(found["x"].to_pylist(), float).reshape(len(found), -1)
+    x = np.array(found["x"].to_pylist(), float).reshape(len(found), len(features("")))
     return PairwiseModel(x, found["good"].to_numpy().astype(bool))
 
 
