@@ -13,16 +13,20 @@ import pickle
 from collections.abc import Callable, Iterator
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
 from pyspark.sql.types import BinaryType, DataType, StructField, StructType
 
 
 def apply_scalar(df: DataFrame, col: str, fn: Callable, dtype: DataType | str, name: str | None = None) -> DataFrame:
     """``fn`` applied to every non-NULL value of ``col`` (one value in, one out); NULL stays NULL."""
-    def run(values: pd.Series) -> pd.Series:
-        return values.map(fn, na_action="ignore")
-    return df.withColumn(name or col, F.pandas_udf(run, dtype)(F.col(col)))
+    kind = to_arrow_type(DataType.fromDDL(dtype) if isinstance(dtype, str) else dtype)
+
+    def run(values: pa.Array) -> pa.Array:
+        return pa.array([None if v is None else fn(v) for v in values.to_pylist()], kind)
+    return df.withColumn(name or col, F.arrow_udf(run, dtype)(F.col(col)))
 
 
 def apply_batches(df: DataFrame, fn: Callable[[pd.DataFrame], pd.DataFrame], schema: StructType | str,
@@ -45,7 +49,8 @@ def combine_by(df: DataFrame, keys: list[str], col: str, create: Callable, add:
     """A user's mergeable accumulator per key (no keys: one global result).
 
     ``create(v)`` starts a state from a value, ``add(s, v)`` adds a value,
-    ``merge(s, t)`` joins two states and ``finish(s)`` gives the result.  Each
+    ``merge(s, t)`` joins two states and ``finish(s)`` gives the result.  NULL values are
+    passed as None.  Each
     partition folds its rows into one state per key; only those states are
     shuffled and merged, so the memory per key is one state per partition.
     """
@@ -54,25 +59,27 @@ def combine_by(df: DataFrame, keys: list[str], col: str, create: Callable, add:
     key_fields = src.select(*keyed).schema.fields
     state_schema = StructType(list(key_fields) + [StructField("_state", BinaryType())])
 
-    def partial(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def partial(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         states: dict = {}
-        for pdf in batches:
-            ks = pdf[keyed].astype(object).where(pdf[keyed].notna(), None)
-            for k, v in zip(ks.itertuples(index=False, name=None), pdf[col]):
+        for batch in batches:
+            for k, v in zip(zip(*(batch[c].to_pylist() for c in keyed)), batch[col].to_pylist()):
                 states[k] = add(states[k], v) if k in states else create(v)
-        yield pd.DataFrame([(*k, pickle.dumps(s)) for k, s in states.items()], columns=keyed + ["_state"])
+        rows = [dict(zip(keyed, k), _state=pickle.dumps(s)) for k, s in states.items()]
+        yield pa.RecordBatch.from_pylist(rows, to_arrow_schema(state_schema))
 
     result_ddl = result if isinstance(result, str) else result.simpleString()
     out_schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in key_fields) + f", `{name}` {result_ddl}"
 
-    def final(pdf: pd.DataFrame) -> pd.DataFrame:
-        blobs = iter(pdf["_state"])
+    final_schema = StructType([*key_fields, StructField(name, DataType.fromDDL(result_ddl))])
+
+    def final(states: pa.Table) -> pa.Table:
+        blobs = iter(states["_state"].to_pylist())
         state = pickle.loads(next(blobs))
         for blob in blobs:
             state = merge(state, pickle.loads(blob))
-        value = finish(state) if finish else state
-        return pd.DataFrame([[*pdf[keyed].iloc[0].tolist(), value]], columns=keyed + [name])
+        row = {k: states[k][0].as_py() for k in keyed} | {name: finish(state) if finish else state}
+        return pa.Table.from_pylist([row], to_arrow_schema(final_schema))
 
-    partials = src.select(*keyed, col).mapInPandas(partial, state_schema)
-    combined = partials.groupBy(*keyed).applyInPandas(final, out_schema)
+    partials = src.select(*keyed, col).mapInArrow(partial, state_schema)
+    combined = partials.groupBy(*keyed).applyInArrow(final, out_schema)
     return combined if keys else combined.drop("_all")

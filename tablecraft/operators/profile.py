@@ -15,10 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, NumericType, StringType
 
-from tablecraft.operators.joins import at_most
 
-# Largest number of distinct values per side that an all-pairs grid may use.
-GRID_MAX_VALUES = 1_000
 
 
 def role_of(dtype) -> str:
@@ -130,8 +127,6 @@ def histogram(df: DataFrame, cols: list[str], by: str | None = None, bins: int =
     values = long_form(df, cols, keys, as_text=False).filter(F.col("value").isNotNull())
     edges = values.groupBy(F.col("column").alias("_c"), *[F.col(k).alias(f"_e_{k}") for k in keys]).agg(
         F.min("value").alias("lo"), F.max("value").alias("hi"))
-    if at_most(edges, 100_000):
-        edges = F.broadcast(edges)
     cond = F.col("column") == F.col("_c")
     for k in keys:
         cond = cond & F.col(k).eqNullSafe(F.col(f"_e_{k}"))
@@ -197,20 +192,12 @@ def correlations(df: DataFrame, cols: list[str]) -> DataFrame:
     return df.agg(F.array(*structs).alias("_s")).select(F.inline("_s"))
 
 
-def pair_counts(df: DataFrame, a: str, b: str, name: str = "count",
-                max_values: int = GRID_MAX_VALUES) -> DataFrame:
+def pair_counts(df: DataFrame, a: str, b: str, name: str = "count") -> DataFrame:
     """Every pair of the non-NULL values of ``a`` and ``b`` with its row count, 0 if unused.
 
-    The grid is the product of two value sets, so both must hold at most
-    ``max_values`` values (checked); the counts themselves are one grouped
-    aggregate joined to the grid.
+    The rows are grouped once; both value lists and the counts come from the groups.
     """
-    va = df.select(a).filter(F.col(a).isNotNull()).distinct()
-    vb = df.select(b).filter(F.col(b).isNotNull()).distinct()
-    if not (at_most(va, max_values) and at_most(vb, max_values)):
-        raise ValueError(f"too many distinct values for an all-pairs grid of {a} and {b}")
-    counts = (df.filter(F.col(a).isNotNull() & F.col(b).isNotNull())
-              .groupBy(a, b).agg(F.count(F.lit(1)).alias(name)))
-    grid = va.crossJoin(F.broadcast(vb))
-    return (grid.join(counts, [a, b], "left")
+    groups = df.groupBy(a, b).agg(F.count(F.lit(1)).alias(name))
+    va, vb = (groups.select(c).filter(F.col(c).isNotNull()).distinct() for c in (a, b))
+    return (va.crossJoin(vb).join(groups, [a, b], "left")
             .select(a, b, F.coalesce(F.col(name), F.lit(0)).cast("bigint").alias(name)))

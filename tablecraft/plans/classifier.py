@@ -195,7 +195,7 @@ def model_store_roundtrip(spark: SparkSession, tables: str, out_dir: str | None
     before = models.predict(model, te, [ID])
     after = (models.predict(models.load_model(f"{out}/model"), te, [ID]).dropDuplicates([ID])
              .select(ID, F.col("probability").alias("p2"), F.col("prediction").alias("c2")))
-    joined = lookup(before, after, ID, "left", bounded_by=te)
+    joined = lookup(before, after, ID, "left")
     changed = ~(F.col("probability").eqNullSafe(F.col("p2")) & F.col("prediction").eqNullSafe(F.col("c2")))
     return joined.agg(F.count(F.lit(1)).alias("rows"), F.count_if(changed).alias("changed"))
 
@@ -296,8 +296,7 @@ def attach_labels(spark: SparkSession, tables: str) -> DataFrame:
     """Each scaled feature row with its own label, labels taken once per passenger."""
     labels = (train_table(spark, tables).select(ID, F.col(TARGET).cast("double").alias("label"))
               .dropDuplicates([ID]))
-    return lookup(scale_features(spark, tables), labels, ID, "inner",
-                  bounded_by=train_table(spark, tables)).select(ID, "scaled", "label")
+    return lookup(scale_features(spark, tables), labels, ID, "inner").select(ID, "scaled", "label")
 
 
 def auc_of_spend_score(spark: SparkSession, tables: str) -> DataFrame:

@@ -23,13 +23,15 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 def folder_stream(spark: SparkSession, folder: str, schema: StructType, file_glob: str | None = None,
                   max_files_per_trigger: int | None = None) -> DataFrame:
-    """Parquet files of ``folder`` as a stream; new files are picked up as they arrive."""
+    """Parquet files of ``folder`` as a stream; new files are picked up as they arrive.
+
+    ``file_glob`` names files of the folder, or tables in it that are folders of files.
+    """
     reader = spark.readStream.schema(schema)
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    # In braces even a plain name is a pattern; as a plain path Spark would insist on a folder.
+    return reader.parquet(f"{folder.rstrip('/')}/{{{file_glob}}}" if file_glob else folder)
 
 
 def _log_schema(agg_schema: StructType) -> StructType:

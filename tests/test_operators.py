@@ -8,12 +8,9 @@ from pyspark.sql import functions as F
 
 from tablecraft.operators import aggregates, joins, ordering, sets
 from tablecraft.operators.cleaning import Recipe, fill_category, fill_numeric
+from tablecraft.operators.profile import pair_counts
 from tablecraft.sources.tables import from_rows, number_range
 
-A = [1, 5, 7, 9, 5, 7]
-B = [1, 4, 8, 19]
-PAIRS = [(1, 2), (3, 4), (7, 8), (3, 8), (1, 4)]
-
 
 def bag(spark, values, name="k"):
     return from_rows(spark, values, f"{name} long")
@@ -24,16 +21,17 @@ def values(df, col="k"):
 
 
 def test_bag_operations(spark):
-    a, b = bag(spark, A), bag(spark, B)
-    assert len(sets.union_all(a, b).collect()) == 10
-    assert values(sets.intersect(a, b)) == [1]
-    assert values(sets.subtract_all_copies(a, b)) == [5, 5, 7, 7, 9]
-    assert joins.cross(a, b).count() == 24
-    assert {r.k: r["count"] for r in aggregates.value_counts(a, "k").collect()} == {1: 1, 5: 2, 7: 2, 9: 1}
-    assert [r.k for r in ordering.top(a, 4, ["k"]).collect()] == [9, 7, 7, 5]
-    assert [r.k for r in ordering.bottom(a, 20, ["k"]).collect()] == [1, 5, 5, 7, 7, 9]
-    row = aggregates.sum_count(a, "k").first()
-    assert (row.k_sum, row.k_count) == (34, 6)
+    tins = bag(spark, [40, 40, 40, 12, 25])
+    jars = bag(spark, [25, 60])
+    assert len(sets.union_all(tins, jars).collect()) == 7
+    assert values(sets.intersect(tins, jars)) == [25]
+    assert values(sets.subtract_all_copies(tins, jars)) == [12, 40, 40, 40]
+    assert joins.cross(tins, jars).count() == 10
+    assert {r.k: r["count"] for r in aggregates.value_counts(tins, "k").collect()} == {40: 3, 12: 1, 25: 1}
+    assert [r.k for r in ordering.top(tins, 2, ["k"]).collect()] == [40, 40]
+    assert [r.k for r in ordering.bottom(tins, 9, ["k"]).collect()] == [12, 25, 40, 40, 40]
+    row = aggregates.sum_count(tins, "k").first()
+    assert (row.k_sum, row.k_count) == (157, 5)
 
 
 def test_subtract_keeps_repeats_and_matches_null(spark):
@@ -49,19 +47,19 @@ def test_totals_on_empty_input(spark):
 
 
 def test_pair_operations(spark):
-    a = from_rows(spark, PAIRS, "k long, v long")
-    b = from_rows(spark, [(3, 8)], "k long, w long")
-    assert {r.k: r.v_sum for r in aggregates.sum_by(a, "k", "v").collect()} == {1: 6, 3: 12, 7: 8}
-    inner = sorted(tuple(r) for r in joins.join(a, b, "k").collect())
-    assert inner == [(3, 4, 8), (3, 8, 8)]
-    assert sorted(tuple(r) for r in joins.join(a, b, "k", "right").collect()) == [(3, 4, 8), (3, 8, 8)]
-    assert joins.join(a, b, "k", "left").count() == 5
-    assert sorted(tuple(r) for r in joins.without_keys(a, b, "k").collect()) == [(1, 2), (1, 4), (7, 8)]
-    cg = {r.k: (r.left, r.right) for r in joins.cogroup(a, b.withColumnRenamed("w", "v"), "k", "v").collect()}
-    assert cg == {1: ([2, 4], []), 3: ([4, 8], [8]), 7: ([8], [])}
-    audit = joins.join_counts(a, b, "k").first()
+    stock = from_rows(spark, [(50, 6), (50, 6), (51, 0), (52, 9)], "k long, v long")
+    sales = from_rows(spark, [(50, 1), (90, 2)], "k long, w long")
+    assert {r.k: r.v_sum for r in aggregates.sum_by(stock, "k", "v").collect()} == {50: 12, 51: 0, 52: 9}
+    in_order = lambda df: sorted((tuple(r) for r in df.collect()), key=str)
+    assert in_order(joins.join(stock, sales, "k")) == [(50, 6, 1), (50, 6, 1)]
+    assert in_order(joins.join(stock, sales, "k", "right")) == [(50, 6, 1), (50, 6, 1), (90, None, 2)]
+    assert joins.join(stock, sales, "k", "left").count() == 4
+    assert in_order(joins.without_keys(stock, sales, "k")) == [(51, 0), (52, 9)]
+    both = {r.k: (r.left, r.right) for r in joins.cogroup(stock, sales.withColumnRenamed("w", "v"), "k", "v").collect()}
+    assert both == {50: ([6, 6], [1]), 51: ([0], []), 52: ([9], []), 90: ([], [2])}
+    audit = joins.join_counts(stock, sales, "k").first()
     assert (audit.left_rows, audit.right_rows, audit.joined_rows, audit.unmatched_left, audit.unmatched_right) == (
-        5, 1, 2, 3, 0)
+        4, 2, 2, 2, 1)
 
 
 def test_null_safe_join_matches_null_keys(spark):
@@ -71,12 +69,9 @@ def test_null_safe_join_matches_null_keys(spark):
     assert [tuple(r) for r in joins.join(a, b, "k", null_safe=True).collect()] == [(None, 1, 10)]
 
 
-def test_range_and_distinct(spark):
-    r = number_range(spark, 10, 100, 5).collect()
-    assert len(r) == 18 and r[-1].id == 95
-    q = bag(spark, [3, 7, 13, 15, 22, 36, 7, 11, 3, 25])
-    assert q.distinct().count() == 8
-    assert values(sets.intersect(q, number_range(spark, 1, 11).withColumnRenamed("id", "k"))) == [3, 7]
+def test_range_leaves_out_its_end_and_distinct_drops_repeats(spark):
+    assert [r.id for r in number_range(spark, -4, 4, 4).collect()] == [-4, 0]
+    assert values(bag(spark, [6, None, 6, None]).distinct()) == [None, 6]
 
 
 def test_collect_by_keeps_nulls_and_repeats(spark):
@@ -93,14 +88,17 @@ def test_recipe_overrides_and_identity(spark):
     assert dict(Recipe().then(fill_numeric).apply(df).dtypes)["f"] == "float"
 
 
-def test_lookup_falls_back_to_shuffle_join_for_large_dimension(spark):
+def test_lookup_runs_no_job_before_the_join_and_keeps_unmatched_rows(spark):
     fact = from_rows(spark, [(i % 5, i) for i in range(50)], "k long, v long")
-    dim = from_rows(spark, [(i, f"n{i}") for i in range(5)], "k long, name string")
-    small = joins.lookup(fact, dim, "k", max_broadcast_rows=10)
-    large = joins.lookup(fact, dim, "k", max_broadcast_rows=2)
-    assert "ResolvedHint" in small._jdf.queryExecution().analyzed().toString()
-    assert "ResolvedHint" not in large._jdf.queryExecution().analyzed().toString()
-    assert sorted(small.collect()) == sorted(large.collect())
+    dim = from_rows(spark, [(i, f"n{i}") for i in range(4)], "k long, name string")
+    rows = joins.lookup(fact, dim, "k").collect()
+    assert len(rows) == 50 and all(r.name == (f"n{r.k}" if r.k < 4 else None) for r in rows)
+
+
+def test_pair_counts_has_no_limit_of_values(spark):
+    df = spark.range(1001).selectExpr("id AS a", "id % 2 AS b")
+    got = pair_counts(df, "a", "b")
+    assert got.count() == 2002 and got.agg(F.sum("count")).first()[0] == 1001
 
 
 def test_top_positions_from_written_files(spark, tmp_path):

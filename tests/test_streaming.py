@@ -59,3 +59,10 @@ def test_replayed_batch_is_not_double_counted(spark, odd, tmp_path):
     got = {r.country: r.lines for r in final.collect()}
     assert got == {r.country: r["count(1)"] for r in want}
     assert_same_bag(final.collect(), jobs.stream_country_revenue(spark, odd).collect())
+
+
+def test_stream_reads_a_table_stored_as_a_folder(spark, odd, tmp_path):
+    spark.read.parquet(f"{odd}/text_lines.parquet").repartition(3).write.parquet(f"{tmp_path}/text_lines.parquet")
+    got = {r.word: r["count"] for r in jobs.stream_word_count(spark, str(tmp_path), out_dir=f"{tmp_path}/out").collect()}
+    want = {r.word: r["count"] for r in jobs.stream_word_count(spark, odd, out_dir=f"{tmp_path}/file").collect()}
+    assert got == want and got

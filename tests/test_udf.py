@@ -41,3 +41,15 @@ def test_combine_by_global(spark):
     got = combine_by(df, [], "v", create=lambda v: v, add=lambda s, v: s + v, merge=lambda a, b: a + b,
                      result="long").first()
     assert got.result == 4950
+
+
+def test_values_reach_the_function_exactly_beside_nulls(spark):
+    df = spark.createDataFrame([(3,), (None,)], "v int").coalesce(1)
+    assert {r.s for r in apply_scalar(df, "v", str, "string", "s").collect()} == {"3", None}
+
+
+def test_combine_by_keeps_large_keys_apart_beside_nulls(spark):
+    keys = [2**53, 2**53 + 1, None]
+    df = spark.createDataFrame([(k, 1) for k in keys], "k long, v long").coalesce(1)
+    got = combine_by(df, ["k"], "v", create=lambda v: v, add=lambda s, v: s + v, merge=lambda a, b: a + b, result="long")
+    assert {r.k: r.result for r in got.collect()} == dict.fromkeys(keys, 1)
