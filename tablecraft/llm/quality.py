@@ -62,7 +62,7 @@ class PairwiseModel:
     def __init__(self, x: np.ndarray, good: np.ndarray, seed: int = 7):
         self.share = float(good.mean()) if len(good) else 0.5
         self.weights = None
-        if 0 < self.share < 1:
+        if len(good) and 0 < self.share < 1:
             self.center, self.scale = x.mean(0), x.std(0) + 1e-9
             x = (x - self.center) / self.scale
             draw = np.random.default_rng(seed)
