@@ -10,6 +10,8 @@ and classifier are saved together as one pipeline model.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,7 +24,7 @@ from tablecraft.operators.joins import lookup
 from tablecraft.operators.sampling import hash_split
 from tablecraft.plans.passengers import (CABIN_PARTS, ID, MISSING_CABIN, NUMERIC, SPENDS, TARGET, age_as_int,
                                          test_table, train_table)
-from tablecraft.sources.storage import checkpointed, fresh_dir
+from tablecraft.sources.storage import checkpointed, current_output, fresh_dir, replaces_output
 
 TYPED_COLUMNS = ["passenger_id", "home_planet", "cryo_sleep", "cabin", "destination", "age", "vip", "room_service",
                  "food_court", "shopping_mall", "spa", "vr_deck", "name", "transported"]
@@ -101,23 +103,23 @@ def _tagged(train: DataFrame, test: DataFrame) -> DataFrame:
 # --- jobs ------------------------------------------------------------------------------
 
 
-def prepare_passenger_schema(spark: SparkSession, tables: str, out_dir: str | None = None) -> DataFrame:
+@replaces_output
+def prepare_passenger_schema(spark: SparkSession, tables: str, out: str) -> DataFrame:
     """Typed train and test rows (age as integer), written apart and read back."""
-    out = out_dir or fresh_dir(spark, "prepare_passenger_schema")
     tr, te = _stage1(spark, tables, out)
     return _tagged(tr, te).select("split", *TYPED_COLUMNS)
 
 
-def prepare_passengers(spark: SparkSession, tables: str, out_dir: str | None = None) -> DataFrame:
+@replaces_output
+def prepare_passengers(spark: SparkSession, tables: str, out: str) -> DataFrame:
     """Cleaned train and test rows (medians from train), written apart and read back."""
-    out = out_dir or fresh_dir(spark, "prepare_passengers")
     tr, te = _stage2(*typed(train_table(spark, tables), test_table(spark, tables)), out)
     return _tagged(tr, te).select("split", *CLEAN_COLUMNS)
 
 
-def passenger_features(spark: SparkSession, tables: str, out_dir: str | None = None) -> DataFrame:
+@replaces_output
+def passenger_features(spark: SparkSession, tables: str, out: str) -> DataFrame:
     """Feature vectors of train and test rows from encoders fitted on cleaned train rows."""
-    out = out_dir or fresh_dir(spark, "passenger_features")
     tr, te = cleaned(*typed(train_table(spark, tables), test_table(spark, tables)))
     model = feat.fit_features(tr)
     rows = model.transform(_tagged(tr, te))
@@ -126,12 +128,12 @@ def passenger_features(spark: SparkSession, tables: str, out_dir: str | None = N
     return stored.select("split", ID, "label", feat.as_array("features"), feat.as_array("scaled"))
 
 
-def train_passenger_forest(spark: SparkSession, tables: str, out_dir: str | None = None) -> DataFrame:
+@replaces_output
+def train_passenger_forest(spark: SparkSession, tables: str, out: str) -> DataFrame:
     """Forest (20 trees, depth 5, seed 1) on the training part, saved with its features.
 
     Returns one row per tree: its weight, node count and depth.
     """
-    out = out_dir or fresh_dir(spark, "train_passenger_forest")
     tr, _ = cleaned(*typed(train_table(spark, tables), test_table(spark, tables)))
     part = models.with_label(with_part(tr).filter(F.col("part") == "train"), TARGET)
     model = models.train(part, feat.feature_stages(), models.forest())
@@ -141,24 +143,27 @@ def train_passenger_forest(spark: SparkSession, tables: str, out_dir: str | None
     return spark.createDataFrame(rows, "tree int, weight double, nodes int, depth int")
 
 
-def evaluate_passenger_model(spark: SparkSession, tables: str, out_dir: str | None = None) -> DataFrame:
-    """Held-out quality of the saved forest: rows, AUC, accuracy, weighted P/R/F1."""
-    out = out_dir or fresh_dir(spark, "evaluate_passenger_model")
+def evaluate_passenger_model(spark: SparkSession, tables: str, model_dir: str | None = None) -> DataFrame:
+    """Held-out quality of the saved forest: rows, AUC, accuracy, weighted P/R/F1.
+
+    ``model_dir`` is the output folder of ``train_passenger_forest``; that stage runs first
+    only where the folder holds no model yet.
+    """
+    model_dir = model_dir or fresh_dir(spark, "evaluate_passenger_model")
+    if current_output(spark, model_dir) is None:
+        train_passenger_forest(spark, tables, model_dir)
+    model = models.load_model(f"{current_output(spark, model_dir)}/model")
     tr, _ = cleaned(*typed(train_table(spark, tables), test_table(spark, tables)))
-    labelled = models.with_label(with_part(tr), TARGET)
-    model = models.train(labelled.filter(F.col("part") == "train"), feat.feature_stages(), models.forest())
-    models.save_model(model, f"{out}/model")
-    loaded = models.load_model(f"{out}/model")
-    scored = models.predict(loaded, labelled.filter(F.col("part") == "test"), ["label"])
-    return held_out_metrics(scored)
+    held_out = models.with_label(with_part(tr), TARGET).filter(F.col("part") == "test")
+    return held_out_metrics(models.predict(model, held_out, ["label"]))
 
 
-def classify_passengers(spark: SparkSession, tables: str, out_dir: str | None = None) -> DataFrame:
+@replaces_output
+def classify_passengers(spark: SparkSession, tables: str, out: str) -> DataFrame:
     """All five stages end to end, persisting every stage; returns held-out metrics.
 
     Also writes predictions for every passenger_test row to ``predictions``.
     """
-    out = out_dir or fresh_dir(spark, "classify_passengers")
     tr, te = _stage2(*_stage1(spark, tables, out), out)
     labelled = models.with_label(with_part(tr), TARGET)
     fit_rows = labelled.filter(F.col("part") == "train")
@@ -179,17 +184,26 @@ def fitted_forest(spark: SparkSession, tables: str):
     return model, te
 
 
-def score_passengers(spark: SparkSession, tables: str, out_dir: str | None = None) -> DataFrame:
-    """Probability and predicted class for every passenger_test row, written and read back."""
-    out = out_dir or fresh_dir(spark, "score_passengers")
-    model, te = fitted_forest(spark, tables)
-    models.save_model(model, f"{out}/model")
-    return _write(models.predict(model, te, [ID]), f"{out}/predictions")
-
+@replaces_output
+def score_passengers(spark: SparkSession, tables: str, out: str, model_dir: str | None = None) -> DataFrame:
+    """Probability and predicted class for every passenger_test row, written and read back.
 
-def model_store_roundtrip(spark: SparkSession, tables: str, out_dir: str | None = None) -> DataFrame:
+    Scores with the forest saved in ``model_dir``, an output folder of ``train_passenger_forest``,
+    or else with one fitted on all training rows and saved beside the predictions.
+    """
+    if model_dir is None:
+        model, te = fitted_forest(spark, tables)
+        models.save_model(model, f"{out}/model")
+        saved = out
+    else:
+        _, te = cleaned(*typed(train_table(spark, tables), test_table(spark, tables)))
+        saved = current_output(spark, model_dir)
+    return _write(models.predict(models.load_model(f"{saved}/model"), te, [ID]), f"{out}/predictions")
+
+
+@replaces_output
+def model_store_roundtrip(spark: SparkSession, tables: str, out: str) -> DataFrame:
     """Scores of the fitted model and of its saved-and-loaded copy: rows and changed rows."""
-    out = out_dir or fresh_dir(spark, "model_store_roundtrip")
     model, te = fitted_forest(spark, tables)
     models.save_model(model, f"{out}/model")
     before = models.predict(model, te, [ID])
@@ -205,9 +219,9 @@ def _gbt_rows(spark: SparkSession, tables: str) -> DataFrame:
     return models.with_label(with_part(tr), TARGET)
 
 
-def train_boosted_trees(spark: SparkSession, tables: str, out_dir: str | None = None, rounds: int = 100) -> DataFrame:
+@replaces_output
+def train_boosted_trees(spark: SparkSession, tables: str, out: str, rounds: int = 100) -> DataFrame:
     """Gradient-boosted trees (seed 1) on the training part; rows, AUC and accuracy held out."""
-    out = out_dir or fresh_dir(spark, "train_boosted_trees")
     rows = _gbt_rows(spark, tables)
     stages = feat.feature_stages(boolean_encoding="flag")
     model = models.train(rows.filter(F.col("part") == "train"), stages, models.boosted(rounds=rounds))
@@ -216,25 +230,40 @@ def train_boosted_trees(spark: SparkSession, tables: str, out_dir: str | None =
     return held_out_metrics(scored).select("rows", "auc", "accuracy")
 
 
-def tune_boosted_trees(spark: SparkSession, tables: str, out_dir: str | None = None,
-                       rounds: tuple[int, ...] = (100, 200, 300), folds: int = 10) -> DataFrame:
+@replaces_output
+def tune_boosted_trees(spark: SparkSession, tables: str, out: str, rounds: tuple[int, ...] = (100, 200, 300),
+                       folds: int = 10) -> DataFrame:
     """Boosting rounds chosen by k-fold cross-validated exact AUC on the training part.
 
-    Features are fitted inside each fold.  The chosen setting (highest mean AUC,
-    ties to fewer rounds) is refitted on the whole training part and saved.
+    Features are fitted inside each fold.  An ensemble of the most rounds grows on the whole
+    training part meanwhile; its first trees, as many as chosen, are saved.
     """
-    out = out_dir or fresh_dir(spark, "tune_boosted_trees")
-    rows = _gbt_rows(spark, tables).filter(F.col("part") == "train").drop("part")
+    rows = _gbt_rows(spark, tables).filter(F.col("part") == "train").drop("part").cache()
+    stages = feat.feature_stages(boolean_encoding="flag")
+    try:
+        with ThreadPoolExecutor(1) as aside:
+            whole = aside.submit(models.train, rows, stages, models.boosted(rounds=max(rounds)))
+            scores = models.tune_rounds(rows, stages, list(rounds), ID, folds=folds)
+        best = models.best_setting(scores)
+        models.save_model(models.first_rounds(whole.result(), best), f"{out}/model")
+    finally:
+        rows.unpersist()
+    return spark.createDataFrame([(r, auc, r == best) for r, auc in scores], "rounds int, mean_auc double, chosen boolean")
+
+
+@replaces_output
+def tune_passenger_forest(spark: SparkSession, tables: str, out: str, trees: tuple[int, ...] = (100, 200, 300),
+                          folds: int = 10) -> DataFrame:
+    """Number of forest trees chosen by k-fold cross-validated exact AUC; the choice is refitted and saved."""
+    rows = _gbt_rows(spark, tables).filter(F.col("part") == "train").drop("part").cache()
     stages = feat.feature_stages(boolean_encoding="flag")
-    rows.cache()
     try:
-        scores = models.tune_rounds(rows, stages, list(rounds), ID, folds=folds)
-        best = max(scores, key=lambda s: (s[1] if s[1] is not None else -1.0, -s[0]))[0]
-        models.save_model(models.train(rows, stages, models.boosted(rounds=best)), f"{out}/model")
+        scores = models.tune_trees(rows, stages, list(trees), ID, folds=folds)
+        best = models.best_setting(scores)
+        models.save_model(models.train(rows, stages, models.forest(trees=best)), f"{out}/model")
     finally:
         rows.unpersist()
-    return spark.createDataFrame([(int(r), a, r == best) for r, a in scores],
-                                 "rounds int, mean_auc double, chosen boolean")
+    return spark.createDataFrame([(n, auc, n == best) for n, auc in scores], "trees int, mean_auc double, chosen boolean")
 
 
 # --- single feature steps --------------------------------------------------------------
@@ -285,9 +314,9 @@ def scale_features(spark: SparkSession, tables: str) -> DataFrame:
     return scaled_vectors(spark, tables).select(ID, feat.as_array("scaled"))
 
 
-def feature_store_roundtrip(spark: SparkSession, tables: str, out_dir: str | None = None) -> DataFrame:
+@replaces_output
+def feature_store_roundtrip(spark: SparkSession, tables: str, out: str) -> DataFrame:
     """Scaled vectors stored with their id and read back unchanged."""
-    out = out_dir or fresh_dir(spark, "feature_store_roundtrip")
     feat.write_features(scaled_vectors(spark, tables), out, ID, ["scaled"])
     return feat.read_features(spark, out).select(ID, feat.as_array("scaled"))
 

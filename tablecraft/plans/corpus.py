@@ -9,12 +9,12 @@ per-task partial aggregation absorbs before the shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tablecraft.functions.text import characters, space_pieces
 from tablecraft.operators.ordering import top
-from tablecraft.sources.storage import fresh_dir
+from tablecraft.sources.storage import replaces_output
 from tablecraft.sources.tables import read_table
 
 
@@ -32,9 +32,9 @@ def count_words(lines: DataFrame, col: str = "value") -> DataFrame:
     return words(lines, col).groupBy("word").agg(F.count(F.lit(1)).alias("count"))
 
 
-def word_counts(spark: SparkSession, tables: str, out_dir: str | None = None) -> DataFrame:
+@replaces_output
+def word_counts(spark: SparkSession, tables: str, out: str) -> DataFrame:
     """Count of every distinct word, written as a parquet table and read back."""
-    out = out_dir or fresh_dir(spark, "word_counts")
     count_words(text_lines(spark, tables)).write.mode("errorifexists").parquet(out)
     return spark.read.parquet(out)
 
@@ -70,6 +70,24 @@ def corpus_totals(spark: SparkSession, tables: str) -> DataFrame:
                         F.count(F.lit(1)).alias("distinct_words"))
 
 
+def document_keywords(spark: SparkSession, tables: str, k: int = 10) -> DataFrame:
+    """The ``k`` words of each document with the highest count times rarity in the corpus.
+
+    Words are runs of letters and digits, upper-cased.  Counts are made per document and word
+    first, so what is joined and ranked is one row for each.
+    """
+    lines = text_lines(spark, tables)
+    runs = F.regexp_extract_all(F.upper("value"), F.lit(r"[\p{L}\p{Nd}]+"), 0)
+    counts = lines.select("doc", F.explode(runs).alias("word")).groupBy("doc", "word").agg(F.count(F.lit(1)).alias("count"))
+    holders = counts.groupBy("word").agg(F.count(F.lit(1)).alias("holders"))
+    total = lines.agg(F.count_distinct("doc").alias("total"))
+    rarity = F.log((F.col("total") + 1) / (F.col("holders") + 1))
+    scored = counts.join(holders, "word").join(F.broadcast(total)).withColumn("score", F.round(F.col("count") * rarity, 6))
+    order = Window.partitionBy("doc").orderBy(F.col("score").desc(), "word")
+    return scored.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select(
+        "doc", "rank", "word", "count", "score")
+
+
 def character_counts(spark: SparkSession, tables: str) -> DataFrame:
     """Occurrences of every Unicode code point over all lines, no case folding."""
     chars = text_lines(spark, tables).select(F.explode(characters(F.col("value"))).alias("ch"))
@@ -96,3 +114,11 @@ FROM ({_WORDS})"""
 CHARACTER_COUNTS_SQL = """
 SELECT ch, count(*) AS count FROM (SELECT unnest(string_split(value, '')) AS ch FROM text_lines WHERE value <> '')
 GROUP BY ch"""
+
+DOCUMENT_KEYWORDS_SQL = r"""
+WITH w AS (SELECT doc, unnest(regexp_extract_all(replace(upper(value), 'ı', 'I'), '[\p{L}\p{Nd}]+')) AS word FROM text_lines),
+c AS (SELECT doc, word, count(*) AS count FROM w GROUP BY doc, word),
+s AS (SELECT doc, word, count, round(count * ln(((SELECT count(DISTINCT doc) FROM text_lines) + 1)
+                                               / (count(*) OVER (PARTITION BY word) + 1)), 6) AS score FROM c)
+SELECT doc, row_number() OVER (PARTITION BY doc ORDER BY score DESC, word)::INTEGER AS rank, word, count, score
+FROM s QUALIFY rank <= 10"""

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tablecraft.functions.text import empty_to_null, joined, split_literal
 from tablecraft.sources.delimited import read_csv_exact, write_csv
-from tablecraft.sources.storage import fresh_dir
+from tablecraft.sources.storage import replaces_output
 from tablecraft.sources.tables import read_table
 from tablecraft.sources.text import drop_header, field_count, is_blank, read_lines
 
@@ -112,13 +112,13 @@ def ragged_people_lines(spark: SparkSession, tables: str) -> DataFrame:
     return counted.filter(F.col("fields") != len(PEOPLE_FIELDS))
 
 
-def people_text_read(spark: SparkSession, tables: str, out_dir: str | None = None) -> DataFrame:
+@replaces_output
+def people_text_read(spark: SparkSession, tables: str, out: str) -> DataFrame:
     """The people file written as plain text, read back line by line and parsed.
 
     Each part file is written in line order; the reader keeps blank lines, header lines are
     dropped by equality, and the rest are typed as in ``people_csv_read``.
     """
-    out = out_dir or fresh_dir(spark, "people_text_read")
     people_feed(spark, tables).sortWithinPartitions("line_no").select("line").write.mode("errorifexists").text(out)
     lines = drop_header(read_lines(spark, out), header=PEOPLE_HEADER, drop_blank=True)
     pieces = split_literal(F.col("value"), ",")
@@ -158,9 +158,38 @@ def people_income_by_city(spark: SparkSession, tables: str) -> DataFrame:
                                    F.max(inc).alias("max_income"))
 
 
-def clean_people(spark: SparkSession, tables: str, out_dir: str | None = None) -> DataFrame:
+def people_income_quartiles_by_city(spark: SparkSession, tables: str) -> DataFrame:
+    """Quartiles of income per standardised city, each an income that occurs (rank error 0.1%)."""
+    quartiles = F.percentile_approx("income", [0.25, 0.5, 0.75], 1000)
+    return (standardize_people(people_feed(spark, tables)).groupBy("city")
+            .agg(F.count("income").alias("incomes"), quartiles.alias("q"))
+            .select("city", "incomes", *[F.get("q", F.lit(i)).alias(n) for i, n in enumerate(("q1", "median", "q3"))]))
+
+
+def infer_people_types(spark: SparkSession, tables: str) -> DataFrame:
+    """The people file read without a declared schema: the type found for each column."""
+    return column_types(people_feed(spark, tables))
+
+
+def column_types(feed: DataFrame) -> DataFrame:
+    """For each column of people lines, the narrowest type that fits every filled field."""
+    whole, decimal = r"^[+-]?[0-9]+$", r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$"
+
+    def found(name: str) -> Column:
+        text = empty_to_null(F.col(name))
+        filled = F.count(text)
+        fits = {"int": text.rlike(whole) & text.try_cast("int").isNotNull(),
+                "bigint": text.rlike(whole) & text.try_cast("bigint").isNotNull(),
+                "double": text.rlike(decimal), "boolean": F.lower(text).isin("true", "false")}
+        kind = F.coalesce(*[F.when((filled > 0) & (F.count_if(fit) == filled), t) for t, fit in fits.items()], F.lit("string"))
+        return F.struct(F.lit(name).alias("column"), kind.alias("type"), filled.alias("filled"))
+
+    return fields(feed).agg(F.array(*map(found, PEOPLE_FIELDS)).alias("_c")).select(F.inline("_c"))
+
+
+@replaces_output
+def clean_people(spark: SparkSession, tables: str, out: str) -> DataFrame:
     """Standardise the people file, write it as CSV with a header, and read it back."""
-    out = out_dir or fresh_dir(spark, "clean_people")
     write_csv(standardize_people(people_feed(spark, tables)), out)
     return read_csv_exact(spark, out, CLEAN_SCHEMA)
 

@@ -22,10 +22,9 @@ from tablecraft.functions.text import day_first_timestamp, decimal_from_text, ha
 from tablecraft.functions.udf import combine_by
 from tablecraft.operators.ordering import bottom, read_with_position, top, write_sorted
 from tablecraft.operators.profile import distinct_counts
-from tablecraft.operators.sampling import sample_fraction
-from tablecraft.operators.sets import intersect, union_all
+from tablecraft.operators.sampling import repeat_rows
 from tablecraft.sources.delimited import read_csv_exact, write_csv
-from tablecraft.sources.storage import fresh_dir
+from tablecraft.sources.storage import replaces_output
 from tablecraft.sources.tables import read_table
 
 # Declared layout of the raw invoice lines; prices and dates stay text until parsed.
@@ -118,14 +117,14 @@ def customer_spend(spark: SparkSession, tables: str) -> DataFrame:
             .groupBy("customer_id").agg(_sum0(amount()).alias("spend")))
 
 
-def customers_by_spend(spark: SparkSession, tables: str, out_dir: str | None = None) -> DataFrame:
+@replaces_output
+def customers_by_spend(spark: SparkSession, tables: str, out: str) -> DataFrame:
     """All customers by spend, largest first (ties by id), with their 1-based position.
 
     The table is written globally sorted, so reading its files in name order gives
     the order; positions come from the file order, not from a single-task window.
     The returned rows are range-sorted by position (one row per customer).
     """
-    out = out_dir or fresh_dir(spark, "customers_by_spend")
     write_sorted(customer_spend(spark, tables), [F.col("spend").desc(), F.col("customer_id").asc()], out)
     return read_with_position(spark, out).select("position", "customer_id", "spend").orderBy("position")
 
@@ -186,7 +185,7 @@ def invoice_stock_lists(spark: SparkSession, tables: str) -> DataFrame:
 
 def invoice_summary(spark: SparkSession, tables: str) -> DataFrame:
     """One row per invoice: customer, country, time, distinct lines, units and amount."""
-    lines = retail_lines(spark, tables).distinct()
+    lines = retail_lines(spark, tables).repartition("invoice_no").distinct()
     return lines.groupBy("invoice_no").agg(
         F.first(cancelled()).alias("cancelled"),
         F.min("customer_id").alias("customer_id"),
@@ -233,7 +232,7 @@ def missing_customer_lines(spark: SparkSession, tables: str) -> DataFrame:
 
 def retail_sample_fraction(spark: SparkSession, tables: str, fraction: float = 0.7, seed: int = 45) -> DataFrame:
     """Seeded sample with replacement, ``fraction`` of the lines expected."""
-    return sample_fraction(retail_lines(spark, tables), fraction, seed, replace=True)
+    return repeat_rows(retail_lines(spark, tables), fraction, seed)
 
 
 # --- money -----------------------------------------------------------------------------
@@ -297,37 +296,32 @@ def retail_time_fields(spark: SparkSession, tables: str) -> DataFrame:
                     F.datediff(F.date_add(day, 365), day).alias("diff_days")))
 
 
-def codes_of_year(lines: DataFrame, year: int) -> DataFrame:
-    return lines.filter(F.year(invoice_ts()) == year).select("stock_code")
+def code_years(lines: DataFrame, first: int, second: int) -> DataFrame:
+    """Lines of each stock code in the first and in the second year, counted in one scan."""
+    year = F.year(invoice_ts())
+    return (lines.select("stock_code", year.alias("year")).where(F.col("year").isin(first, second)).groupBy("stock_code")
+            .agg(F.count_if(F.col("year") == first).alias("first"), F.count_if(F.col("year") == second).alias("second")))
 
 
 def stock_codes_both_years(spark: SparkSession, tables: str, first: int = 2022, second: int = 2023) -> DataFrame:
-    """Stock codes with lines dated in both years, each once.
-
-    Both sides are reduced to distinct codes before the semi join, so a hot code
-    is one row on each side.
-    """
-    lines = retail_lines(spark, tables)
-    return intersect(codes_of_year(lines, first).distinct(), codes_of_year(lines, second).distinct())
+    """Stock codes with lines dated in both years, each once."""
+    return code_years(retail_lines(spark, tables), first, second).where("first > 0 AND second > 0").select("stock_code")
 
 
 def stock_codes_dropped(spark: SparkSession, tables: str, first: int = 2022, second: int = 2023) -> DataFrame:
     """The first year's bag of codes minus every code seen in the second year, counted.
 
     Neither set nor multiset difference: a code seen at all in the second year is
-    removed with all its copies, the others keep every copy.  The first bag is
-    counted per code before the anti join, so a hot code is one row there.
+    removed with all its copies, the others keep every copy.
     """
-    lines = retail_lines(spark, tables)
-    counted = codes_of_year(lines, first).groupBy("stock_code").agg(F.count(F.lit(1)).alias("lines"))
-    return counted.join(codes_of_year(lines, second).distinct(), "stock_code", "left_anti")
+    return code_years(retail_lines(spark, tables), first, second).where("second = 0").select(
+        "stock_code", F.col("first").alias("lines"))
 
 
 def stock_code_bag_union(spark: SparkSession, tables: str, first: int = 2022, second: int = 2023) -> DataFrame:
     """Lines per stock code over the union of both years' bags, repeats kept."""
-    lines = retail_lines(spark, tables)
-    both = union_all(codes_of_year(lines, first), codes_of_year(lines, second))
-    return both.groupBy("stock_code").agg(F.count(F.lit(1)).alias("lines"))
+    return code_years(retail_lines(spark, tables), first, second).select(
+        "stock_code", (F.col("first") + F.col("second")).alias("lines"))
 
 
 def customer_mean_quantity_udaf(spark: SparkSession, tables: str) -> DataFrame:
@@ -344,12 +338,12 @@ def customer_mean_quantity_udaf(spark: SparkSession, tables: str) -> DataFrame:
                       finish=lambda s: s[0] / s[1], name="mean_quantity")
 
 
-def retail_csv_roundtrip(spark: SparkSession, tables: str, out_dir: str | None = None) -> DataFrame:
+@replaces_output
+def retail_csv_roundtrip(spark: SparkSession, tables: str, out: str) -> DataFrame:
     """Raw invoice lines written as a semicolon CSV and read back under the declared schema.
 
     Padded codes, long descriptions, empty strings and NULLs come back unchanged.
     """
-    out = out_dir or fresh_dir(spark, "retail_csv_roundtrip")
     write_csv(retail_lines(spark, tables), out, sep=";")
     return read_csv_exact(spark, out, RETAIL_SCHEMA, sep=";")
 
@@ -357,7 +351,8 @@ def retail_csv_roundtrip(spark: SparkSession, tables: str, out_dir: str | None =
 # --- schema repair and validation -----------------------------------------------------
 
 
-def repair_retail_schema(spark: SparkSession, tables: str, out_dir: str | None = None) -> DataFrame:
+@replaces_output
+def repair_retail_schema(spark: SparkSession, tables: str, out: str) -> DataFrame:
     """Conform raw lines to the typed schema (decimal unit price) and write them.
 
     One pass writes every row once, partitioned by ``status``: ``status=typed`` for
@@ -366,7 +361,6 @@ def repair_retail_schema(spark: SparkSession, tables: str, out_dir: str | None =
     ``raw_unit_price`` for follow-up.  The whole typed table (both partitions) is
     returned under the declared columns.
     """
-    out = out_dir or fresh_dir(spark, "repair_retail_schema")
     bad = (F.trim(F.col("unit_price")) != "") & price().isNull()
     rows = retail_lines(spark, tables).select(
         *[price().alias(c) if c == "unit_price" else F.col(c) for c in COLUMNS],
@@ -376,7 +370,8 @@ def repair_retail_schema(spark: SparkSession, tables: str, out_dir: str | None =
     return spark.read.parquet(out).select(*COLUMNS)
 
 
-def retail_validation_report(spark: SparkSession, tables: str, out_dir: str | None = None) -> DataFrame:
+@replaces_output
+def retail_validation_report(spark: SparkSession, tables: str, out: str) -> DataFrame:
     """Per column: NULL, empty and unreadable values, in one aggregate.
 
     Rows with an unreadable date or price go to a quarantine folder with the reason.
@@ -384,7 +379,6 @@ def retail_validation_report(spark: SparkSession, tables: str, out_dir: str | No
     so the table is scanned twice; Spark's observed metrics would share one scan but
     leave the session unable to serialise fitted tree models afterwards.)
     """
-    out = out_dir or fresh_dir(spark, "retail_validation_report")
     raw = retail_lines(spark, tables)
     bad_price = (F.trim(F.col("unit_price")) != "") & price().isNull()
     bad_date = (F.trim(F.col("invoice_date")) != "") & invoice_ts().isNull()

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructType
 
 # Marker written for NULL so that NULL and the empty string survive a round trip.
 NULL_MARK = "\\N"
@@ -27,24 +28,44 @@ def read_csv(spark: SparkSession, path: str, sep: str = ",", schema: StructType
     return reader.csv(path)
 
 
+def one_line(text: Column) -> Column:
+    """Text without line breaks: they become ``\\n`` and ``\\r``, and a backslash is doubled."""
+    doubled = F.replace(text, F.lit("\\"), F.lit("\\\\"))
+    return F.replace(F.replace(doubled, F.lit("\n"), F.lit("\\n")), F.lit("\r"), F.lit("\\r"))
+
+
+def original_text(line: Column) -> Column:
+    """The text that ``one_line`` was given."""
+    pieces = F.transform(F.split(line, r"\\\\"), lambda p: F.replace(
+        F.replace(p, F.lit("\\n"), F.lit("\n")), F.lit("\\r"), F.lit("\r")))
+    return F.when(line.isNotNull(), F.array_join(pieces, "\\"))
+
+
+def _texts(df: DataFrame, change) -> DataFrame:
+    return df.select(*[change(F.col(f"`{f.name}`")).alias(f.name) if isinstance(f.dataType, StringType) else F.col(f"`{f.name}`")
+                       for f in df.schema.fields])
+
+
 def write_csv(df: DataFrame, path: str, sep: str = ",", single_file: bool = False) -> None:
     """Write ``df`` as a new CSV folder with a header, keeping spaces and NULLs.
 
     Leading and trailing spaces are kept, NULL is written as ``\\N`` and an empty
-    string as ``""``, so ``read_csv_exact`` gives back the same rows.  ``single_file``
+    string as ``""``.  Each row stays on one line (see ``one_line``), so large files can be read
+    in parts, and ``read_csv_exact`` gives back the same rows.  ``single_file``
     funnels everything through one task and is only for small results.
     """
-    out = df.coalesce(1) if single_file else df
+    lines = _texts(df, one_line)
+    out = lines.coalesce(1) if single_file else lines
     (out.write.mode("errorifexists")
         .option("header", True).option("sep", sep)
         .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
-        .option("nullValue", NULL_MARK).option("emptyValue", '""')
+        .option("escape", '"').option("nullValue", NULL_MARK).option("emptyValue", '""')
         .csv(path))
 
 
 def read_csv_exact(spark: SparkSession, path: str, schema: StructType | str, sep: str = ",") -> DataFrame:
     """Read a folder written by ``write_csv`` back under its schema."""
-    return (spark.read.option("header", True).option("sep", sep)
+    return _texts(spark.read.option("header", True).option("sep", sep).option("escape", '"')
             .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
             .option("nullValue", NULL_MARK).option("emptyValue", "")
-            .schema(schema).csv(path))
+            .schema(schema).csv(path), original_text)

@@ -8,17 +8,21 @@ falls back to a fresh temporary folder, because local executors share the
 driver's disk.
 
 Each run writes into a new folder of its own (``run-<time>-<random>``), so a rerun
-never has to delete or overwrite anything: it produces a complete new copy and the
-job returns that copy.  Nothing in this package removes a folder it did not make.
+never has to delete or overwrite anything.  A job that is given an output folder lists
+the run there once it is complete, which makes it the current output in place of the
+one before (``current_output``).  Nothing in this package removes a folder it did not make.
 """
 
 from __future__ import annotations
 
+import functools
 import tempfile
 import time
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -41,9 +45,42 @@ def fresh_dir(spark: SparkSession, job: str, root: str | None = None) -> str:
 
     ``root`` overrides the shared root (for example a team's output bucket).
     """
-    base = (root or shared_root(spark)).rstrip("/")
-    stamp = time.strftime("%Y%m%dT%H%M%S", time.gmtime())
-    return f"{base}/tablecraft/{job}/run-{stamp}-{uuid.uuid4().hex[:8]}"
+    return _new_run(f"{(root or shared_root(spark)).rstrip('/')}/tablecraft/{job}")
+
+
+def _new_run(folder: str) -> str:
+    return f"{folder.rstrip('/')}/run-{time.strftime('%Y%m%dT%H%M%S', time.gmtime())}-{uuid.uuid4().hex[:8]}"
+
+
+def replaces_output(job):
+    """Let a job that writes to a new folder ``out`` be run again and again with one ``out_dir``.
+
+    The wrapped job takes ``(spark, tables, out_dir=None, **options)``.  It writes to a new
+    folder below ``out_dir`` and becomes its current output when it is complete, so a run that
+    stops halfway leaves the earlier output in force.  Without ``out_dir`` it writes below the
+    shared folder.
+    """
+    @functools.wraps(job)
+    def run(spark: SparkSession, tables: str, out_dir: str | None = None, **options):
+        if out_dir is None:
+            return job(spark, tables, fresh_dir(spark, job.__name__), **options)
+        out = _new_run(out_dir)
+        result = job(spark, tables, out, **options)
+        done = spark.createDataFrame([(out.rsplit("/", 1)[1], time.time_ns())], "run string, finished bigint")
+        done.coalesce(1).write.mode("append").parquet(f"{out_dir.rstrip('/')}/completed")
+        return result
+    return run
+
+
+def current_output(spark: SparkSession, out_dir: str) -> str | None:
+    """Folder of the last complete run into ``out_dir``, or None before the first."""
+    try:
+        runs = spark.read.parquet(f"{out_dir.rstrip('/')}/completed")
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+    return f"{out_dir.rstrip('/')}/{runs.agg(F.max_by('run', 'finished')).first()[0]}"
 
 
 def checkpointed(df):

@@ -13,7 +13,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 TABLES = ["retail_lines", "order_lines", "product_feed", "passenger_train", "passenger_test",
-          "people_feed", "text_lines"]
+          "people_feed", "text_lines", "order_headers"]
 
 
 def data_dir() -> str:

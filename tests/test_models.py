@@ -3,6 +3,8 @@
 import itertools
 import random
 
+from pathlib import Path
+
 import pytest
 from pyspark.ml.evaluation import MulticlassClassificationEvaluator
 from pyspark.sql import functions as F
@@ -11,6 +13,7 @@ from tablecraft.ml import features as feat
 from tablecraft.ml import models
 from tablecraft.ml.metrics import class_metrics, exact_auc
 from tablecraft.plans import classifier
+from tablecraft.sources.storage import current_output
 
 
 def brute_auc(pairs):
@@ -60,15 +63,15 @@ def test_evaluation_laws(spark, sf001):
 
 
 def test_classify_writes_every_stage(spark, odd, tmp_path):
-    out = tmp_path / "run"
-    r = classifier.classify_passengers(spark, odd, str(out)).first()
+    r = classifier.classify_passengers(spark, odd, str(tmp_path)).first()
+    out = Path(current_output(spark, str(tmp_path)))
     assert r.recall == pytest.approx(r.accuracy, abs=1e-12)
     for part in ("typed/train", "typed/test", "cleaned/train", "cleaned/test", "features", "model", "predictions"):
         assert (out / part).exists()
     preds = spark.read.parquet(str(out / "predictions"))
     assert preds.count() == spark.read.parquet(f"{odd}/passenger_test.parquet").count()
-    again = classifier.classify_passengers(spark, odd, str(tmp_path / "rerun")).first()
-    assert again == r
+    again = classifier.classify_passengers(spark, odd, str(tmp_path)).first()
+    assert again == r and Path(current_output(spark, str(tmp_path))) != out
 
 
 def test_model_round_trip_and_scores(spark, odd):
