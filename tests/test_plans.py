@@ -44,8 +44,7 @@ def test_filters_reach_the_scan(spark, sf001):
     assert "PushedFilters: [IsNull(customer_id)]" in p
 
 
-def test_hot_code_is_deduplicated_before_the_semi_join(spark, sf001):
-    p = plan(retail.stock_codes_both_years(spark, sf001))
-    join_line = [i for i, line in enumerate(p.splitlines()) if "LeftSemi" in line][0]
-    below = "\n".join(p.splitlines()[join_line:])
-    assert below.count("HashAggregate(keys=[stock_code") >= 2
+def test_stock_codes_of_two_years_take_one_scan_and_count_before_the_shuffle(spark, sf001):
+    for job in (retail.stock_codes_both_years, retail.stock_codes_dropped, retail.stock_code_bag_union):
+        plan = job(spark, sf001)._jdf.queryExecution().sparkPlan().toString()
+        assert plan.count("FileScan") == 1 and "Join" not in plan and "partial_count" in plan
