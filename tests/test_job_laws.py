@@ -9,6 +9,7 @@ import pandas as pd
 import pytest
 
 from tablecraft.plans import classifier, corpus, passengers, people, retail
+from tablecraft.sources.storage import current_output
 
 
 def frame(tables, name):
@@ -65,6 +66,7 @@ def test_sample_fraction_bounds_and_repeatable(spark, sf001):
 def test_repair_writes_typed_and_quarantine(spark, odd, tmp_path):
     out = str(tmp_path / "repair")
     typed = retail.repair_retail_schema(spark, odd, out)
+    out = current_output(spark, str(out))
     raw = frame(odd, "retail_lines")
     assert typed.count() == len(raw)
     assert dict(typed.dtypes)["unit_price"] == "decimal(18,2)"
@@ -77,6 +79,7 @@ def test_repair_writes_typed_and_quarantine(spark, odd, tmp_path):
 def test_validation_report_quarantine(spark, odd, tmp_path):
     out = str(tmp_path / "report")
     report = {r.column: r for r in retail.retail_validation_report(spark, odd, out).collect()}
+    out = current_output(spark, str(out))
     q = spark.read.parquet(f"{out}/quarantine")
     assert q.count() >= max(report["unit_price"].unreadable, report["invoice_date"].unreadable)
 
@@ -84,6 +87,7 @@ def test_validation_report_quarantine(spark, odd, tmp_path):
 def test_customers_by_spend_file_order(spark, sf001, tmp_path):
     out = str(tmp_path / "spend")
     rows = retail.customers_by_spend(spark, sf001, out).collect()
+    out = current_output(spark, str(out))
     files = sorted(f for f in os.listdir(out) if f.endswith(".parquet"))
     in_file_order = pd.concat([pd.read_parquet(os.path.join(out, f)) for f in files])
     by_pos = sorted(rows, key=lambda r: r.position)
