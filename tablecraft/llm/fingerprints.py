@@ -4,8 +4,10 @@ A text's fingerprint has a bit set where more than half of its word shingles' ha
 Two fingerprints that differ in at most three bits share at least five of their eight bytes,
 so three bytes of one half of the fingerprint agree at the same positions.  Eight postings per
 fingerprint (half, and which of its four bytes is left out) therefore bring every such pair
-together.  Candidates of a posting are kept if they share five positional bytes in all, then
-checked bit by bit.  Groups of linked fingerprints are found by repeatedly pointing every
+together.  A crowded posting is split by every two of the other five bytes, of which such a
+pair shares at least two; the members of these finer postings differ in three bytes at most.
+Candidates of a posting are kept if they share five positional bytes in all, then checked bit
+by bit.  Groups of linked fingerprints are found by repeatedly pointing every
 fingerprint at the smallest one around it, as joins.  Only distinct fingerprints take part,
 so any number of equal texts costs one entry, and a posting gives links that connect its
 members, not all pairs.
@@ -19,6 +21,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -32,6 +35,8 @@ SEED = 42
 MOST_BITS = 3
 #: Postings up to this many fingerprints compare neighbours at growing distance, larger ones search outward.
 SMALL = 32
+#: Postings of more fingerprints are split into finer ones.
+CROWDED = 4096
 
 
 def fingerprint(text: str | None, words: int) -> int:
@@ -128,7 +133,27 @@ def smallest_reachable(edges: DataFrame) -> DataFrame:
         size = now
 
 
-def near_copies(docs: DataFrame, words: int = 3, key: str = "doc_id", text: str = "text") -> DataFrame:
+def byte_masks(places: range, size: int) -> list[int]:
+    """Masks (signed integers) of every ``size`` of the bytes at ``places``."""
+    masks = (sum(255 << 8 * p for p in some) for some in combinations(places, size))
+    return [m - (1 << 64) if m >> 63 else m for m in masks]
+
+
+def postings(marks: DataFrame, crowded: int = CROWDED) -> DataFrame:
+    """``mark`` and ``posting`` for each posting that a fingerprint is listed in."""
+    literal = lambda masks: F.array(*map(F.lit, masks))
+    posting = F.xxhash64("mask", F.col("mark").bitwiseAND(F.col("mask")))
+    listed = (marks.select("mark", F.explode(literal(byte_masks(range(4), 3) + byte_masks(range(4, 8), 3))).alias("mask"))
+              .withColumn("posting", posting))
+    full = listed.groupBy("posting").count().where(F.col("count") > crowded).select("posting", F.lit(True).alias("full"))
+    others = F.filter(literal(byte_masks(range(8), 2)), lambda two: two.bitwiseAND(F.col("mask")) == 0)
+    finer = F.transform(others, lambda two: two.bitwiseOR(F.col("mask")))
+    return (listed.join(full, "posting", "left")
+            .select("mark", F.explode(F.when(F.col("full"), finer).otherwise(F.array("mask"))).alias("mask"))
+            .select("mark", posting.alias("posting")))
+
+
+def near_copies(docs: DataFrame, words: int = 3, key: str = "doc_id", text: str = "text", crowded: int = CROWDED) -> DataFrame:
     """``key``, ``mark`` (the fingerprint as a signed integer) and ``component`` of every row.
 
     ``component`` is the smallest id among all documents reachable through links.
@@ -141,10 +166,7 @@ def near_copies(docs: DataFrame, words: int = 3, key: str = "doc_id", text: str
     marked = checkpointed(docs.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text"))
                           .mapInArrow(marks, "id long, mark long"))
     distinct = marked.groupBy("mark").agg(F.min("id").alias("first"))
-    masks = [sum(255 << 8 * p for p in range(half, half + 4) if p != out) for half in (0, 4) for out in range(half, half + 4)]
-    posting = [F.xxhash64(F.lit(i), F.col("mark").bitwiseAND(F.lit(m if m < 1 << 63 else m - (1 << 64))))
-               for i, m in enumerate(masks)]
-    edges = (distinct.select("mark", F.explode(F.array(*posting)).alias("posting"))
+    edges = (postings(distinct.select("mark"), crowded)
              .repartition("posting").sortWithinPartitions("posting", "mark").select("posting", "mark")
              .mapInArrow(links, "a long, b long").where("a > b").distinct())
     roots = smallest_reachable(checkpointed(edges))

@@ -8,7 +8,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
-from tablecraft.llm.fingerprints import near_copies, one_of_each_group
+from tablecraft.llm.fingerprints import near_copies, one_of_each_group, postings
 from tablecraft.llm.passages import remove_repeated_passages
 from tablecraft.llm.suffixes import remove_repeated_strings
 
@@ -66,7 +66,8 @@ def test_strings_match_a_plain_search(spark, block_bytes):
     assert got == want
 
 
-def test_near_copies_match_all_pairs(spark):
+@pytest.mark.parametrize("crowded", [4096, 1])
+def test_near_copies_match_all_pairs(spark, crowded):
     rows = [r for r in made_up(8) if r[0] is not None]
     def mark(text):
         w = (text or "").encode().lower().split()
@@ -81,11 +82,22 @@ def test_near_copies_match_all_pairs(spark):
                 if (x ^ y).bit_count() <= 3:
                     group[a] = group[b] = min(group[a], group[b])
     docs = spark.createDataFrame(rows, SCHEMA)
-    got = {(r.doc_id, r.mark % 2**64, r.component) for r in near_copies(docs).collect()}
+    got = {(r.doc_id, r.mark % 2**64, r.component) for r in near_copies(docs, crowded=crowded).collect()}
     assert got == {(k, m, group[k]) for k, m in marks}
     assert sorted(r.doc_id for r in one_of_each_group(docs).collect()) == sorted(set(group.values()))
 
 
+@pytest.mark.parametrize("crowded", [10**6, 2])
+def test_close_fingerprints_share_a_posting(spark, crowded):
+    draw = random.Random(1)
+    start = draw.getrandbits(63)
+    marks = sorted({start ^ sum({1 << draw.randrange(63) for _ in range(draw.randint(0, 3))}) for _ in range(300)})
+    listed = {}
+    for r in postings(spark.createDataFrame([(m,) for m in marks], "mark long"), crowded).collect():
+        listed.setdefault(r.mark, set()).add(r.posting)
+    assert all(listed[a] & listed[b] for a in marks for b in marks if (a ^ b).bit_count() <= 3)
+
+
 def test_empty_tables_give_empty_results(spark):
     none = spark.createDataFrame([], SCHEMA)
     for done in (remove_repeated_passages(none), remove_repeated_strings(none), near_copies(none)):
