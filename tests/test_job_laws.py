@@ -220,7 +220,12 @@ def test_prepare_passengers(spark, odd, tmp_path):
     for r in rows:
         assert r.age is not None and r.home_planet is not None and r.cabin_deck is not None
         assert r.spa is not None and r.room_service is not None
-    assert (tmp_path / "prep" / "cleaned" / "train").exists() and (tmp_path / "prep" / "cleaned" / "test").exists()
+    stored = current_output(spark, str(tmp_path / "prep"))
+    known = {(r.split, r.passenger_id, r.spa) for r in rows}
+    for part in ("train", "test"):
+        kept = spark.read.parquet(f"{stored}/cleaned/{part}").collect()
+        assert len(kept) == len(frame(odd, f"passenger_{part}"))
+        assert {(part, r.passenger_id, r.spa) for r in kept} == {k for k in known if k[0] == part}
 
 
 def test_split_is_disjoint_complete_and_partition_free(spark, odd):
