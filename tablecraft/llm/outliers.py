@@ -7,8 +7,9 @@ centre, measured with that covariance (Mahalanobis distance), is rejected.  All
 DataFrame expressions and aggregates; a group's estimates are one row.
 
 Missing or repeated values: a missing text has no words and fails the base rules; missing
-languages or sources form groups of their own; repeated rows get equal results.  Groups of
-fewer than ``FEWEST`` texts are judged by the base rules alone.
+languages or sources form groups of their own; repeated rows get equal results.  A group of
+fewer than ``FEWEST`` texts says too little about what is usual: its texts are measured
+against all texts of their language or, if those are few as well, against the whole corpus.
 """
 
 from __future__ import annotations
@@ -76,34 +77,49 @@ def root_of_covariance(estimates: DataFrame, n: int) -> DataFrame:
     return estimates
 
 
-def robust_distances(rows: DataFrame, groups: list[str], values: list[str]) -> DataFrame:
-    """``rows`` with ``distance``, squared, from the robust centre of their group; NULL in small groups.
+def beside(rows: DataFrame, found: DataFrame, groups: list[str]) -> DataFrame:
+    """``rows`` with what was found for their group; without ``groups``, one row holds for all."""
+    return rows.join(found, groups) if groups else rows.crossJoin(F.broadcast(found))
 
-    ``groups`` must not hold NULLs.
-    """
-    n, x = len(values), [F.col(v) for v in values]
-    quartiles = rows.groupBy(*groups).agg(
-        F.count("*").alias("rows"), *(F.percentile_approx(v, [0.25, 0.5, 0.75], 1000).alias(f"q{i}") for i, v in enumerate(values)))
-    estimates = quartiles.where(f"rows >= {FEWEST}").select(
+
+def measured(rows: DataFrame, estimates: DataFrame, groups: list[str], values: list[str]) -> DataFrame:
+    """``rows`` with ``distance``, squared, from the centre of their group."""
+    packed = estimates.select(*groups, F.struct(*(c for c in estimates.columns if c not in groups)).alias("s"))
+    return beside(rows, packed, groups).withColumn("distance", squared_distance([F.col(v) for v in values])).drop("s")
+
+
+def robust_estimates(rows: DataFrame, groups: list[str], values: list[str]) -> DataFrame:
+    """Centre and root of the covariance for each group; small groups get those of the group without the last column."""
+    n = len(values)
+    quartiles = checkpointed(rows.groupBy(*groups).agg(  # one row per group
+        F.count("*").alias("rows"), *(F.percentile_approx(v, [0.25, 0.5, 0.75], 1000).alias(f"q{i}") for i, v in enumerate(values))))
+    estimates = quartiles.where(F.col("rows") >= (FEWEST if groups else 1)).select(
         *groups, *(F.element_at(f"q{i}", 2).alias(f"m{i}") for i in range(n)),
         *((F.pow((F.element_at(f"q{i}", 3) - F.element_at(f"q{i}", 1)) / 1.349, 2) + FLOOR if i == j else F.lit(0.0)).alias(f"c{i}{j}")
           for i in range(n) for j in range(i + 1)))
-
-    def measured(estimates: DataFrame) -> DataFrame:
-        found = checkpointed(root_of_covariance(estimates, n))  # one row per group
-        packed = found.select(*groups, F.struct(*(c for c in found.columns if c not in groups)).alias("s"))
-        return rows.join(packed, groups, "left").withColumn("distance", squared_distance(x)).drop("s")
-
     for _ in range(STEPS):
-        near = measured(estimates).where("distance IS NOT NULL")
+        near = measured(rows, checkpointed(root_of_covariance(estimates, n)), groups, values)
         cuts = near.groupBy(*groups).agg(F.percentile_approx("distance", 0.75, 1000).alias("cut"))
-        half = near.join(cuts, groups).where("distance <= cut")
+        half = beside(near, cuts, groups).where("distance <= cut")
         sums = half.groupBy(*groups).agg(*(F.avg(v).alias(f"m{i}") for i, v in enumerate(values)),
                                          *(F.covar_pop(values[i], values[j]).alias(f"v{i}{j}") for i in range(n) for j in range(i + 1)))
         # The nearest three quarters vary less than all; 1.6 makes up for that with four normal statistics.
         estimates = sums.select(*groups, *(f"m{i}" for i in range(n)), *(
             (F.col(f"v{i}{j}") * 1.6 + (FLOOR if i == j else 0)).alias(f"c{i}{j}") for i in range(n) for j in range(i + 1)))
-    return measured(estimates)
+    known = checkpointed(root_of_covariance(estimates, n))
+    small = quartiles.where(F.col("rows") < FEWEST).select(*groups)
+    if not groups or small.isEmpty():
+        return known
+    wider = groups[:-1]
+    return known.unionByName(beside(small, robust_estimates(rows, wider, values), wider))
+
+
+def robust_distances(rows: DataFrame, groups: list[str], values: list[str]) -> DataFrame:
+    """``rows`` with ``distance``, squared, from the robust centre of their group, or of a wider one if it is small.
+
+    ``groups`` go from wide to narrow and must not hold NULLs.
+    """
+    return measured(rows, robust_estimates(rows, groups, values), groups, values)
 
 
 def judge_texts(docs: DataFrame, text: str = "text", lang: str = "lang", source: str = "source", keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:

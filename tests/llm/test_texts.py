@@ -89,6 +89,17 @@ def test_unusual_texts_are_rejected(spark):
     assert all(got[i].kept for i in range(100)) and not got[100].kept and not got[100].base_failed and got[101].base_failed
 
 
+def test_texts_of_small_groups_are_judged_by_wider_ones(spark):
+    draw = random.Random(7)
+    text = lambda: " ".join("".join(draw.choices("abcdefghij", k=draw.randint(2, 8))) for _ in range(80))
+    odd = lambda: text().replace(" ", "$$ ")
+    rows = [(i, text(), "en", f"site{i % 10}", None, None) for i in range(100)] + [(i, text(), "fr", "site0", None, None) for i in range(100, 103)]
+    rows += [(103, odd(), "en", "site3", None, None), (104, odd(), "fr", "site0", None, None), (105, odd(), None, None, None, None)]
+    got = {r.doc_id: r for r in outliers.judge_texts(spark.createDataFrame(rows, DOCS)).collect()}
+    assert len(got) == len(rows) and all(r.distance is not None for r in got.values())
+    assert {i for i, r in got.items() if not r.kept} == {103, 104, 105}
+
+
 def test_language_scores_prefer_known_pairs(spark):
     rows = [(i, "the rain fell on stone", False) for i in range(30)] + [(31, "The RAIN fell", True), (32, "fell the rain", True), (33, None, None)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, held boolean")
