@@ -9,7 +9,9 @@ itself goes to the bucket of the anchor, equal texts once per block, where the s
 each window are merge-sorted.  Two suffixes are compared by the hashes of their prefixes: a
 binary search finds how far they agree, and the next byte decides.  Neighbours that agree
 over the full length are compared byte by byte, and the smallest document id of equal
-windows is their source.
+windows is their source.  An anchor may stand between other words in very many documents.
+The windows around such a crowded anchor go to the buckets of their own hashes one by one,
+so that equal windows still meet but no task holds all that surrounds the anchor.
 
 Missing or repeated values: a missing text is empty; a document without an id counts as the
 last one; rows that share an id do not remove each other's bytes.  Shorter texts stay whole.
@@ -31,6 +33,8 @@ from tablecraft.llm.hashing import SYMBOL, U, mix, piece_hash, prefix_sums
 KEY_BITS = 48
 #: About so many texts are compared at once.
 PART = 8192
+#: Anchors amid more different texts than this are compared window by window.
+CROWDED = 32768
 
 
 def anchored(block: Block, length: int) -> dict[str, np.ndarray]:
@@ -70,12 +74,44 @@ def anchored(block: Block, length: int) -> dict[str, np.ndarray]:
     return {n: np.concatenate([np.zeros(0, t), *(p[i] for p in parts)]) for i, (n, t) in enumerate(zip(names, kinds))}
 
 
-def distinct_runs(runs: dict[str, np.ndarray], shared: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Runs whose anchor is ``shared``: which they are, the first of each text sorted by key, and its number for each."""
-    some = np.flatnonzero(shared)
-    order = some[np.lexsort((runs["row"][some], runs["text"][some], runs["key"][some]))]
-    text, key = runs["text"][order], runs["key"][order]
-    new = np.concatenate([[True], (np.diff(text) != 0) | (np.diff(key) != 0)])[:len(order)]
+def changes(data: np.ndarray, start: np.ndarray, size: np.ndarray, *hashes: np.ndarray) -> np.ndarray:
+    """Which pieces of a buffer, at least 8 bytes each, differ from the piece before in a hash, in size or in any byte."""
+    new = np.ones(len(start), bool)
+    if len(start):
+        new[1:] = np.any([x[1:] != x[:-1] for x in (size, *hashes)], axis=0)
+    same = np.flatnonzero(~new)
+    eight = np.ndarray(max(0, len(data) - 7), "<u8", data, strides=(1,))  # the next eight bytes at each place
+    for i in range(0, int(size[same].max(initial=0)), 8):
+        at = np.minimum(i, size[same] - 8)
+        new[same] |= eight[start[same] + at] != eight[start[same - 1] + at]
+    return new
+
+
+def single_windows(data: np.ndarray, runs: dict[str, np.ndarray], length: int) -> dict[str, np.ndarray]:
+    """The windows of ``runs`` as runs of one window each, whose ``key`` is a hash of the window instead of its anchor."""
+    parts = []
+    for i in range(0, len(runs["start"]), PART):
+        start, count, offset, row = (runs[n][i:i + PART] for n in ("start", "count", "offset", "row"))
+        size = count + length - 1
+        sums = prefix_sums(SYMBOL[gathered(data, start, size)])
+        step = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
+        at = np.repeat(np.cumsum(size) - size, count) + step
+        text = mix(piece_hash(sums, at, at + length) ^ U(1))
+        parts.append({"start": np.repeat(start, count) + step, "count": np.ones(len(at), np.int64), "offset": np.repeat(offset, count) - step,
+                      "key": text >> U(64 - KEY_BITS), "text": text, "row": np.repeat(row, count)})
+    return {n: np.concatenate([x[:0], *(p[n] for p in parts)]) for n, x in runs.items()}
+
+
+def compared_runs(data: np.ndarray, runs: dict[str, np.ndarray], found: np.ndarray, length: int) -> dict[str, np.ndarray]:
+    """The runs whose anchor was ``found`` in several documents (1 or 2), in single windows where it is crowded (2)."""
+    single = single_windows(data, {n: x[found == 2] for n, x in runs.items()}, length)
+    return {n: np.concatenate([x[found == 1], single[n]]) for n, x in runs.items()}
+
+
+def distinct_runs(data: np.ndarray, runs: dict[str, np.ndarray], length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The order of runs by key and text, the first run of each text in that order, and its number for each run."""
+    order = np.lexsort((runs["row"], runs["text"], runs["key"]))
+    new = changes(data, runs["start"][order], runs["count"][order] + length - 1, runs["text"][order], runs["key"][order])
     return order, order[new], np.cumsum(new) - 1
 
 
@@ -155,7 +191,7 @@ def repeated_windows(length: int, key, count, offset, ids, data) -> np.ndarray:
     suffixes = Suffixes(data, length)
     text = mix(piece_hash(suffixes.sums, start, start + size) ^ count.astype(np.uint64))
     order = np.lexsort((ids, text, key))
-    new = np.concatenate([[True], (np.diff(text[order]) != 0) | (np.diff(key[order]) != 0)])
+    new = changes(data, start[order], size[order], text[order], key[order])
     one, which = order[new], np.empty(len(order), np.int64)  # the run with the smallest id of each text
     which[order] = np.cumsum(new) - 1
     different = np.concatenate([[True], np.diff(key[one]) != 0])
@@ -182,7 +218,7 @@ def repeated_windows(length: int, key, count, offset, ids, data) -> np.ndarray:
 
 
 def remove_repeated_strings(docs: DataFrame, length: int = 50, key: str = "doc_id", text: str = "text",
-                            keep: tuple[str, ...] = (), block_bytes: int = 4 << 20) -> DataFrame:
+                            keep: tuple[str, ...] = (), block_bytes: int = 4 << 20, crowded: int = CROWDED) -> DataFrame:
     """Each document without the bytes of ``length``-byte strings that start in an earlier one.
 
     Returns ``key``, the columns in ``keep``, ``kept`` (the remaining bytes), ``n_bytes``,
@@ -198,20 +234,28 @@ def remove_repeated_strings(docs: DataFrame, length: int = 50, key: str = "doc_i
 
     def anchors(table: pa.Table) -> pa.Table:
         runs = anchored(Block(table, key, text), length)
-        order = np.lexsort((runs["row"], runs["key"]))
-        keys, row = runs["key"][order], runs["row"][order]
-        start = np.flatnonzero(np.concatenate([[True], np.diff(keys) != 0])[:len(keys)])
-        several = row[start] != row[np.append(start[1:], len(row)) - 1] if len(keys) else row
-        return send(number(table), keys[start], [several + 1], KEY_BITS, buckets)
+        order = np.lexsort((runs["text"], runs["key"]))
+        keys, hashes, row = (runs[n][order] for n in ("key", "text", "row"))
+        new = np.concatenate([[True], np.diff(keys) != 0])[:len(keys)]
+        start = np.flatnonzero(new)
+        new[1:] |= hashes[1:] != hashes[:-1]
+        several = np.minimum.reduceat(row, start) != np.maximum.reduceat(row, start) if len(keys) else new
+        texts_around = np.diff(np.cumsum(new)[start], append=new.sum() + 1)
+        return send(number(table), keys[start], [2 * texts_around + several], KEY_BITS, buckets)
+
+    def spread(groups: np.ndarray, values: list[np.ndarray]) -> np.ndarray:
+        """0 for an anchor in one document, 1 for one in several, 2 if it is crowded too."""
+        several = (np.diff(groups, append=len(values[0])) > 1) | (np.bitwise_or.reduceat(values[0], groups) & 1 > 0)
+        return np.where(several, 1 + (np.add.reduceat(values[0].astype(np.int64) >> 1, groups) > crowded), 0).astype(np.uint8)
 
-    def shared(runs: dict[str, np.ndarray], answers: pa.Table) -> np.ndarray:
-        found = replies(answers, 0, buckets)
-        return found[np.unique(runs["key"], return_inverse=True)[1]] > 0 if len(found) else np.zeros(0, bool)
+    def shared(block: Block, answers: pa.Table) -> dict[str, np.ndarray]:
+        runs, found = anchored(block, length), replies(answers, 0, buckets)
+        return compared_runs(block.data, runs, found[np.unique(runs["key"], return_inverse=True)[1]] if len(found) else found, length)
 
     def texts(table: pa.Table, answers: pa.Table) -> pa.Table:
         block = Block(table, key, text)
-        runs = anchored(block, length)
-        _, one, _ = distinct_runs(runs, shared(runs, answers))
+        runs = shared(block, answers)
+        _, one, _ = distinct_runs(block.data, runs, length)
         size = runs["count"][one] + length - 1
         return send(number(table), runs["key"][one], [runs["count"][one], runs["offset"][one], block.ids[runs["row"][one]]],
                     KEY_BITS, buckets, (gathered(block.data, runs["start"][one], size), np.cumsum(size)))
@@ -232,8 +276,8 @@ def remove_repeated_strings(docs: DataFrame, length: int = 50, key: str = "doc_i
 
     def remove(table: pa.Table, answers: pa.Table) -> pa.Table:
         block = Block(table, key, text)
-        runs = anchored(block, length)
-        order, one, which = distinct_runs(runs, shared(runs, answers))
+        runs = shared(block, answers)
+        order, one, which = distinct_runs(block.data, runs, length)
         ids, start = block.ids[runs["row"]], runs["start"][order]
         everything = (U(1) << runs["count"][order].astype(np.uint64)) - U(1)
         found = replies(answers, buckets).astype(np.uint64)
@@ -258,7 +302,7 @@ def remove_repeated_strings(docs: DataFrame, length: int = 50, key: str = "doc_i
         return block.result([key, *keep], kept=binaries(block.data[~gone], total - removed), n_bytes=total,
                             n_removed=removed, n_spans=spans)
 
-    first = ask(blocks, anchors, lambda groups, values: (np.add.reduceat(values[0].astype(np.int64), groups) > 1).astype(np.uint8))
+    first = ask(blocks, anchors, spread)
     second = (blocks.groupBy("_block").cogroup(first.groupBy("block")).applyInArrow(texts, MESSAGE)
               .groupBy("bucket").applyInArrow(compare, REPLY).withColumn("bucket", F.col("bucket") + buckets))
     kinds = blocks.select(key, *keep).schema

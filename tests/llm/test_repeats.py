@@ -4,10 +4,14 @@ import hashlib
 import random
 import re
 
+import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 from pyspark.sql import functions as F
 
+from tablecraft.llm import suffixes
+from tablecraft.llm.blocks import Block
 from tablecraft.llm.fingerprints import near_copies, one_of_each_group, postings
 from tablecraft.llm.passages import remove_repeated_passages
 from tablecraft.llm.suffixes import remove_repeated_strings
@@ -56,16 +60,34 @@ def test_passages_match_a_plain_search(spark, block_bytes):
     assert got == want
 
 
-@pytest.mark.parametrize("block_bytes", [1 << 20, 900])
-def test_strings_match_a_plain_search(spark, block_bytes):
+@pytest.mark.parametrize("block_bytes, options", [(1 << 20, {}), (900, {}), (1 << 20, {"crowded": 2}), (900, {"crowded": 2}), (900, {"crowded": 0})])
+def test_strings_match_a_plain_search(spark, block_bytes, options):
     rows = made_up(5)
     units = [(k, t.encode()) for k, t in in_order(rows)]
     want = sorted((k, n, m, bytes(x)) for k, n, m, x in without_windows(units, 20, lambda a, b: a[0] < b[0]))
-    done = remove_repeated_strings(spark.createDataFrame(rows, SCHEMA), length=20, block_bytes=block_bytes)
+    done = remove_repeated_strings(spark.createDataFrame(rows, SCHEMA), length=20, block_bytes=block_bytes, **options)
     got = sorted((LAST if r[0] is None else r[0], r.n_bytes, r.n_removed, bytes(r.kept)) for r in done.collect())
     assert got == want
 
 
+def test_texts_around_a_crowded_anchor_get_different_keys():
+    draw = random.Random(9)
+    word = lambda: "".join(draw.choices("abcdefghij", k=30))
+    texts = [f"{word()} you have read and agree to the terms of this site {word()}" for _ in range(300)]
+    block = Block(pa.table({"id": range(300), "text": texts}), "id", "text")
+    runs = suffixes.anchored(block, 50)
+    most = lambda r: np.unique(np.unique(np.stack([r["key"], r["text"]]), axis=1)[0], return_counts=True)[1].max()
+    single = suffixes.compared_runs(block.data, runs, np.full(len(runs["key"]), 2), 50)
+    assert most(runs) > 100 and most(single) == 1 and single["count"].sum() == runs["count"].sum()
+
+
+def test_different_strings_with_equal_hashes_stay(monkeypatch):
+    monkeypatch.setattr(suffixes, "mix", np.zeros_like)
+    data = np.frombuffer(b"a river and a stone." b"a river and a leaf.." b"a river and a stone.", np.uint8)
+    one = np.ones(3, np.int64)
+    assert suffixes.repeated_windows(20, one.astype(np.uint64), one, 0 * one, np.arange(3), data).tolist() == [0, 0, 1]
+
+
 @pytest.mark.parametrize("crowded", [4096, 1])
 def test_near_copies_match_all_pairs(spark, crowded):
     rows = [r for r in made_up(8) if r[0] is not None]
