@@ -4,10 +4,12 @@ Five stages, each a function of the session, the documents kept so far and the f
 tables: drop documents of poor quality, keep one document of each group of near copies, cut
 strings known from earlier documents, drop documents that contain benchmark items, and encode
 what is left.  ``run`` stores the result of each stage as Parquet and reads it for the next.
+Documents keep all their further columns up to the last stage.
 """
 
 from __future__ import annotations
 
+import functools
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,29 +19,42 @@ from tablecraft.llm import bytepairs, fingerprints, quality, suffixes, tiling
 from tablecraft.sources.storage import fresh_dir
 
 
+def keeps_columns(stage):
+    """Let a stage take documents with further columns of any name, which it gives back unchanged."""
+    @functools.wraps(stage)
+    def run(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
+        numbered = docs.toDF(*(c if c in ("doc_id", "text", "n_chars") else f"_{i}" for i, c in enumerate(docs.columns)))
+        return stage(spark, numbered, tables).select(numbered.columns).toDF(*docs.columns)
+    return run
+
+
+@keeps_columns
 def good_documents(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Documents that the quality model, trained on the labelled ones among them, finds good."""
     labels = spark.read.parquet(os.path.join(tables, "labels.parquet"))
     scored = quality.score_quality(docs, quality.train(docs, labels))
-    return scored.where(F.col("score") >= quality.GOOD).select(docs.columns)
+    return scored.where(F.col("score") >= quality.GOOD)
 
 
+@keeps_columns
 def distinct_documents(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """One document of each group of near copies, the one with the smallest id."""
     return fingerprints.one_of_each_group(docs)
 
 
+@keeps_columns
 def new_strings(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Documents without the strings that earlier ones hold; characters cut in half go too."""
-    done = suffixes.remove_repeated_strings(docs, keep=("lang", "source"))
+    done = suffixes.remove_repeated_strings(docs, keep=tuple(c for c in docs.columns if c not in ("doc_id", "text", "n_chars")))
     text = F.replace(F.make_valid_utf8(F.col("kept").cast("string")), F.lit("�"), F.lit(""))
-    return done.withColumn("text", text).withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
+    return done.withColumn("text", text).withColumn("n_chars", F.length("text").cast("long"))
 
 
+@keeps_columns
 def documents_without_test_items(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Documents that do not contain a benchmark item."""
     items = spark.read.parquet(os.path.join(tables, "benchmark.parquet"))
-    return docs.join(tiling.contained_items(docs, items).select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    return docs.join(tiling.contained_items(docs, items).select("doc_id").distinct(), "doc_id", "left_anti")
 
 
 def token_ids(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
