@@ -54,7 +54,8 @@ def new_strings(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
 def documents_without_test_items(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Documents that do not contain a benchmark item."""
     items = spark.read.parquet(os.path.join(tables, "benchmark.parquet"))
-    return docs.join(tiling.contained_items(docs, items).select("doc_id").distinct(), "doc_id", "left_anti")
+    keyed = docs.withColumn("_row", F.xxhash64("doc_id", "text"))  # ids may be missing, or shared by different texts
+    return keyed.join(tiling.contained_items(keyed, items, key="_row").select("_row").distinct(), "_row", "left_anti")
 
 
 def token_ids(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:

@@ -177,10 +177,12 @@ def near_copies(docs: DataFrame, words: int = 3, key: str = "doc_id", text: str
 
 
 def one_of_each_group(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """The rows of ``docs`` whose id names their group of near copies, each once; rows without an id stay."""
-    kept = near_copies(docs.where(F.col(key).isNotNull()), key=key, text=text).where(F.col(key) == F.col("component"))
-    ids = kept.select(key).distinct()
-    return docs.join(ids, key, "left_semi").dropDuplicates([key]).unionByName(docs.where(F.col(key).isNull()))
+    """The row of ``docs`` with the smallest id of each group of near copies, once; one without an id if no member has one."""
+    keyed = docs.withColumn("_row", F.xxhash64(key, text))  # ids may be missing, or shared by different texts
+    groups = near_copies(keyed, key="_row", text=text).select("_row", "component").distinct()
+    first = (groups.join(keyed.select("_row", key).distinct(), "_row").groupBy("component")
+             .agg(F.min(F.struct(F.col(key).isNull(), key, "_row")).alias("first")).select("first._row"))
+    return keyed.join(first, "_row", "left_semi").dropDuplicates(["_row", key]).drop("_row")
 
 
 def near_copy_groups(spark: SparkSession, tables: str) -> DataFrame:

@@ -31,5 +31,13 @@ def test_stages_keep_further_columns(spark, tables, name, stage):
     assert done.columns == docs.columns and len(after) >= 40 and after.items() <= {k: before[k] for k in after}.items()
 
 
+def test_documents_are_judged_without_unique_ids(spark, tables):
+    stages = dict(corpus_pipeline.STAGES)
+    left = lambda name, rows: sorted(((r.doc_id or 0, r.text) for r in stages[name](spark, spark.createDataFrame(rows, "doc_id long, text string"), tables).collect()))
+    a, b, c = "rain fell on the old stone", "a calm river ran past seven mills", "leaves turn red when nights grow cold"
+    assert left("near copies", [(None, a), (None, a.upper()), (7, b), (7, c), (3, c), (None, c), (7, b)]) in ([(0, a), (3, c), (7, b)], [(0, a.upper()), (3, c), (7, b)])
+    assert left("benchmark items", [(None, ITEM), (None, a), (5, f"{b} {ITEM}"), (5, c)]) == [(0, a), (5, c)]
+
+
 def test_all_stages_together(spark, tables):
     assert sorted(r.doc_id for r in corpus_pipeline.run(spark, tables).collect()) == [i for i in range(60) if i % 3]
