@@ -32,7 +32,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablecraft.llm.blocks import pack, pack_all, squeeze, unpack, unpack_all, unsqueeze
+from tablecraft.llm.blocks import pack, pack_all, spread, squeeze, unpack, unpack_all, unsqueeze
 from tablecraft.llm.bytepairs import PATTERN
 from tablecraft.sources.storage import checkpointed
 
@@ -67,11 +67,6 @@ def entries(group: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray,
     return found >> 32, found & 0xFFFFFFFF, times
 
 
-def spread(first: np.ndarray, size: np.ndarray) -> np.ndarray:
-    """The numbers ``first, first + 1, ..`` of ranges with the given sizes, one range after the other."""
-    return np.arange(size.sum()) + np.repeat(first - np.cumsum(size) + size, size)
-
-
 class Aligner:
     """Encodes words with two tokenizers, groups their tokens and remembers both.
 
