@@ -21,10 +21,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tablecraft.llm.blocks import MESSAGE, Block, binaries, give_back_memory, received, send, unpack, unpack_all
+from tablecraft.llm.blocks import MESSAGE, Block, binaries, give_back_memory, received, send, spread, unpack, unpack_all
 from tablecraft.llm.hashing import LOWER, U, mix, piece_hash, prefix_sums
 from tablecraft.llm.passages import joined_words
 from tablecraft.sources.storage import checkpointed
@@ -152,23 +153,36 @@ def frequent_runs(docs: DataFrame, longest: int = 5, fewest: int = 100, text: st
         bitmap |= possible_runs(source, longest, fewest, buckets, bitmap, short)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The runs of some texts with their counts, in a row for each bucket."""
         for batch in batches:
             for part in (batch.slice(i, ROWS) for i in range(0, batch.num_rows, ROWS)):
                 give_back_memory()
-                runs, found = Runs(part), []
+                runs = Runs(part)
+                salt, row, which = np.unique(runs.salt, return_index=True, return_inverse=True)
+                found = [(salt, runs.first[row], row, 0 * row, np.bincount(which, weights=np.diff(runs.first)))]
                 for length, at, keys in runs.of_length(longest, bitmap, longest):
-                    _, first, times = np.unique(keys, return_index=True, return_counts=True)
-                    found.append((at[first], np.full(len(first), length), times))
-                at, length, times = (np.concatenate(x) for x in zip(*found))
-                word = np.arange(length.sum()) - np.repeat(np.cumsum(length) - length - at, length)
+                    keys, first, times = np.unique(keys, return_index=True, return_counts=True)
+                    found.append((keys, at[first], runs.row[at[first]], np.full(len(first), length), times))
+                keys, at, row, length, times = (np.concatenate(x) for x in zip(*found))
+                bucket = ((keys >> U(32)) * U(buckets) >> U(32)).astype(np.int32)
+                order = np.argsort(bucket, kind="stable")
+                bucket, at, row, length, times = (x[order] for x in (bucket, at, row, length, times))
+                word = spread(at, length)
                 data, sizes = joined_words(runs.block, runs.start[word], runs.end[word], np.repeat(np.arange(len(at)), length))
-                phrases = binaries(data, sizes[:len(at)]).cast(pa.string())
-                yield pa.RecordBatch.from_arrays([part["lang"].take(pa.array(runs.row[at])), phrases, pa.array(times)], ["lang", "phrase", "f"])
-                words = pa.array(np.diff(runs.first))
-                yield pa.RecordBatch.from_arrays([part["lang"], pa.array([""] * len(words)), words], ["lang", "phrase", "f"])
-
-    return (source.mapInArrow(count, "lang string, phrase string, f long").groupBy("lang", "phrase").agg(F.sum("f").alias("f"))
-            .where((F.col("f") >= fewest) | (F.col("phrase") == "")))
+                sizes = np.append(sizes, np.zeros(len(at), np.int64))[:len(at)]
+                full, first = np.unique(bucket, return_index=True)
+                lists = lambda values: pa.ListArray.from_arrays(pa.array(np.append(first, len(at)), pa.int32()), values)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(full), lists(part["lang"].take(pa.array(row))), lists(binaries(data, sizes).cast(pa.string())),
+                     lists(pa.array(times.astype(np.int64)))], ["bucket", "lang", "phrase", "f"])
+
+    def total(table: pa.Table) -> pa.Table:
+        flat = pa.table({c: pc.list_flatten(table[c]) for c in ("lang", "phrase", "f")})
+        counts = flat.group_by(["lang", "phrase"]).aggregate([("f", "sum")]).rename_columns(["lang", "phrase", "f"])
+        return counts.filter(pc.or_(pc.greater_equal(counts["f"], fewest), pc.equal(counts["phrase"], "")))
+
+    return (source.mapInArrow(count, "bucket int, lang array<string>, phrase array<string>, f array<long>")
+            .groupBy("bucket").applyInArrow(total, "lang string, phrase string, f long"))
 
 
 def collocations(docs: DataFrame, longest: int = 5, fewest: int = 100, most: int = 2000, text: str = "text", lang: str = "lang",
