@@ -15,7 +15,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, NumericType, StringType
 
+from tablecraft.sources.storage import checkpointed
 
+#: Classes whose histogram edges are sent to every task; with 20 columns they take about 3 MB.
+MOST_CLASSES = 10_000
 
 
 def role_of(dtype) -> str:
@@ -122,18 +125,24 @@ def histogram(df: DataFrame, cols: list[str], by: str | None = None, bins: int =
     Edges are the min and max of the column within each class; the maximum falls in
     the last bin and a constant column puts everything in bin 1.  Only non-empty
     bins are listed.
+
+    The edges, one row per class, are written first.  Rows meet them inside the second scan as long as there are at
+    most ``MOST_CLASSES`` classes, so only counts per bin are shuffled.
     """
     keys = [by] if by else []
-    values = long_form(df, cols, keys, as_text=False).filter(F.col("value").isNotNull())
-    edges = values.groupBy(F.col("column").alias("_c"), *[F.col(k).alias(f"_e_{k}") for k in keys]).agg(
-        F.min("value").alias("lo"), F.max("value").alias("hi"))
-    cond = F.col("column") == F.col("_c")
-    for k in keys:
-        cond = cond & F.col(k).eqNullSafe(F.col(f"_e_{k}"))
+    number = lambda c: F.col(c).cast("double")
+    edges = checkpointed(df.groupBy(*[F.col(k).alias("_class") for k in keys]).agg(
+        F.array(*[F.struct(F.min(number(c)).alias("lo"), F.max(number(c)).alias("hi")) for c in cols]).alias("_edges")))
+    if not keys or edges.count() <= MOST_CLASSES:
+        edges = F.broadcast(edges)
+    rows = df.join(edges, F.col(by).eqNullSafe(F.col("_class"))) if keys else df.crossJoin(edges)
+    values = rows.select(*keys, F.inline(F.array(*[
+        F.struct(F.lit(c).alias("column"), number(c).alias("value"), F.col("_edges")[i]["lo"].alias("lo"), F.col("_edges")[i]["hi"].alias("hi"))
+        for i, c in enumerate(cols)]))).filter(F.col("value").isNotNull())
     width = (F.col("hi") - F.col("lo")) / F.lit(bins)
     b = F.when(F.col("hi") == F.col("lo"), F.lit(1)).otherwise(
         F.least(F.floor((F.col("value") - F.col("lo")) / width).cast("int") + 1, F.lit(bins)))
-    return (values.join(edges, cond).withColumn("bin", b.cast("int"))
+    return (values.withColumn("bin", b.cast("int"))
             .groupBy("column", *keys, "bin", "lo", "hi").agg(F.count(F.lit(1)).alias("count")))
 
 

@@ -12,12 +12,14 @@ from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
 
+from pyspark.ml import Pipeline
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablecraft.ml import features as feat
 from tablecraft.ml import models
+from tablecraft.ml.folds import validate_boosting, validate_forest
 from tablecraft.ml.metrics import class_metrics, exact_auc
 from tablecraft.operators import cleaning
 from tablecraft.operators.joins import lookup
@@ -230,12 +232,21 @@ def train_boosted_trees(spark: SparkSession, tables: str, out: str, rounds: int
     return held_out_metrics(scored).select("rows", "auc", "accuracy")
 
 
+def tuning_rows(rows: DataFrame, stages: list) -> DataFrame:
+    """Rows with the ``features`` that trees are tuned on.
+
+    Fitting the stages on all rows gives a fold nothing of its held-out rows: a category that only they have is an
+    indicator that is 0 wherever the fold learns, and ``features`` are taken before scaling.
+    """
+    return Pipeline(stages=stages).fit(rows).transform(rows).select(ID, "label", "features")
+
+
 @replaces_output
 def tune_boosted_trees(spark: SparkSession, tables: str, out: str, rounds: tuple[int, ...] = (100, 200, 300),
                        folds: int = 10) -> DataFrame:
     """Boosting rounds chosen by k-fold cross-validated exact AUC on the training part.
 
-    Features are fitted inside each fold.  An ensemble of the most rounds grows on the whole
+    All folds grow their trees together (``ml.folds``).  An ensemble of the most rounds grows on the whole
     training part meanwhile; its first trees, as many as chosen, are saved.
     """
     rows = _gbt_rows(spark, tables).filter(F.col("part") == "train").drop("part").cache()
@@ -243,7 +254,7 @@ def tune_boosted_trees(spark: SparkSession, tables: str, out: str, rounds: tuple
     try:
         with ThreadPoolExecutor(1) as aside:
             whole = aside.submit(models.train, rows, stages, models.boosted(rounds=max(rounds)))
-            scores = models.tune_rounds(rows, stages, list(rounds), ID, folds=folds)
+            scores = validate_boosting(tuning_rows(rows, stages), list(rounds), ID, folds=folds)
         best = models.best_setting(scores)
         models.save_model(models.first_rounds(whole.result(), best), f"{out}/model")
     finally:
@@ -258,7 +269,7 @@ def tune_passenger_forest(spark: SparkSession, tables: str, out: str, trees: tup
     rows = _gbt_rows(spark, tables).filter(F.col("part") == "train").drop("part").cache()
     stages = feat.feature_stages(boolean_encoding="flag")
     try:
-        scores = models.tune_trees(rows, stages, list(trees), ID, folds=folds)
+        scores = validate_forest(tuning_rows(rows, stages), list(trees), ID, folds=folds)
         best = models.best_setting(scores)
         models.save_model(models.train(rows, stages, models.forest(trees=best)), f"{out}/model")
     finally:

@@ -22,6 +22,8 @@ PEOPLE_FIELDS = PEOPLE_HEADER.split(",")
 # Replacement for a missing city ("unknown") and for a missing gender.
 UNKNOWN_CITY = "BİLİNMİYOR"
 UNKNOWN_GENDER = "U"
+#: What a readable number looks like; Spark's casts also take texts like ``4250d`` or ``NaN``.
+NUMBER = r"^\s*[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?\s*$"
 
 
 def people_feed(spark: SparkSession, tables: str) -> DataFrame:
@@ -41,7 +43,7 @@ def fields(feed: DataFrame) -> DataFrame:
 
 def number(col: Column, dtype: str) -> Column:
     """A numeric field with a dot as decimal mark; empty or unreadable gives NULL."""
-    return col.try_cast(dtype)
+    return F.when(col.rlike(NUMBER), col.try_cast(dtype))
 
 
 # --- jobs -------------------------------------------------------------------------------
@@ -96,13 +98,12 @@ def mean_income_by_job(spark: SparkSession, tables: str) -> DataFrame:
 
 def city_head_counts(spark: SparkSession, tables: str, k: int = 10) -> DataFrame:
     """The k most frequent raw city values, counted in SQL; ties by city."""
-    data_lines(people_feed(spark, tables)).createOrReplaceTempView("people_lines")
-    return spark.sql(f"""
+    return spark.sql("""
         SELECT get(split(line, ','), 5) AS city, count(*) AS people
-        FROM people_lines
+        FROM {lines}
         GROUP BY get(split(line, ','), 5)
         ORDER BY people DESC, city ASC
-        LIMIT {int(k)}""")
+        LIMIT {k}""", lines=data_lines(people_feed(spark, tables)), k=int(k))
 
 
 def ragged_people_lines(spark: SparkSession, tables: str) -> DataFrame:
@@ -173,14 +174,14 @@ def infer_people_types(spark: SparkSession, tables: str) -> DataFrame:
 
 def column_types(feed: DataFrame) -> DataFrame:
     """For each column of people lines, the narrowest type that fits every filled field."""
-    whole, decimal = r"^[+-]?[0-9]+$", r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$"
+    whole = r"^[+-]?[0-9]+$"
 
     def found(name: str) -> Column:
         text = empty_to_null(F.col(name))
         filled = F.count(text)
         fits = {"int": text.rlike(whole) & text.try_cast("int").isNotNull(),
                 "bigint": text.rlike(whole) & text.try_cast("bigint").isNotNull(),
-                "double": text.rlike(decimal), "boolean": F.lower(text).isin("true", "false")}
+                "double": text.rlike(NUMBER), "boolean": F.lower(text).isin("true", "false")}
         kind = F.coalesce(*[F.when((filled > 0) & (F.count_if(fit) == filled), t) for t, fit in fits.items()], F.lit("string"))
         return F.struct(F.lit(name).alias("column"), kind.alias("type"), filled.alias("filled"))
 
@@ -204,18 +205,23 @@ def _f(i: int) -> str:
     return f"string_split(line, ',')[{i + 1}]"
 
 
+def _n(i: int, kind: str) -> str:
+    """A numeric field; anything but digits, a dot and an exponent is unreadable."""
+    return f"CASE WHEN regexp_full_match({_f(i)}, '{NUMBER}') THEN TRY_CAST({_f(i)} AS {kind}) END"
+
+
 PEOPLE_CSV_READ_SQL = f"""
-SELECT TRY_CAST({_f(0)} AS BIGINT) AS sirano, NULLIF({_f(1)}, '') AS isim, TRY_CAST({_f(2)} AS INTEGER) AS yas,
+SELECT {_n(0, 'BIGINT')} AS sirano, NULLIF({_f(1)}, '') AS isim, {_n(2, 'INTEGER')} AS yas,
        NULLIF({_f(3)}, '') AS cinsiyet, NULLIF({_f(4)}, '') AS meslek, NULLIF({_f(5)}, '') AS sehir,
-       TRY_CAST({_f(6)} AS DOUBLE) AS aylik_gelir, NULLIF({_f(7)}, '') AS mal_mulk
+       {_n(6, 'DOUBLE')} AS aylik_gelir, NULLIF({_f(7)}, '') AS mal_mulk
 {_DATA}"""
 
 PEOPLE_TEXT_READ_SQL = PEOPLE_CSV_READ_SQL
 
 MEAN_INCOME_BY_JOB_SQL = f"""
-SELECT {_f(4)} AS job, count(*) AS people, SUM(TRY_CAST({_f(6)} AS DOUBLE)) / count(*) AS mean_income
+SELECT {_f(4)} AS job, count(*) AS people, SUM({_n(6, 'DOUBLE')}) / count(*) AS mean_income
 FROM people_feed WHERE line <> 'sirano,isim,yas,cinsiyet,meslek,sehir,aylik_gelir,mal_mulk'
-  AND TRY_CAST({_f(6)} AS DOUBLE) IS NOT NULL
+  AND {_n(6, 'DOUBLE')} IS NOT NULL
 GROUP BY 1"""
 
 CITY_HEAD_COUNTS_SQL = f"""
@@ -224,7 +230,7 @@ GROUP BY 1 ORDER BY people DESC, city LIMIT 10"""
 
 PEOPLE_INCOME_BY_CITY_SQL = f"""
 WITH c AS (SELECT COALESCE(NULLIF(upper(trim({_f(5)}, ' ')), ''), 'BİLİNMİYOR') AS city,
-                  TRY_CAST({_f(6)} AS DOUBLE) AS income {_DATA})
+                  {_n(6, 'DOUBLE')} AS income {_DATA})
 SELECT city, count(*) AS people, count(income) AS with_income, avg(income) AS mean_income,
        min(income) AS min_income, max(income) AS max_income FROM c GROUP BY city"""
 

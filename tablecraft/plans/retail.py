@@ -255,13 +255,12 @@ def cancelled_totals(spark: SparkSession, tables: str) -> DataFrame:
 
 def country_price_sums(spark: SparkSession, tables: str) -> DataFrame:
     """Sum of parsed unit prices per country, largest first, answered in SQL."""
-    retail_lines(spark, tables).createOrReplaceTempView("retail_lines")
     return spark.sql("""
         SELECT country,
                SUM(try_cast(translate(trim(unit_price), ',', '.') AS DECIMAL(18,2))) AS unit_price_sum
-        FROM retail_lines
+        FROM {lines}
         GROUP BY country
-        ORDER BY unit_price_sum DESC NULLS LAST, country ASC""")
+        ORDER BY unit_price_sum DESC NULLS LAST, country ASC""", lines=retail_lines(spark, tables))
 
 
 def monthly_country_revenue(spark: SparkSession, tables: str) -> DataFrame:

@@ -258,6 +258,14 @@ def test_histogram_counts_add_up_with_null_class_and_constant_column(spark):
     assert max(r.bin for r in got if r.column == "x") == 4
 
 
+def test_histogram_shuffles_counts_only(spark, capsys):
+    from tablecraft.operators.profile import histogram
+    df = spark.range(1000).selectExpr("double(id % 17) AS x", "id % 3 AS y")
+    histogram(df, ["x"], by="y").explain()
+    plan = capsys.readouterr().out
+    assert plan.count("Exchange hashpartitioning") == 1 and "partial_count" in plan.split("Exchange hashpartitioning")[1]
+
+
 def test_select_role(spark, odd):
     from tablecraft.operators.profile import select_role
     df = passengers.train_table(spark, odd)

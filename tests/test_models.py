@@ -91,19 +91,10 @@ def test_truncated_ensemble_equals_smaller_model(spark, odd):
     train, test = rows.filter(F.col("part") == "train"), rows.filter(F.col("part") == "test")
     stages = feat.feature_stages(boolean_encoding="flag")
     big = models.train(train, stages, models.boosted(rounds=12))
-    margins = models.boosting_margins(big, test, [3, 5, 12])
     for r in (3, 5, 12):
         small = models.train(train, stages, models.boosted(rounds=r))
-        a = exact_auc(margins, "label", f"m{r}").first().auc
-        b = exact_auc(models.predict(small, test, ["label"]), "label", "probability").first().auc
-        assert a == pytest.approx(b, abs=1e-12)
-
-
-def test_tune_rounds_small_grid(spark, odd):
-    rows = classifier._gbt_rows(spark, odd).filter(F.col("part") == "train").drop("part")
-    scores = models.tune_rounds(rows, feat.feature_stages(boolean_encoding="flag"), [2, 4], "passenger_id", folds=3)
-    assert [r for r, _ in scores] == [2, 4]
-    assert all(0.0 <= a <= 1.0 for _, a in scores)
+        scored = [{tuple(x) for x in models.predict(m, test, ["passenger_id"]).collect()} for m in (models.first_rounds(big, r), small)]
+        assert scored[0] == scored[1]
 
 
 def test_scoring_after_other_jobs_in_the_same_session(spark, odd):
