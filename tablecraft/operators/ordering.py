@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tablecraft.sources.storage import checkpointed
+
 
 def _order(by: list[Column | str], descending: bool) -> list[Column]:
     cols = [F.col(c) if isinstance(c, str) else c for c in by]
@@ -53,6 +55,19 @@ def write_sorted(df: DataFrame, order: list[Column], path: str) -> None:
     df.orderBy(*order).write.mode("errorifexists").parquet(path)
 
 
+def sort_with_position(df: DataFrame, order: list[Column], name: str = "position") -> DataFrame:
+    """``df`` in order with the 1-based place of each row, sorted once.
+
+    The sorted partitions are stored; a row's place is its place in its partition plus the rows of the partitions before.
+    Only one count per partition is broadcast, and rows keep their order when they are collected or written.
+    """
+    rows = checkpointed(df.orderBy(*order)).select("*", F.spark_partition_id().alias("_part"), F.monotonically_increasing_id().alias("_row"))
+    parts = rows.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"), F.min("_row").alias("_first"))
+    before = F.coalesce(F.sum("_n").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    offsets = parts.select("_part", (before - F.col("_first") + 1).alias("_offset"))
+    return rows.join(F.broadcast(offsets), "_part").select((F.col("_row") + F.col("_offset")).alias(name), *df.columns)
+
+
 def read_with_position(spark: SparkSession, path: str, name: str = "position") -> DataFrame:
     """Read a folder written by ``write_sorted`` and add the 1-based global position.
 

@@ -7,12 +7,16 @@ Fields beyond the eighth are surplus and ignored, missing ones are NULL.
 
 from __future__ import annotations
 
+import functools
+import unicodedata
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablecraft.functions.text import empty_to_null, joined, split_literal
+from tablecraft.functions.udf import apply_scalar
 from tablecraft.sources.delimited import read_csv_exact, write_csv
-from tablecraft.sources.storage import replaces_output
+from tablecraft.sources.storage import checkpointed, replaces_output
 from tablecraft.sources.tables import read_table
 from tablecraft.sources.text import drop_header, field_count, is_blank, read_lines
 
@@ -195,6 +199,45 @@ def clean_people(spark: SparkSession, tables: str, out: str) -> DataFrame:
     return read_csv_exact(spark, out, CLEAN_SCHEMA)
 
 
+def corrections(forms: DataFrame, times: int = 10) -> DataFrame:
+    """``form``, its ``replacement`` and ``people`` for each form that looks like a typing error.
+
+    ``forms`` has each ``form`` once with its number of ``people``.  A form is replaced by one that is a single added, missing or
+    other character away and at least ``times`` as frequent; the most frequent counts, ties to the first in code-point order.
+    Two such forms become equal when a character is left out of one or both, so a join finds them without comparing all pairs.
+    """
+    shorter = F.transform(F.sequence(F.lit(1), F.length("form")), lambda i: F.concat(F.substring("form", F.lit(1), i - 1), F.substring("form", i + 1, F.length("form"))))
+    listed = forms.select("form", "people", F.explode(F.array_distinct(F.concat(F.array("form"), shorter))).alias("part"))
+    others = listed.select(F.col("form").alias("other"), F.col("people").alias("others"), "part")
+    found = (listed.join(others, "part").where((F.col("others") >= times * F.col("people")) & (F.levenshtein("form", "other") == 1))
+             .select("form", "people", "other", "others").distinct())
+    return found.groupBy("form", "people").agg(F.min(F.struct(-F.col("others"), "other"))["other"].alias("replacement")).select("form", "replacement", "people")
+
+
+@replaces_output
+def repair_job_and_city_names(spark: SparkSession, tables: str, out: str) -> DataFrame:
+    """Job and city of every person in one spelling; the replaced forms are written to ``replaced``.
+
+    Case, outer spaces and the encoding of accents are evened out first.
+    """
+    composed = functools.partial(unicodedata.normalize, "NFC")
+    rows = people_csv_read(spark, tables).select("sirano", *[F.upper(F.trim(F.col(c))).alias(n) for c, n in (("meslek", "job"), ("sehir", "city"))])
+    for column in ("job", "city"):
+        rows = apply_scalar(rows.withColumn(column, empty_to_null(F.col(column))), column, composed, "string")
+    rows = checkpointed(rows)
+    replaced = None
+    for column in ("job", "city"):
+        forms = rows.where(F.col(column).isNotNull()).groupBy(F.col(column).alias("form")).agg(F.count(F.lit(1)).alias("people"))
+        part = corrections(forms).select(F.lit(column).alias("column"), "*")
+        replaced = replaced.unionByName(part) if replaced else part
+    replaced.write.mode("errorifexists").parquet(f"{out}/replaced")
+    replaced = spark.read.parquet(f"{out}/replaced")
+    for column in ("job", "city"):
+        own = replaced.where(F.col("column") == column).select(F.col("form").alias(column), "replacement")
+        rows = rows.join(own, column, "left").withColumn(column, F.coalesce("replacement", column)).drop("replacement")
+    return rows.select("sirano", "job", F.coalesce("city", F.lit(UNKNOWN_CITY)).alias("city"))
+
+
 # --- expected results as DuckDB SQL ------------------------------------------------
 
 _DATA = ("FROM people_feed WHERE line <> 'sirano,isim,yas,cinsiyet,meslek,sehir,aylik_gelir,mal_mulk' "

@@ -20,7 +20,7 @@ from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
 from tablecraft.functions.text import day_first_timestamp, decimal_from_text, has_prefix
 from tablecraft.functions.udf import combine_by
-from tablecraft.operators.ordering import bottom, read_with_position, top, write_sorted
+from tablecraft.operators.ordering import bottom, sort_with_position, top
 from tablecraft.operators.profile import distinct_counts
 from tablecraft.operators.sampling import repeat_rows
 from tablecraft.sources.delimited import read_csv_exact, write_csv
@@ -121,12 +121,11 @@ def customer_spend(spark: SparkSession, tables: str) -> DataFrame:
 def customers_by_spend(spark: SparkSession, tables: str, out: str) -> DataFrame:
     """All customers by spend, largest first (ties by id), with their 1-based position.
 
-    The table is written globally sorted, so reading its files in name order gives
-    the order; positions come from the file order, not from a single-task window.
-    The returned rows are range-sorted by position (one row per customer).
+    The table is sorted once and written in that order, so reading its files in name order gives the order too.
     """
-    write_sorted(customer_spend(spark, tables), [F.col("spend").desc(), F.col("customer_id").asc()], out)
-    return read_with_position(spark, out).select("position", "customer_id", "spend").orderBy("position")
+    ranked = sort_with_position(customer_spend(spark, tables), [F.col("spend").desc(), F.col("customer_id").asc()])
+    ranked.write.mode("errorifexists").parquet(out)
+    return ranked
 
 
 # --- keyed groups --------------------------------------------------------------------

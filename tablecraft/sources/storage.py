@@ -10,7 +10,7 @@ driver's disk.
 Each run writes into a new folder of its own (``run-<time>-<random>``), so a rerun
 never has to delete or overwrite anything.  A job that is given an output folder lists
 the run there once it is complete, which makes it the current output in place of the
-one before (``current_output``).  Nothing in this package removes a folder it did not make.
+one before (``current_output``).  ``outdated_runs`` names the runs that nobody needs any more.  Nothing in this package removes a folder it did not make.
 """
 
 from __future__ import annotations
@@ -21,7 +21,7 @@ import time
 import uuid
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -72,15 +72,34 @@ def replaces_output(job):
     return run
 
 
-def current_output(spark: SparkSession, out_dir: str) -> str | None:
-    """Folder of the last complete run into ``out_dir``, or None before the first."""
+def completed_runs(spark: SparkSession, out_dir: str) -> DataFrame | None:
+    """``run`` (folder name) and ``finished`` (nanoseconds since 1970) of every complete run into ``out_dir``, or None before the first."""
     try:
-        runs = spark.read.parquet(f"{out_dir.rstrip('/')}/completed")
+        return spark.read.parquet(f"{out_dir.rstrip('/')}/completed")
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise
         return None
-    return f"{out_dir.rstrip('/')}/{runs.agg(F.max_by('run', 'finished')).first()[0]}"
+
+
+def current_output(spark: SparkSession, out_dir: str) -> str | None:
+    """Folder of the last complete run into ``out_dir``, or None before the first."""
+    runs = completed_runs(spark, out_dir)
+    return runs and f"{out_dir.rstrip('/')}/{runs.agg(F.max_by('run', 'finished')).first()[0]}"
+
+
+def outdated_runs(spark: SparkSession, out_dir: str, keep: int = 3, hours: float = 24) -> list[str]:
+    """Folders of runs that can be removed, oldest first.
+
+    A run can go once ``keep`` later runs are complete and it was replaced at least ``hours`` ago, which gives those who began
+    to read it as the current output that long to end.  Removing the folders is left to the caller.
+    """
+    if keep < 1:
+        raise ValueError("the current output must be kept")
+    runs = completed_runs(spark, out_dir)
+    done = sorted((r["finished"], r["run"]) for r in runs.collect()) if runs else []
+    limit = time.time_ns() - int(hours * 3600e9)
+    return [f"{out_dir.rstrip('/')}/{run}" for (_, run), (replaced, _) in zip(done[:-keep], done[1:]) if replaced <= limit]
 
 
 def checkpointed(df):

@@ -1,8 +1,12 @@
 """User-function surface against built-in equivalents."""
 
+import re
+
+import pandas as pd
 from pyspark.sql import functions as F
 
-from tablecraft.functions.udf import apply_batches, apply_scalar, combine_by
+from tablecraft.functions.udf import apply_batches, apply_scalar, combine_by, go_through
+from tablecraft.plans import shop
 from tablecraft.plans.retail import retail_lines
 
 
@@ -53,3 +57,44 @@ def test_combine_by_keeps_large_keys_apart_beside_nulls(spark):
     df = spark.createDataFrame([(k, 1) for k in keys], "k long, v long").coalesce(1)
     got = combine_by(df, ["k"], "v", create=lambda v: v, add=lambda s, v: s + v, merge=lambda a, b: a + b, result="long")
     assert {r.k: r.result for r in got.collect()} == dict.fromkeys(keys, 1)
+
+
+def test_more_keys_than_states_give_the_same_result(spark):
+    nan = float("nan")
+    rows = [(float(i % 50), i) for i in range(1000)] + [(nan, 1), (nan, 2), (None, 3), (None, 4), (0.0, 5)]
+    df = spark.createDataFrame(rows, "k double, v long").repartition(6)
+    total = lambda most: {str(r.k): r.s for r in combine_by(df, ["k"], "v", create=lambda v: v, add=lambda s, v: s + v, merge=lambda a, b: a + b,
+                                                            result="long", name="s", most_states=most).collect()}
+    want = {str(r.k): r.s for r in df.groupBy("k").agg(F.sum("v").alias("s")).collect()}
+    assert len(want) == 52 and total(7) == total(1) == total(10**6) == want
+
+
+def test_groups_are_gone_through_in_order(spark):
+    rows = [(g, i, (i * 7) % 5) for g in ("a", "b", None) for i in range(200)]
+    df = spark.createDataFrame(rows, "g string, at int, x int").repartition(5)
+    got = go_through(df, ["g"], ["at"], lambda: 0, lambda s, r: ((s * 3 + r["x"]) % 1009,) * 2, "long", "code").collect()
+    state, want = {}, set()
+    for g, at, x in rows:
+        state[g] = (state.get(g, 0) * 3 + x) % 1009
+        want.add((g, at, x, state[g]))
+    assert {tuple(r) for r in got} == want and len(got) == len(rows)
+
+
+def test_picking_rounds_match_a_plain_walk(spark, odd):
+    lines, headers = (pd.read_parquet(f"{odd}/{t}.parquet") for t in ("order_lines", "order_headers"))
+    units = {}
+    for r in lines.drop_duplicates("item_id").itertuples():
+        units[r.order_id] = units.get(r.order_id, 0) + (0 if pd.isna(r.quantity) else max(0, int(r.quantity)))
+    def time_of(text):
+        text = (text or "").strip(" ")
+        return text if re.fullmatch(r"\d{4}-\d\d-\d\d \d\d:\d\d:\d\d", text) else None
+    times = {r.order_id: time_of(r.order_date) for r in headers.itertuples()}
+    want, state = {}, {}
+    for order in sorted(units, key=lambda o: (times.get(o) or "", o)):
+        day = (times.get(order) or "")[:10]
+        number, held = state.get(day, (0, 0))
+        fits = number and held + units[order] <= 50
+        state[day] = (number, held + units[order]) if fits else (number + 1, units[order])
+        want[order] = (day, state[day][0], units[order])
+    got = {r.order_id: (str(r.day or ""), r.round, r.units) for r in shop.pack_picking_rounds(spark, odd).collect()}
+    assert got == want
