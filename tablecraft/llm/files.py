@@ -18,6 +18,12 @@ def create(folder: str, ending: str):
     return system.open_output_stream(path, compression=None), address
 
 
+def open_anywhere(address: str):
+    """A file that can be read from any place."""
+    system, path = fs.FileSystem.from_uri(address)
+    return system.open_input_file(path)
+
+
 def read(address: str):
     """An open stream over a file."""
     system, path = fs.FileSystem.from_uri(address)

@@ -7,9 +7,9 @@ centre, measured with that covariance (Mahalanobis distance), is rejected.  All
 DataFrame expressions and aggregates; a group's estimates are one row.
 
 Missing or repeated values: a missing text has no words and fails the base rules; missing
-languages or sources form groups of their own; repeated rows get equal results.  A group of
-fewer than ``FEWEST`` texts says too little about what is usual: its texts are measured
-against all texts of their language or, if those are few as well, against the whole corpus.
+languages or sources form groups of their own; repeated rows get equal results.  The fewer texts
+a group has, the less they say about what is usual, so its estimates are mixed with those of its language, and
+those with the estimates of the whole corpus: a group of n texts counts with the weight n / (n + ``PRIOR``).
 """
 
 from __future__ import annotations
@@ -24,7 +24,7 @@ from tablecraft.sources.storage import checkpointed
 BLANKS = " \t\n\x0b\f\r"
 SIGNS = "#*$%&|<>"
 CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZÀÂÄÇÈÉÊËÍÑÓÖÚÜ"
-FEWEST = 40
+PRIOR = 100
 STEPS = 4
 #: Variance added to every statistic, so that one that hardly varies does not reject small deviations.
 FLOOR = 0.02
@@ -89,53 +89,59 @@ def measured(rows: DataFrame, estimates: DataFrame, groups: list[str], values: l
 
 
 def robust_estimates(rows: DataFrame, groups: list[str], values: list[str]) -> DataFrame:
-    """Centre and root of the covariance for each group; small groups get those of the group without the last column."""
+    """Centre ``mi`` and covariance ``cij`` of each group, mixed with those of the group without the last column."""
     n = len(values)
+    cells = [(i, j) for i in range(n) for j in range(i + 1)]
     quartiles = checkpointed(rows.groupBy(*groups).agg(  # one row per group
         F.count("*").alias("rows"), *(F.percentile_approx(v, [0.25, 0.5, 0.75], 1000).alias(f"q{i}") for i, v in enumerate(values))))
-    estimates = quartiles.where(F.col("rows") >= (FEWEST if groups else 1)).select(
+    estimates = quartiles.where("rows > 0").select(
         *groups, *(F.element_at(f"q{i}", 2).alias(f"m{i}") for i in range(n)),
-        *((F.pow((F.element_at(f"q{i}", 3) - F.element_at(f"q{i}", 1)) / 1.349, 2) + FLOOR if i == j else F.lit(0.0)).alias(f"c{i}{j}")
-          for i in range(n) for j in range(i + 1)))
+        *((F.pow((F.element_at(f"q{i}", 3) - F.element_at(f"q{i}", 1)) / 1.349, 2) + FLOOR if i == j else F.lit(0.0)).alias(f"c{i}{j}") for i, j in cells))
     for _ in range(STEPS):
         near = measured(rows, checkpointed(root_of_covariance(estimates, n)), groups, values)
         cuts = near.groupBy(*groups).agg(F.percentile_approx("distance", 0.75, 1000).alias("cut"))
         half = beside(near, cuts, groups).where("distance <= cut")
         sums = half.groupBy(*groups).agg(*(F.avg(v).alias(f"m{i}") for i, v in enumerate(values)),
-                                         *(F.covar_pop(values[i], values[j]).alias(f"v{i}{j}") for i in range(n) for j in range(i + 1)))
+                                         *(F.covar_pop(values[i], values[j]).alias(f"v{i}{j}") for i, j in cells))
         # The nearest three quarters vary less than all; 1.6 makes up for that with four normal statistics.
-        estimates = sums.select(*groups, *(f"m{i}" for i in range(n)), *(
-            (F.col(f"v{i}{j}") * 1.6 + (FLOOR if i == j else 0)).alias(f"c{i}{j}") for i in range(n) for j in range(i + 1)))
-    known = checkpointed(root_of_covariance(estimates, n))
-    small = quartiles.where(F.col("rows") < FEWEST).select(*groups)
-    if not groups or small.isEmpty():
-        return known
-    wider = groups[:-1]
-    return known.unionByName(beside(small, robust_estimates(rows, wider, values), wider))
+        estimates = sums.select(*groups, *(f"m{i}" for i in range(n)),
+                                *((F.col(f"v{i}{j}") * 1.6 + (FLOOR if i == j else 0)).alias(f"c{i}{j}") for i, j in cells))
+    if not groups:
+        return checkpointed(estimates)
+    wider = robust_estimates(rows, groups[:-1], values)
+    wider = wider.withColumnsRenamed({c: f"w{c}" for c in wider.columns if c not in groups})
+    own = F.col("rows") / (F.col("rows") + PRIOR)
+    mixed = lambda c: own * F.col(c) + (1 - own) * F.col(f"w{c}")
+    return checkpointed(beside(estimates.join(quartiles.select(*groups, "rows"), groups), wider, groups[:-1]).select(
+        *groups, *(mixed(c).alias(c) for c in [*(f"m{i}" for i in range(n)), *(f"c{i}{j}" for i, j in cells)])))
 
 
 def robust_distances(rows: DataFrame, groups: list[str], values: list[str]) -> DataFrame:
-    """``rows`` with ``distance``, squared, from the robust centre of their group, or of a wider one if it is small.
+    """``rows`` with ``distance``, squared, from the robust centre of their group.
 
     ``groups`` go from wide to narrow and must not hold NULLs.
     """
-    return measured(rows, robust_estimates(rows, groups, values), groups, values)
+    return measured(rows, checkpointed(root_of_covariance(robust_estimates(rows, groups, values), len(values))), groups, values)
+
+
+RESULTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "distance"]
 
 
 def judge_texts(docs: DataFrame, text: str = "text", lang: str = "lang", source: str = "source", keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:
-    """The columns in ``keep``, text statistics, ``base_failed``, ``distance`` and ``kept`` of every row."""
+    """The columns in ``keep``, text statistics, ``base_failed``, ``kept`` and ``distance`` of every row; results replace columns of their name."""
     share = lambda part, whole: F.col(part) / F.greatest(F.col(whole), F.lit(1))
-    counted = text_statistics(docs.select(*keep, F.col(text).alias("_text"), F.coalesce(lang, F.lit("")).alias("_lang"),
-                                          F.coalesce(source, F.lit("")).alias("_source")), "_text").drop("_text")
+    keep = tuple(c for c in keep if c not in RESULTS)
+    inner = [f"_keep{i}" for i in range(len(keep))]
+    counted = text_statistics(docs.select(*(docs[f"`{c}`"].alias(i) for c, i in zip(keep, inner)), F.col(text).alias("_text"),
+                                          F.coalesce(lang, F.lit("")).alias("_lang"), F.coalesce(source, F.lit("")).alias("_source")), "_text").drop("_text")
     rows = checkpointed(counted.withColumns({
         "base_failed": F.expr("n_words < 50 OR 100 * n_repeat_words > 50 * n_words"),
         "_length": F.log1p(share("word_chars", "n_words")) * 2, "_signs": F.log1p(share("n_symbols", "word_chars") * 100),
         "_capitals": F.log1p(share("n_capitals", "word_chars") * 20), "_repeats": F.sqrt(share("n_repeat_words", "n_words"))}))
     judged = robust_distances(rows.where("NOT base_failed"), ["_lang", "_source"], ["_length", "_signs", "_capitals", "_repeats"])
     failed = rows.where("base_failed").withColumn("distance", F.lit(None).cast("double"))
-    return judged.unionByName(failed).select(
-        *keep, "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
-        (~F.col("base_failed") & F.coalesce(F.col("distance") <= FARTHEST, F.lit(True))).alias("kept"), "distance")
+    verdict = ~F.col("base_failed") & F.coalesce(F.col("distance") <= FARTHEST, F.lit(True))
+    return judged.unionByName(failed).withColumn("kept", verdict).select(*inner, *RESULTS).toDF(*keep, *RESULTS)
 
 
 def usual_texts(spark: SparkSession, tables: str) -> DataFrame:

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 #: Labelled documents that the weights are fitted on, at most; they are drawn by a hash of their id.
 TRAINING_ROWS = 20_000
+#: Pairs that the weights are fitted on; each draws a good and a poor document.
 PAIRS = 200_000
 #: Scores from here on count as good.
 GOOD = 0.3
@@ -57,10 +58,13 @@ def fit_logistic(x: np.ndarray, y: np.ndarray, ridge: float) -> np.ndarray:
 
 
 class PairwiseModel:
-    """Feature weights learned from preference pairs, with the fit that turns scores into probabilities."""
+    """Feature weights learned from preference pairs, with the fit that turns scores into probabilities.
+
+    ``cut`` lies midway between the scores that all but 1 in 200 good documents reach and all but 1 in 200 poor ones miss.
+    """
 
     def __init__(self, x: np.ndarray, good: np.ndarray, seed: int = 7):
-        self.share = float(good.mean()) if len(good) else 0.5
+        self.share, whole = float(good.mean()) if len(good) else 0.5, x
         self.weights = None
         if len(good) and 0 < self.share < 1:
             self.center, self.scale = x.mean(0), x.std(0) + 1e-9
@@ -71,6 +75,8 @@ class PairwiseModel:
             difference = np.where(turned[:, None], x[worse] - x[better], x[better] - x[worse])
             self.weights = fit_logistic(difference, ~turned, 1e-4)
             self.line = fit_logistic(np.stack([x @ self.weights, np.ones(len(x))], 1), good, 1e-6)
+        scores = self.score(whole)
+        self.cut = float(np.quantile(scores[good], 0.005) + np.quantile(scores[~good], 0.995)) / 2 if self.weights is not None else 0.0
 
     def score(self, x: np.ndarray) -> np.ndarray:
         if self.weights is None or not len(x):

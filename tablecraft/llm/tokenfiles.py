@@ -8,7 +8,7 @@ steps however large the shard is, without storing or searching the keys in order
 
 A missing or empty text has the end id alone.  Documents without an id come last and are
 found under the largest integer; rows that share an id follow each other, and the index
-leads to the first.
+leads to the first.  The strings of special tokens inside a text are encoded as ordinary text.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from __future__ import annotations
 import os
 import zlib
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import cached_property, lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -100,22 +100,36 @@ class Shard:
     """A written shard: ``keys`` of its documents, and the ids of any of them by key."""
 
     def __init__(self, address: str):
-        with files.read(address) as stream:
-            width, *sizes = np.frombuffer(stream.read(56), "<i8")
-            kinds = (np.int64, np.uint8, np.uint32, np.uint32, np.int64, np.int64)
-            lengths, bits, marks, numbers, self.keys, self.ends = (
-                np.frombuffer(stream.read(int(n)), t) for n, t in zip(sizes, kinds))
-            self.ids = np.frombuffer(stream.read(), f"<u{width}")
+        self.file = files.open_anywhere(address)
+        width, *sizes = np.frombuffer(self.file.read(56), "<i8").tolist()
+        kinds = (np.int64, np.uint8, np.uint32, np.uint32, np.int64, np.int64)
+        lengths, bits, marks, numbers, self.keys, self.ends = (np.frombuffer(self.file.read(n), t) for n, t in zip(sizes, kinds))
+        self.kind, self.begin = np.dtype(f"<u{width}"), 56 + sum(sizes)
         bits = np.unpackbits(bits)[:lengths.sum()].astype(bool)
         self.index = KeyIndex(np.split(bits, np.cumsum(lengths)[:-1]) if len(lengths) else [], marks, numbers)
 
-    def document(self, number: int) -> np.ndarray:
-        return self.ids[self.ends[number - 1] if number else 0:self.ends[number]]
+    def place(self, number: int) -> tuple[int, int]:
+        """Where the ids of a document begin and end among all ids of the shard."""
+        return int(self.ends[number - 1]) if number else 0, int(self.ends[number])
+
+    @cached_property
+    def ids(self) -> np.ndarray:
+        """The ids of all documents."""
+        return np.frombuffer(self.file.read_at(int(self.ends[-1]) * self.kind.itemsize, self.begin), self.kind)
 
     def get(self, key: int) -> np.ndarray | None:
-        """The token ids of the document ``key``, or None."""
+        """The token ids of the document ``key``, or None; reads no other document's."""
         number = int(self.index.find(np.array([key]))[0])
-        return None if number < 0 else self.document(number)
+        if number < 0:
+            return None
+        first, end = self.place(number)
+        return np.frombuffer(self.file.read_at((end - first) * self.kind.itemsize, self.begin + first * self.kind.itemsize), self.kind)
+
+
+def find_document(shards: DataFrame, key: int) -> np.ndarray | None:
+    """The token ids of the document ``key`` in written shards, or None."""
+    found = shards.where(F.col("first") <= key).agg(F.max_by("path", "first")).first()[0]  # shards follow each other by key
+    return found and Shard(found).get(key)
 
 
 class WordEncoder:
@@ -231,13 +245,14 @@ def read_tokens(shards: DataFrame) -> DataFrame:
                 shard = Shard(path)
                 numbers = shard.index.find(shard.keys)
                 repeats = np.arange(len(numbers)) - np.searchsorted(shard.keys, shard.keys)
-                documents = [shard.document(int(n)) for n in numbers + repeats]
+                documents = [shard.ids[slice(*shard.place(int(n)))] for n in numbers + repeats]
                 sizes = np.array([len(d) for d in documents])
                 yield pa.RecordBatch.from_pydict({
                     "key": shard.keys, "start": start + np.cumsum(sizes) - sizes, "n_tokens": sizes,
                     "ids_crc32": np.array([zlib.crc32(d.astype("<u4").tobytes()) for d in documents], np.int64)})
 
-    return (placed.repartition(F.col("path")).select("path", "start")
+    return (placed.select("path", "start").repartition(max(1, shards.count()))  # a task for each shard
+           
             .mapInArrow(read, "key long, start long, n_tokens long, ids_crc32 long"))
 
 

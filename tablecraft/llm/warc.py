@@ -97,7 +97,7 @@ def write_archives(pages: DataFrame, folder: str, key: str = "page_id", url: str
     date = time.strftime("%Y-%m-%dT%H:%M:%SZ", time.gmtime())
     rows = pages.select(F.col(key).cast("long").alias("id"), F.col(url).alias("url"),
                         F.coalesce(F.col(payload).cast("binary"), F.lit(b"")).alias("payload")).withColumn("digest", F.sha1("payload"))
-    # Pages that another one stands for are found first, so that no payload is moved by its digest.
+    # Which page stands for its copies is found from digests and ids alone.
     least = rows.where(F.length("payload") >= smallest_shared).groupBy("digest").agg(F.min("id").alias("first"), F.count("*").alias("n"))
     shared = least.where("n > 1 AND first IS NOT NULL").select("digest", "first")
 
@@ -156,7 +156,7 @@ def read_archives(paths: DataFrame) -> DataFrame:
                 yield pack(rows)
 
     out = "page_id long, url string, record_type string, payload binary, payload_bytes long, payload_digest string, refers_to long"
-    return paths.repartition("path").mapInArrow(read, out)
+    return paths.repartition(max(1, paths.count())).mapInArrow(read, out)  # a task for each archive
 
 
 def archived_pages(spark: SparkSession, tables: str) -> DataFrame:

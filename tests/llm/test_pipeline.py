@@ -41,3 +41,11 @@ def test_documents_are_judged_without_unique_ids(spark, tables):
 
 def test_all_stages_together(spark, tables):
     assert sorted(r.doc_id for r in corpus_pipeline.run(spark, tables).collect()) == [i for i in range(60) if i % 3]
+
+
+def test_cut_texts_keep_their_own_characters(spark, tables):
+    marks, shared = f"{chr(0xFFFD)} {chr(0xE000)}1 {chr(0xE000)}0", "é" * 40  # 80 bytes, so a cut may halve a letter
+    rows = [(1, f"{shared} first"), (2, f"x{shared[:-1]}è {marks}"), (3, None), (4, ""), (5, shared), (6, marks)]
+    done = dict(corpus_pipeline.STAGES)["repeated strings"](spark, spark.createDataFrame(rows, "doc_id long, text string"), tables)
+    got = {r.doc_id: r.text for r in done.collect()}
+    assert got == {1: rows[0][1], 2: f"x {marks}", 3: None, 4: "", 6: marks}  # half of the è is known from before

@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 import tiktoken
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from tablecraft.llm import bytepairs, ngrams, outliers, quality, tiling, tokenfiles, warc
 
@@ -63,6 +64,22 @@ def test_token_files_follow_document_order(spark, tmp_path):
     assert all(b[1] == a[1] + a[2] for a, b in zip(got, got[1:])) and got[2][3] == got[3][3]
 
 
+def test_files_are_read_by_many_tasks_and_ids_alone(spark, tmp_path, monkeypatch):
+    pages = spark.createDataFrame([(i, "u", f"page {i} " * 50) for i in range(400)], "page_id long, url string, html string").repartition(20)
+    archives = warc.read_archives(warc.write_archives(pages, f"{tmp_path}/a"))
+    assert archives.select(F.spark_partition_id()).distinct().count() > 10 and archives.count() == 400
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    docs = spark.createDataFrame([(3 * i, f"number {i} " * (i % 5)) for i in range(400)], "doc_id long, text string")
+    shards = tokenfiles.write_tokens(docs, f"{tmp_path}/t", path, shard_bytes=300)
+    read = tokenfiles.read_tokens(shards)
+    assert shards.count() > 10 and read.select(F.spark_partition_id()).distinct().count() > 5
+    monkeypatch.setattr(tokenfiles.Shard, "ids", property(lambda _: pytest.fail("a lookup reads one document")))
+    known = Tokenizer.from_file(path)
+    for i in (0, 4, 7, 399):
+        assert tokenfiles.find_document(shards, 3 * i).tolist() == known.encode(f"number {i} " * (i % 5), add_special_tokens=False).ids + [2]
+    assert tokenfiles.find_document(shards, 4) is None and tokenfiles.find_document(shards, -1) is None
+
+
 def test_reordered_items_are_found(spark):
     parts = ["one two three four five six", "red green blue black white grey", "oak elm ash fir yew pine"]
     items = spark.createDataFrame([(1, ". ".join(parts)), (2, None), (3, "too short")], "item_id long, text string")
@@ -100,6 +117,19 @@ def test_texts_of_small_groups_are_judged_by_wider_ones(spark):
     assert {i for i, r in got.items() if not r.kept} == {103, 104, 105}
 
 
+def test_distances_change_smoothly_with_the_size_of_a_group(spark):
+    draw = random.Random(12)
+    text = lambda letters: " ".join("".join(draw.choices(letters, k=draw.randint(2, 8))) for _ in range(80))
+    rows = [(i, text("abcdefghij"), "en", "a") for i in range(200)] + [(i, text("abcdefgHIJ"), "en", "b") for i in range(200, 242)]
+    docs = spark.createDataFrame([(i, t, lang, source, "old", 1.0) for i, t, lang, source in rows], "doc_id long, text string, lang string, source string, kept string, `a.b` double")
+    def distance(size: int) -> float:
+        done = outliers.judge_texts(docs.where(F.col("doc_id") < 200 + size), keep=("doc_id", "kept", "a.b"))
+        assert done.columns == ["doc_id", "a.b", *outliers.RESULTS]
+        return done.where("doc_id = 205").first().distance
+    few, some, more = map(distance, (38, 40, 42))
+    assert abs(some - few) < 0.35 * some and abs(more - some) < 0.35 * some
+
+
 def test_language_scores_prefer_known_pairs(spark):
     rows = [(i, "the rain fell on stone", False) for i in range(30)] + [(31, "The RAIN fell", True), (32, "fell the rain", True), (33, None, None)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, held boolean")
