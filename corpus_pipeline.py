@@ -12,7 +12,7 @@ from __future__ import annotations
 import functools
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablecraft.llm import bytepairs, fingerprints, quality, suffixes, tiling
@@ -32,8 +32,8 @@ def keeps_columns(stage):
 def good_documents(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Documents that the quality model, trained on the labelled ones among them, finds good."""
     labels = spark.read.parquet(os.path.join(tables, "labels.parquet"))
-    scored = quality.score_quality(docs, quality.train(docs, labels))
-    return scored.where(F.col("score") >= quality.GOOD)
+    model = quality.train(docs, labels)
+    return quality.score_quality(docs, model).where(F.col("score") >= model.cut)
 
 
 @keeps_columns
@@ -42,12 +42,28 @@ def distinct_documents(spark: SparkSession, docs: DataFrame, tables: str) -> Dat
     return fingerprints.one_of_each_group(docs)
 
 
+def whole_characters(text: Column) -> Column:
+    """UTF-8 text without the halves of characters that were cut; replacement characters of the text itself stay."""
+    escape, halved = chr(0xE000), chr(0xFFFD)
+    for old, new in ((escape, escape + "0"), (halved, escape + "1")):
+        text = F.replace(text, F.lit(old), F.lit(new))
+    text = F.replace(F.make_valid_utf8(text), F.lit(halved), F.lit(""))
+    for old, new in ((escape + "1", halved), (escape + "0", escape)):
+        text = F.replace(text, F.lit(old), F.lit(new))
+    return text
+
+
 @keeps_columns
 def new_strings(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Documents without the strings that earlier ones hold; characters cut in half go too."""
-    done = suffixes.remove_repeated_strings(docs, keep=tuple(c for c in docs.columns if c not in ("doc_id", "text", "n_chars")))
-    text = F.replace(F.make_valid_utf8(F.col("kept").cast("string")), F.lit("�"), F.lit(""))
-    return done.withColumn("text", text).withColumn("n_chars", F.length("text").cast("long"))
+    """Documents without the strings that earlier ones hold; those of which nothing is left go.
+
+    A document that had no text stays as it is.
+    """
+    kept = tuple(c for c in docs.columns if c not in ("doc_id", "text", "n_chars"))
+    done = suffixes.remove_repeated_strings(docs.withColumn("missing", F.col("text").isNull()), keep=(*kept, "missing"))
+    text = F.when(~F.col("missing"), whole_characters(F.col("kept").cast("string")))
+    return (done.withColumn("text", text).where((F.col("n_removed") == 0) | (F.col("text") != ""))
+            .withColumn("n_chars", F.length("text").cast("long")))
 
 
 @keeps_columns
