@@ -68,6 +68,20 @@ def sort_with_position(df: DataFrame, order: list[Column], name: str = "position
     return rows.join(F.broadcast(offsets), "_part").select((F.col("_row") + F.col("_offset")).alias(name), *df.columns)
 
 
+def running_totals(df: DataFrame, group: str, order: str, cols: list[str]) -> DataFrame:
+    """``df`` with each of ``cols`` summed up to and including its row, in order within its group.
+
+    ``order`` must not repeat in a group.  Rows are sorted into partitions once; sums inside a partition start from the totals of
+    those before, so no task needs a whole group.
+    """
+    rows = checkpointed(df.orderBy(group, order)).withColumn("_part", F.spark_partition_id())
+    parts = rows.groupBy(group, "_part").agg(*[F.sum(c).alias(f"_{c}") for c in cols])
+    earlier = Window.partitionBy(group).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    before = parts.select(F.col(group), "_part", *[F.coalesce(F.sum(f"_{c}").over(earlier), F.lit(0)).alias(f"_{c}") for c in cols])
+    inside = Window.partitionBy(group, "_part").orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
+    return rows.join(before, [group, "_part"]).select(*[(F.sum(c).over(inside) + F.col(f"_{c}")).alias(c) if c in cols else F.col(c) for c in df.columns])
+
+
 def read_with_position(spark: SparkSession, path: str, name: str = "position") -> DataFrame:
     """Read a folder written by ``write_sorted`` and add the 1-based global position.
 

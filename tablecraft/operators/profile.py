@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, NumericType, StringType
 
+from tablecraft.operators.ordering import running_totals
 from tablecraft.sources.storage import checkpointed
 
 #: Classes whose histogram edges are sent to every task; with 20 columns they take about 3 MB.
@@ -159,6 +160,32 @@ def target_rate(df: DataFrame, cols: list[str], target: str) -> DataFrame:
         (F.stddev_samp("_y") / F.sqrt(F.count(F.lit(1)))).alias("se"))
 
 
+def distribution_shift(a: DataFrame, b: DataFrame, categorical: list[str], numeric: list[str]) -> DataFrame:
+    """How far each column's values in ``b`` are spread differently than in ``a``.
+
+    Returns ``column``, the shares of missing values ``a_missing`` and ``b_missing`` (NULL or NaN; NULL for an empty table), and ``distance``
+    of the values present: half the summed differences of the shares of each value (categorical), or the
+    greatest difference of the shares up to any value (numeric).  It is NULL if a table has no value.
+    """
+    def values(df: DataFrame, side: str) -> DataFrame:
+        other = F.lit(0).cast("bigint")
+        texts = long_form(df, categorical).select("column", F.col("value").alias("text"), F.lit(None).cast("double").alias("number"))
+        numbers = long_form(df, numeric, as_text=False).select("column", F.lit(None).cast("string").alias("text"), F.nanvl("value", F.lit(None).cast("double")).alias("number"))
+        return texts.union(numbers).groupBy("column", "text", "number").agg(F.count(F.lit(1)).alias("n")).select(
+            "column", "text", "number", *[F.col("n").alias(s) if s == side else other.alias(s) for s in ("a", "b")])
+
+    counts = checkpointed(values(a, "a").union(values(b, "b")).groupBy("column", "text", "number").agg(F.sum("a").alias("a"), F.sum("b").alias("b")))
+    missing = F.col("text").isNull() & F.col("number").isNull()
+    part = lambda side, some: F.sum(F.when(some, F.col(side)).otherwise(0))
+    totals = counts.groupBy("column").agg(*[part(s, missing).alias(f"{s}_gone") for s in "ab"], *[part(s, ~missing).alias(f"{s}_there") for s in "ab"])
+    apart = F.abs(F.try_divide("a", "a_there") - F.try_divide("b", "b_there"))
+    by_value = counts.where("text IS NOT NULL").join(totals, "column").groupBy("column").agg((F.sum(apart) / 2).alias("distance"))
+    up_to = running_totals(counts.where("number IS NOT NULL").select("column", "number", "a", "b"), "column", "number", ["a", "b"])
+    by_number = up_to.join(totals, "column").groupBy("column").agg(F.max(apart).alias("distance"))
+    return totals.join(by_value.union(by_number), "column", "left").select(
+        "column", *[F.try_divide(f"{s}_gone", F.col(f"{s}_gone") + F.col(f"{s}_there")).alias(f"{s}_missing") for s in "ab"], "distance")
+
+
 def density(df: DataFrame, col: str, points: int = 50, bandwidth: float | None = None) -> DataFrame:
     """Gaussian kernel density on ``points`` equally spaced points from min to max.
 

@@ -23,6 +23,7 @@ from tablecraft.ml.folds import validate_boosting, validate_forest
 from tablecraft.ml.metrics import class_metrics, exact_auc
 from tablecraft.operators import cleaning
 from tablecraft.operators.joins import lookup
+from tablecraft.operators.ordering import sort_with_position
 from tablecraft.operators.sampling import hash_split
 from tablecraft.plans.passengers import (CABIN_PARTS, ID, MISSING_CABIN, NUMERIC, SPENDS, TARGET, age_as_int,
                                          test_table, train_table)
@@ -277,6 +278,36 @@ def tune_passenger_forest(spark: SparkSession, tables: str, out: str, trees: tup
     return spark.createDataFrame([(n, auc, n == best) for n, auc in scores], "trees int, mean_auc double, chosen boolean")
 
 
+#: The raw column behind each group of cleaned ones.
+RAW_COLUMNS = {c: [c] for c in ("home_planet", "cryo_sleep", "destination", "age", "vip", *SPENDS)} | {"cabin": ["cabin_deck", "cabin_side"]}
+
+
+def passenger_feature_importance(spark: SparkSession, tables: str, turns: int = 5, seed: int = 1) -> DataFrame:
+    """How much held-out AUC the forest loses when the values of one raw column are exchanged among the passengers.
+
+    In each turn the passengers stand in a random circle and take every value from the next one.  All columns and turns are
+    scored in one pass.
+    """
+    rows, _ = cleaned(*typed(train_table(spark, tables), test_table(spark, tables)))
+    rows = models.with_label(with_part(rows), TARGET)
+    model = models.train(rows.where("part = 'train'"), feat.feature_stages(), models.forest())
+    own = [c for cols in RAW_COLUMNS.values() for c in cols]
+    held_out = checkpointed(rows.where("part = 'test'").select("label", ID, *own))
+    n, everything = held_out.count(), held_out.select(F.lit("").alias("column"), F.lit(0).alias("turn"), "label", *own)
+    for turn in range(turns if n else 0):
+        circle = sort_with_position(held_out, [F.xxhash64(F.lit(seed), F.lit(turn), ID), F.col(ID)])
+        given = circle.select((F.col("position") % n + 1).alias("position"), F.struct(*own).alias("given"))
+        mixed = circle.join(given, "position").withColumn("column", F.explode(F.array(*map(F.lit, RAW_COLUMNS))))
+        raw = {c: name for name, cols in RAW_COLUMNS.items() for c in cols}
+        everything = everything.union(mixed.select("column", F.lit(turn), "label", *[
+            F.when(F.col("column") == raw[c], F.col("given")[c]).otherwise(F.col(c)).alias(c) for c in own]))
+    areas = checkpointed(exact_auc(models.predict(model, everything, ["column", "turn", "label"]), "label", "probability", by=["column", "turn"]))
+    names = spark.createDataFrame([(c,) for c in RAW_COLUMNS], "column string")
+    whole = areas.where("column = ''").agg(F.max("auc").alias("auc"))  # one row
+    return (names.crossJoin(F.broadcast(whole)).join(areas.groupBy("column").agg(F.avg("auc").alias("shuffled_auc")), "column", "left")
+            .withColumn("importance", F.col("auc") - F.col("shuffled_auc")))
+
+
 # --- single feature steps --------------------------------------------------------------
 
 

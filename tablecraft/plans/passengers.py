@@ -147,6 +147,18 @@ def passenger_split_counts(spark: SparkSession, tables: str) -> DataFrame:
     return profile.split_counts(train=train_table(spark, tables), test=test_table(spark, tables))
 
 
+def passenger_drift_report(spark: SparkSession, tables: str) -> DataFrame:
+    """Each column's spread in the test table against the training table, to see whether a model still fits.
+
+    Passengers count once; a cabin is compared by its deck and its side.
+    """
+    pieces = F.split("cabin", "/")
+    parts = [t.dropDuplicates([ID]).withColumns({"cabin_deck": F.get(pieces, 0), "cabin_side": F.get(pieces, 2)})
+             for t in (train_table(spark, tables), test_table(spark, tables))]
+    found = profile.distribution_shift(*parts, ["home_planet", "cryo_sleep", "cabin_deck", "cabin_side", "destination", "vip"], NUMERIC)
+    return found.withColumnsRenamed({"a_missing": "train_missing", "b_missing": "test_missing"})
+
+
 # --- samples and splits ----------------------------------------------------------------
 
 

@@ -184,6 +184,48 @@ def cancelled_share_by_stock_code(spark: SparkSession, tables: str) -> DataFrame
     ).withColumn("cancelled_share", F.try_divide(F.col("cancelled_units").cast("double"), F.col("units").cast("double")))
 
 
+#: Days in a span of the forecast, how many spans it looks back, and the weights it chooses from for each span further back.
+SPAN_DAYS, SPANS, FADING = 28, 13, (0.3, 0.5, 0.7, 0.85, 1.0)
+
+
+def span_forecast(sold: DataFrame, key: str) -> DataFrame:
+    """``key`` and ``expected`` units of the next span from ``key``, ``ago`` (1 for the latest span) and ``units``.
+
+    The forecast is a mean of the spans since a product's first sale, older ones counting less.  How much less is
+    chosen by how well the latest span would have been foretold from those before it.
+    """
+    spans = F.transform(F.sequence(F.lit(1), F.lit(SPANS)), lambda i: F.coalesce(F.element_at("by_span", i), F.lit(0)).cast("double"))
+    history = checkpointed(sold.groupBy(key, "ago").agg(F.sum("units").alias("units")).groupBy(key).agg(
+        F.map_from_entries(F.collect_list(F.when(F.col("ago") <= SPANS, F.struct(F.col("ago").cast("int"), "units")))).alias("by_span"),
+        F.least(F.max("ago"), F.lit(SPANS)).cast("int").alias("length")).select(key, spans.alias("u"), "length"))
+
+    def mean(fading: float, skip: int) -> Column:
+        weight = lambda i: F.when(i + skip < F.col("length"), F.pow(F.lit(fading), i)).otherwise(0.0)
+        values = F.slice("u", skip + 1, SPANS - skip)
+        total = lambda xs: F.aggregate(xs, F.lit(0.0), lambda a, x: a + x)
+        return F.try_divide(total(F.transform(values, lambda x, i: x * weight(i))), total(F.transform(values, lambda x, i: weight(i))))
+
+    errors = history.agg(*[F.sum(F.pow(mean(f, 1) - F.col("u")[0], 2)).alias(str(i)) for i, f in enumerate(FADING)]).first()
+    best = min(range(len(FADING)), key=lambda i: (errors[i] is None, errors[i]))
+    return history.select(key, mean(FADING[best], 0).alias("expected"))
+
+
+def forecast_product_demand(spark: SparkSession, tables: str) -> DataFrame:
+    """Units each product will sell in the four weeks after the last sale, with a test on the last four weeks.
+
+    ``backtest`` foretells the last four weeks from earlier sales alone; ``sold`` is what was sold then.
+    """
+    sales = checkpointed(retail_lines(spark, tables).distinct().where(F.col("quantity").isNotNull() & ~cancelled()).select(
+        F.upper(F.trim("stock_code")).alias("product_code"), F.to_date(invoice_ts()).alias("day"), F.col("quantity").alias("units")).where("day IS NOT NULL"))
+    last = sales.agg(F.max("day")).first()[0]
+    ago = F.floor(F.datediff(F.lit(last).cast("date"), "day") / SPAN_DAYS)
+    dated = sales.withColumn("ago", ago + 1)
+    sold = dated.groupBy("product_code").agg(F.coalesce(F.sum(F.when(F.col("ago") == 1, F.col("units"))), F.lit(0)).cast("bigint").alias("sold"))
+    earlier = span_forecast(dated.where("ago > 1").withColumn("ago", F.col("ago") - 1), "product_code")
+    return (sold.join(earlier.withColumnRenamed("expected", "backtest"), "product_code", "left")
+            .join(span_forecast(dated, "product_code").withColumnRenamed("expected", "forecast"), "product_code"))
+
+
 # --- expected results as DuckDB SQL ------------------------------------------------
 
 BUILD_SALES_MART_SQL = f"""
