@@ -73,7 +73,10 @@ def replaces_output(job):
 
 
 def completed_runs(spark: SparkSession, out_dir: str) -> DataFrame | None:
-    """``run`` (folder name) and ``finished`` (nanoseconds since 1970) of every complete run into ``out_dir``, or None before the first."""
+    """The list of complete outputs in ``out_dir``, or None before the first.
+
+    For jobs it holds ``run`` (folder name) and ``finished`` (nanoseconds since 1970).
+    """
     try:
         return spark.read.parquet(f"{out_dir.rstrip('/')}/completed")
     except AnalysisException as error:

@@ -8,7 +8,8 @@ running values (update mode); the sink appends them to a change log,
 current table is the value of each key from its latest batch: a batch replayed
 after a failure writes a second attempt with the same values, which the fold
 absorbs.  Only changed keys are written per batch, so the output per batch does
-not grow with the total number of keys.
+not grow with the total number of keys.  Every ``FOLD_EVERY`` batches the current table is stored as a snapshot,
+so a reader needs one snapshot and the batches after it, however long the log is.
 """
 
 from __future__ import annotations
@@ -20,6 +21,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
+from tablecraft.sources.storage import completed_runs
+
 
 def folder_stream(spark: SparkSession, folder: str, schema: StructType, file_glob: str | None = None,
                   max_files_per_trigger: int | None = None) -> DataFrame:
@@ -34,6 +37,10 @@ def folder_stream(spark: SparkSession, folder: str, schema: StructType, file_glo
     return reader.parquet(f"{folder.rstrip('/')}/{{{file_glob}}}" if file_glob else folder)
 
 
+#: Batches after which the change log is folded into a snapshot.
+FOLD_EVERY = 20
+
+
 def _log_schema(agg_schema: StructType) -> StructType:
     return StructType(list(agg_schema.fields) + [StructField("batch_id", LongType()),
                                                   StructField("attempt", StringType())])
@@ -55,6 +62,11 @@ def start_running_aggregate(stream: DataFrame, keys: list[str], aggs: list[Colum
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("errorifexists").parquet(f"{changes}/batch_id={batch_id}/attempt=a{uuid.uuid4().hex}")
+        if (batch_id + 1) % FOLD_EVERY == 0:
+            folder = f"snapshot-{uuid.uuid4().hex}"
+            current_table(batch.sparkSession, out_dir, keys, agg.schema).write.mode("errorifexists").parquet(f"{out_dir}/{folder}")
+            done = batch.sparkSession.createDataFrame([(folder, batch_id)], "folder string, last bigint")
+            done.coalesce(1).write.mode("append").parquet(f"{out_dir}/completed")
 
     writer = (agg.writeStream.outputMode("update").foreachBatch(write_batch)
               .option("checkpointLocation", f"{out_dir}/checkpoint"))
@@ -67,7 +79,11 @@ def start_running_aggregate(stream: DataFrame, keys: list[str], aggs: list[Colum
 
 def current_table(spark: SparkSession, out_dir: str, keys: list[str], agg_schema: StructType) -> DataFrame:
     """The running aggregate as a table: each key's values from its latest batch."""
-    log = spark.read.schema(_log_schema(agg_schema)).parquet(f"{out_dir}/changes")
+    log = spark.read.schema(_log_schema(agg_schema)).parquet(f"{out_dir}/changes").drop("attempt")
+    if snapshots := completed_runs(spark, out_dir):
+        latest = snapshots.agg(F.max_by(F.struct("folder", "last"), "last").alias("s")).first()["s"]
+        stored = spark.read.schema(agg_schema).parquet(f"{out_dir}/{latest['folder']}").withColumn("batch_id", F.lit(latest["last"]))
+        log = log.where(F.col("batch_id") > latest["last"]).unionByName(stored)
     values = [f.name for f in agg_schema.fields if f.name not in keys]
     latest = F.max_by(F.struct(*values), F.col("batch_id")).alias("_v")
     return log.groupBy(*keys).agg(latest).select(*keys, *[F.col(f"_v.{v}").alias(v) for v in values])

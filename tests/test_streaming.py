@@ -1,12 +1,15 @@
 """Running aggregates equal the batch answer for any batching, after stops and replays."""
 
+import glob
 import os
+import re
 import shutil
 
 import pyarrow.parquet as pq
+from pyspark.sql import functions as F
 
 from tablecraft.plans import corpus, retail
-from tablecraft.streaming import jobs
+from tablecraft.streaming import jobs, running
 from tests.compare import assert_same_bag
 
 
@@ -66,3 +69,36 @@ def test_stream_reads_a_table_stored_as_a_folder(spark, odd, tmp_path):
     got = {r.word: r["count"] for r in jobs.stream_word_count(spark, str(tmp_path), out_dir=f"{tmp_path}/out").collect()}
     want = {r.word: r["count"] for r in jobs.stream_word_count(spark, odd, out_dir=f"{tmp_path}/file").collect()}
     assert got == want and got
+
+
+def test_results_read_one_snapshot_and_the_batches_after_it(spark, tmp_path, monkeypatch, capsys):
+    monkeypatch.setattr(running, "FOLD_EVERY", 4)
+    folder, out = f"{tmp_path}/in", f"{tmp_path}/out"
+    for i in range(10):
+        spark.createDataFrame([("a", i), (f"k{i}", 1)], "k string, v long").coalesce(1).write.mode("append").parquet(folder)
+    stream = running.folder_stream(spark, folder, spark.createDataFrame([], "k string, v long").schema, max_files_per_trigger=1)
+    table = running.run_running_aggregate(stream, ["k"], [F.sum("v").alias("v")], out)
+    assert {r.k: r.v for r in table.collect()} == {"a": 45} | {f"k{i}": 1 for i in range(10)}
+    table.explain()
+    plan = capsys.readouterr().out
+    assert re.search(r"PartitionFilters: \[[^]]*batch_id#\d+L? > 7", plan)
+    assert len({f.rsplit("/", 2)[1] for f in table.inputFiles() if "/snapshot-" in f}) == 1
+
+
+def test_orders_are_the_same_however_their_parts_arrive(spark, tmp_path):
+    # Made-up orders: 1 is complete, 2 lacks a header, 3 lacks items; copies come late.
+    lines = [(10, 1, 2.5), (11, 1, 4.0), (12, 2, 1.0)]
+    headers = [(1, " 2023-05-04 10:00:00"), (3, "soon")]
+    def arrive(name, rows, schema):
+        spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(f"{tmp_path}/in/{name}.parquet")
+    item, header = "item_id long, order_id long, subtotal double", "order_id long, order_date string"
+    arrive("order_lines", lines[:1], item)
+    arrive("order_headers", headers[1:], header)
+    run = lambda: {r.order_id: (str(r.ordered_at), r.items, float(r.revenue)) for r in jobs.stream_order_totals(spark, f"{tmp_path}/in", f"{tmp_path}/out").collect()}
+    assert run() == {}
+    arrive("order_headers", headers[:1] * 2, header)
+    assert run() == {1: ("2023-05-04 10:00:00", 1, 2.5)}
+    arrive("order_lines", lines[::-1], item)
+    assert run() == run() == {1: ("2023-05-04 10:00:00", 2, 6.5)}
+    waiting = sorted(glob.glob(f"{tmp_path}/out/waiting/tablecraft/orders/*"), key=os.path.getmtime)[-1]
+    assert {tuple(r) for r in spark.read.parquet(waiting).collect()} == {(2, "header"), (3, "items")}
