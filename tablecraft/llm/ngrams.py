@@ -1,14 +1,18 @@
-"""Scoring texts by how likely a word-pair model of the corpus finds them.
-
-The model mixes three estimates of a token after the one before: a uniform one, its share of
-all training tokens, and its share of the tokens that followed the same word.  The weights of
-the mixture depend on how often the word before was seen (in buckets of powers of two).
-They are learned by expectation-maximisation on held-out counts: each training token is
-judged with its own occurrence taken out of all counts (deleted interpolation).  For that,
-tokens are tallied by their rounded estimates, a table whose size does not grow with the corpus.
-
-A token is a word, A-Z read as a-z, or the end of a text, which also stands before its first
-word.  A missing or empty text is its end alone.  Documents without an id are never held out.
+"""Scoring texts by how likely a word-triple model of the corpus finds them.
+
+The model mixes four estimates of a token: a uniform one, its share of all training tokens,
+its share of the tokens that followed the same word, and its share of those that followed the
+same two words.  The weights of the mixture depend on how often the two words before were
+seen together or, where they were seen once at most, on how often the last of them was (in
+buckets of powers of two).  They are learned by expectation-maximisation on held-out counts:
+each training token is judged with its own occurrence taken out of all counts (deleted
+interpolation).  Contexts seen once thus carry no weight, and a text that occurs only once
+gains nothing from its own words.  For learning, tokens are tallied by their rounded
+estimates, with the mean of each in a cell: a table whose size does not grow with the corpus.
+
+A token is a word, A-Z read as a-z, or the end of a text, which also stands twice before its
+first word.  A missing or empty text is its end alone.  Repeated rows count each time and get
+equal scores.  Documents without an id are never held out.  An empty table gives an empty result.
 """
 
 from __future__ import annotations
@@ -24,56 +28,70 @@ from tablecraft.llm.blocks import Block, answer_bytes, answer_values, ask, in_bl
 from tablecraft.llm.hashing import BASE, U, mix
 
 ENDING = U(0x5EED0FE2D0F7E875)
-PAIR_BITS = 48
-#: Rounded estimates: half powers of two, down to 2**-39, and 0 for none.
-STEPS = 80
+RUN_BITS = 48
+#: Rounded estimates: powers of two, down to 2**-38, and 0 for none.
+STEPS = 40
+#: Buckets of counts of one kind of context.
+BUCKETS = 65
+#: Logarithms of estimates are added up as integers in this fraction of a power of two, so that their order does not matter.
+FRACTION = 1024
 ROUNDS = 60
+CELLS = "cell long, n long, single long, pair long, triple long"
 
 
 def tokens(block: Block):
-    """Row, hash and pair key of every token."""
+    """Row and hash of every token, whether it is the first of its row, and the keys of the pair and the triple that it ends."""
     words, _, _, first = block.words(lower=True)
     size = np.diff(first)
     row = np.repeat(np.arange(len(size)), size + 1)
     found = np.full(len(row), ENDING)
     found[np.arange(len(words)) + np.repeat(np.arange(len(size)), size)] = words
+    opening = np.diff(row, prepend=-1) != 0
     before = np.concatenate([[ENDING], found[:-1]])
-    return row, found, mix(before * U(BASE) + found) >> U(64 - PAIR_BITS)
+    pair = mix(before * U(BASE) + found)
+    second = np.where(opening, ENDING, np.concatenate([[ENDING], before[:-1]]))
+    return row, found, opening, pair >> U(64 - RUN_BITS), mix(mix(pair ^ ENDING) * U(BASE) + second) >> U(64 - RUN_BITS)
 
 
-def rounded(share: np.ndarray) -> np.ndarray:
-    out = np.zeros(len(share), np.int64)
+def logs(share: np.ndarray) -> np.ndarray:
+    """Negative binary logarithms in fractions, and -1 for 0."""
+    out = np.full(len(share), -1)
     some = share > 0
-    out[some] = np.clip(np.rint(-2 * np.log2(share[some])) + 1, 1, STEPS - 1)
+    out[some] = np.rint(-FRACTION * np.log2(share[some]))
     return out
 
 
-def bucket_of(count: np.ndarray) -> np.ndarray:
-    """0 for a word never seen, else one more than the power of two below its count."""
-    return np.frexp(count.astype(float))[1]
+def rounded(log: np.ndarray) -> np.ndarray:
+    return np.where(log < 0, 0, np.clip((log + FRACTION // 2) // FRACTION + 1, 1, STEPS - 1))
+
 
+def bucket_of(two: np.ndarray, one: np.ndarray) -> np.ndarray:
+    """The bucket of a context, from the counts of the two words before and of the last of them."""
+    power = lambda count: np.frexp(np.maximum(count, 1).astype(float))[1]
+    return np.where(two > 1, power(two), BUCKETS + power(one))
 
-def learn_weights(cells: np.ndarray, n: np.ndarray, vocabulary: int) -> np.ndarray:
-    """Weights of the three estimates for each bucket, from tallied held-out tokens.
+
+def learn_weights(cells: np.ndarray, n: np.ndarray, sums: list[np.ndarray], vocabulary: int) -> np.ndarray:
+    """Weights of the four estimates for each bucket, from tallied held-out tokens and the sums of their logarithms.
 
     A bucket without tokens takes the weights of all buckets together.
     """
-    bucket, pair, single = cells // STEPS**2, cells // STEPS % STEPS, cells % STEPS
-    value = lambda q: np.where(q > 0, 2.0 ** (-(q - 1) / 2), 0)
-    estimates = np.stack([np.full(len(cells), 1 / (vocabulary + 1)), value(single), value(pair)])
+    bucket, *shares = np.unravel_index(cells, (2 * BUCKETS, STEPS, STEPS, STEPS))
+    values = [np.where(q > 0, 2.0 ** (-log / (n * FRACTION)), 0) for q, log in zip(shares, sums)]
+    estimates = np.stack([np.full(len(cells), 1 / (vocabulary + 1)), *values])
 
     def fit(some: np.ndarray) -> np.ndarray:
-        weights = np.full(3, 1 / 3)
+        weights, given, times = np.full(4, 1 / 4), estimates[:, some], n[some]
         for _ in range(ROUNDS):
-            parts = weights[:, None] * estimates[:, some]
-            weights = (parts / parts.sum(0) * n[some]).sum(1)
+            parts = weights[:, None] * given
+            weights = (parts / parts.sum(0) * times).sum(1)
             weights = np.maximum(weights / weights.sum(), 1e-9)
         return weights / weights.sum()
 
     if not n.sum():
-        return np.tile([1.0, 0, 0], (65, 1))
+        return np.tile([1.0, 0, 0, 0], (2 * BUCKETS, 1))
     everything = fit(n > 0)
-    return np.stack([fit(some) if (some := bucket == b).any() else everything for b in range(65)])
+    return np.stack([fit(some) if (some := bucket == b).any() else everything for b in range(2 * BUCKETS)])
 
 
 def score_texts(docs: DataFrame, held_out: str, key: str = "doc_id", text: str = "text",
@@ -93,49 +111,57 @@ def score_texts(docs: DataFrame, held_out: str, key: str = "doc_id", text: str =
         return send(block.table["_block"][0].as_py(), found, [count], bits, buckets)
 
     def singles(table: pa.Table) -> pa.Table:
-        row, found, _ = tokens(block := Block(table, "id", "text"))
+        row, found, *_ = tokens(block := Block(table, "id", "text"))
         return counted(found, row, block, 64)
 
     def pairs(table: pa.Table) -> pa.Table:
-        row, _, pair = tokens(block := Block(table, "id", "text"))
-        return counted(pair, row, block, PAIR_BITS)
+        row, _, _, pair, _ = tokens(block := Block(table, "id", "text"))
+        return counted(pair, row, block, RUN_BITS)
+
+    def triples(table: pa.Table) -> pa.Table:
+        row, *_, triple = tokens(block := Block(table, "id", "text"))
+        return counted(triple, row, block, RUN_BITS)
 
     def add(groups: np.ndarray, values: list[np.ndarray]) -> np.ndarray:
         return np.add.reduceat(values[0].astype(np.uint64), groups)
 
     def counts(block: Block, answers: pa.Table):
-        """Of every token: its row, count, the count of the token before and of both; and the corpus totals."""
-        row, found, pair = tokens(block)
-        single = replies(answers, 0, buckets)[np.unique(found, return_inverse=True)[1]].astype(np.int64)
-        both = replies(answers, buckets, 2 * buckets)[np.unique(pair, return_inverse=True)[1]].astype(np.int64)
+        """Of every token: its row and the counts of it, of the last word before it, of the pair that it ends, of the two
+        words before it and of the triple that it ends; and the corpus totals."""
+        row, found, opening, pair, triple = tokens(block)
+        single, two, three = (replies(answers, i * buckets, (i + 1) * buckets)[np.unique(keys, return_inverse=True)[1]].astype(np.int64)
+                              for i, keys in enumerate((found, pair, triple)))
         ending = single[-1]  # the last token ends a text
-        total, distinct = replies(answers, 2 * buckets, 2 * buckets + 1).astype(np.int64)
-        return row, single, np.concatenate([[ending], single[:-1]]), both, total, distinct
+        before = np.concatenate([[ending], single[:-1]])
+        context = np.where(opening, ending, np.concatenate([[ending], two[:-1]]))
+        total, distinct = replies(answers, 3 * buckets, 3 * buckets + 1).astype(np.int64)
+        return row, single, before, two, context, three, total, distinct
 
     def tally(table: pa.Table, answers: pa.Table) -> pa.Table:
         if not table.num_rows:
-            return pa.table({"cell": pa.array([], pa.int64()), "n": pa.array([], pa.int64())})
+            return pa.table({c: pa.array([], pa.int64()) for c in ("cell", "n", "single", "pair", "triple")})
         block = Block(table, "id", "text")
-        row, single, before, both, total, _ = counts(block, answers)
+        row, *known, total, _ = counts(block, answers)
         some = ~block.table["held"].to_numpy()[row]
-        single, before, both = single[some] - 1, before[some] - 1, both[some] - 1
-        cell = (bucket_of(before) * STEPS + rounded(both / np.maximum(before, 1))) * STEPS + rounded(single / max(total - 1, 1))
-        cell, n = np.unique(cell, return_counts=True)
-        return pa.table({"cell": cell.astype(np.int64), "n": n})
+        single, before, two, context, three = (x[some] for x in known)
+        found = [logs((part - 1) / np.maximum(whole - 1, 1)) for part, whole in ((single, total), (two, before), (three, context))]
+        cell, which, n = np.unique(np.ravel_multi_index((bucket_of(context, before), *map(rounded, found)), (2 * BUCKETS, STEPS, STEPS, STEPS)),
+                                   return_inverse=True, return_counts=True)
+        sums = (np.bincount(which, weights=x, minlength=len(cell)).astype(np.int64) for x in found)
+        return pa.table({"cell": cell.astype(np.int64), "n": n, **dict(zip(("single", "pair", "triple"), sums))})
 
     def weights(table: pa.Table) -> pa.Table:
-        got = learn_weights(table["cell"].to_numpy(), table["n"].to_numpy(), table["distinct"][0].as_py())
+        got = learn_weights(table["cell"].to_numpy(), table["n"].to_numpy(), [table[c].to_numpy() for c in ("single", "pair", "triple")],
+                            table["distinct"][0].as_py())
         return pa.table({"weights": pa.array([got.tobytes()], pa.binary())})
 
     def score(table: pa.Table, answers: pa.Table) -> pa.Table:
         block = Block(table, "id", "text")
-        row, single, before, both, total, distinct = counts(block, answers)
+        row, single, before, two, context, three, total, distinct = counts(block, answers)
         mixed = np.frombuffer(next(r for b, r in zip(answers["bucket"].to_pylist(), answers["reply"].to_pylist())
-                                   if b > 2 * buckets)).reshape(-1, 3)[bucket_of(before)]
+                                   if b > 3 * buckets)).reshape(-1, 4)[bucket_of(context, before)]
         chance = (mixed[:, 0] / (distinct + 1) + mixed[:, 1] * single / max(total, 1)
-                  + mixed[:, 2] * both / np.maximum(before, 1))
-        # A context never seen has no pairs; its share goes to the other two estimates.
-        chance = np.where(before > 0, chance, chance / np.maximum(mixed[:, 0] + mixed[:, 1], 1e-12))
+                  + mixed[:, 2] * two / np.maximum(before, 1) + mixed[:, 3] * three / np.maximum(context, 1))
         n = len(block.ids)
         of = lambda x: np.bincount(row, weights=x, minlength=n)
         size = of(np.ones(len(row)))
@@ -145,7 +171,7 @@ def score_texts(docs: DataFrame, held_out: str, key: str = "doc_id", text: str =
             "base_score": of(np.log10(single + 1)) - size * np.log10(total + distinct + 1), "score": of(np.log10(chance))})
 
     alone = ask(blocks, singles, add, lambda found: [found.sum(), (found > 0).sum()])
-    both = ask(blocks, pairs, add).withColumn("bucket", F.col("bucket") + buckets)
+    runs = [ask(blocks, keys, add).withColumn("bucket", F.col("bucket") + i * buckets) for i, keys in ((1, pairs), (2, triples))]
 
     def sums(table: pa.Table) -> pa.Table:
         got = np.sum([answer_values(x.as_py()).astype(np.int64) for x in table["reply"]], axis=0)
@@ -154,12 +180,12 @@ def score_texts(docs: DataFrame, held_out: str, key: str = "doc_id", text: str =
 
     everywhere = F.explode(F.sequence(F.lit(0), F.lit(buckets - 1))).alias("block")
     totals = alone.where("block = -1").groupBy().applyInArrow(sums, "total long, distinct long, reply binary")
-    answers = alone.where("block >= 0").union(both).union(totals.select(everywhere, F.lit(2 * buckets), "reply"))
-    cells = (blocks.groupBy("_block").cogroup(answers.groupBy("block")).applyInArrow(tally, "cell long, n long")
-             .groupBy("cell").agg(F.sum("n").alias("n")))
+    answers = alone.where("block >= 0").union(runs[0]).union(runs[1]).union(totals.select(everywhere, F.lit(3 * buckets), "reply"))
+    cells = (blocks.groupBy("_block").cogroup(answers.groupBy("block")).applyInArrow(tally, CELLS)
+             .groupBy("cell").agg(*(F.sum(c).alias(c) for c in ("n", "single", "pair", "triple"))))
     learned = (cells.crossJoin(F.broadcast(totals.select("distinct")))  # one row
                .groupBy().applyInArrow(weights, "weights binary"))
-    known = answers.union(learned.select(everywhere, F.lit(2 * buckets + 1), "weights"))
+    known = answers.union(learned.select(everywhere, F.lit(3 * buckets + 1), "weights"))
     out = "id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
     return (blocks.groupBy("_block").cogroup(known.groupBy("block")).applyInArrow(score, out)
             .withColumnRenamed("id", key))

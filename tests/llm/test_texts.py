@@ -3,6 +3,8 @@
 import io
 import os
 import random
+import re
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -138,6 +140,65 @@ def test_language_scores_prefer_known_pairs(spark):
     assert got[31].score > got[32].score and abs(got[31].base_score - got[32].base_score) < 1e-9
 
 
+def plain_scores(texts: list[tuple[str | None, bool]]) -> list[tuple]:
+    """Base and mixture scores by counting in dictionaries; weights are learned from unrounded estimates."""
+    runs = [["<end>", "<end>", *re.findall(r"[^\x20\x09-\x0D]+", (t or "").lower()), "<end>"] for t, _ in texts]
+    one, two, three, after = Counter(), Counter(), Counter(), Counter()
+    for run, (_, held) in zip(runs, texts):
+        for i in range(2, len(run) * (not held)):
+            one[run[i]] += 1
+            two[*run[i - 1:i + 1]] += 1
+            three[*run[i - 2:i + 1]] += 1
+            after[*run[i - 2:i]] += 1
+    total, distinct, learned = one.total(), len(one), {}
+
+    def estimates(run, i, less):
+        share = lambda part, whole: (part - less) / max(whole - less, 1)
+        before, context = one[run[i - 1]], after[*run[i - 2:i]]
+        given = [1 / (distinct + 1), share(one[run[i]], total), share(two[*run[i - 1:i + 1]], before), share(three[*run[i - 2:i + 1]], context)]
+        return ("two", context.bit_length()) if context > 1 else ("one", max(before, 1).bit_length()), np.array(given)
+
+    for run, (_, held) in zip(runs, texts):
+        for i in range(2, len(run) * (not held)):
+            where, given = estimates(run, i, 1)
+            learned.setdefault(where, []).append(given)
+    def fit(given):
+        weights = np.full(4, 1 / 4)
+        for _ in range(60):
+            parts = np.array(given) * weights
+            weights = np.maximum((parts / parts.sum(1, keepdims=True)).mean(0), 1e-9)
+        return weights / weights.sum()
+    everything = fit([g for many in learned.values() for g in many])
+    weights = {where: fit(given) for where, given in learned.items()}
+    out = []
+    for run in runs:
+        found = [estimates(run, i, 0) for i in range(2, len(run))]
+        out.append((len(found), sum(one[w] > 0 for w in run[2:]), total, sum(np.log10((one[w] + 1) / (total + distinct + 1)) for w in run[2:]),
+                    sum(np.log10(weights.get(where, everything) @ given) for where, given in found)))
+    return out
+
+
+@pytest.mark.parametrize("block_bytes", [8 << 20, 3000])
+def test_language_scores_match_plain_counts(spark, block_bytes):
+    draw = random.Random(2)
+    word = lambda: draw.choice(["rain", "Stone", "é", "of", "the", "mill", "river", "leaf"])
+    texts = [(" ".join(word() for _ in range(draw.randint(1, 40))), i % 7 == 2) for i in range(150)]
+    texts += [(None, False), ("", True), ("unseen words only", True), texts[5], texts[5], ("of the mill " * 2000, False)]
+    docs = spark.createDataFrame([(i, *t) for i, t in enumerate(texts)], "doc_id long, text string, held boolean")
+    got = sorted(ngrams.score_texts(docs, "held", block_bytes=block_bytes).collect())
+    for row, want in zip(got, plain_scores(texts), strict=True):
+        assert (row.n_tokens, row.n_known, row.train_tokens) == want[:3]
+        assert row.base_score == pytest.approx(want[3]) and row.score == pytest.approx(want[4], rel=0.05)
+
+
+def test_texts_that_occur_twice_score_higher(spark):
+    draw = random.Random(6)
+    texts = [" ".join(f"w{draw.randrange(300)}" for _ in range(30)) for _ in range(300)]
+    docs = spark.createDataFrame([(i, t, False) for i, t in enumerate(texts + texts[:30])], "doc_id long, text string, held boolean")
+    got = {r.doc_id: r.score for r in ngrams.score_texts(docs, "held").collect()}
+    assert min(got[i] for i in range(30)) > max(got[i] for i in range(30, 300))
+
+
 def test_empty_tables(spark, tmp_path):
     docs = spark.createDataFrame([], DOCS)
     labels = spark.createDataFrame([], "doc_id long, quality int")
