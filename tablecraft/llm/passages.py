@@ -5,8 +5,9 @@ document is an edge, and two edges follow each other where a document continues
 the next.  Edges found once are of no interest.  The repeated ones are cut into nonbranching
 paths: an edge is joined to the next if every occurrence of either is followed or preceded
 by the other, so all occurrences of a path are the same words in full.  Paths are then
-matched by a Spark join, and the smallest coordinate (document id, word number) of a path is
-its source; at every other coordinate its words are removed.
+matched by a Spark join on their words themselves, and the smallest coordinate (document id,
+word number) of a path is its source; at every other coordinate its words are removed.
+Hashes only tell which edges may be repeated, so no collision removes a word.
 
 Missing or repeated values: a missing text has no words; a document without an id counts as
 the last one; rows that share an id are at equal places, so neither removes the other's words.
@@ -25,21 +26,21 @@ from pyspark.sql import functions as F
 from tablecraft.llm.blocks import Block, ask, binaries, covered, gathered, in_blocks, replies, send
 from tablecraft.llm.hashing import U, mix, piece_hash, prefix_sums
 
-PATHS = "_block int, path long, edges int, id long, start int, spots array<long>"
+PATHS = "_block int, words binary, edges int, id long, start int, spots array<long>"
 #: Bits of an edge's hash that are sent. Two edges with equal bits only cut paths shorter.
 EDGE_BITS = 48
+#: The words of so many paths are copied at once.
+PART = 8192
 #: Marks for the word after an edge: the text ends there, or several words follow.
 END, MANY = 0, 1
 
 
 def edges_of(block: Block, window: int):
-    """Running sums of the word hashes, row and first word of every edge, and its 48-bit key."""
+    """Word hashes, first word of each row, row of each word, and first word and key of every edge."""
     words, _, _, first = block.words()
     row = np.repeat(np.arange(len(block.ids)), np.diff(first))
     at = np.flatnonzero(row[:max(0, len(row) - window + 1)] == row[window - 1:])
-    sums = prefix_sums(words)
-    keys = mix(piece_hash(sums, at, at + window)) >> U(64 - EDGE_BITS)
-    return words, first, row, sums, at, keys
+    return words, first, row, at, mix(piece_hash(prefix_sums(words), at, at + window)) >> U(64 - EDGE_BITS)
 
 
 def remove_repeated_passages(docs: DataFrame, window: int = 20, key: str = "doc_id", text: str = "text",
@@ -53,7 +54,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = 20, key: str = "doc_
     blocks, buckets = in_blocks(docs.select(key, text, *keep), key, text, block_bytes)
 
     def edges(table: pa.Table) -> pa.Table:
-        words, first, row, _, at, keys = edges_of(Block(table, key, text), window)
+        words, first, row, at, keys = edges_of(Block(table, key, text), window)
         after = np.full(len(at), END, np.uint64)
         more = at + window < first[row[at] + 1]
         after[more] = np.maximum(words[at[more] + window] >> U(32), U(MANY + 1))
@@ -75,7 +76,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = 20, key: str = "doc_
 
     def paths(table: pa.Table, answers: pa.Table) -> pa.Table:
         block = Block(table, key, text)
-        _, first, row, sums, at, keys = edges_of(block, window)
+        _, first, row, at, keys = edges_of(block, window)
         code = replies(answers)[np.unique(keys, return_inverse=True)[1]] if len(keys) else keys
         many = code > 0
         joined = np.zeros(len(at) + 1, bool)  # whether an edge continues the path of the one before
@@ -84,14 +85,15 @@ def remove_repeated_passages(docs: DataFrame, window: int = 20, key: str = "doc_
         a = np.flatnonzero(many & ~joined[:-1])
         b = np.flatnonzero(many & ~joined[1:])
         length = at[b] - at[a] + 1
-        path = mix(piece_hash(sums, at[a], at[b] + window)).view(np.int64)
-        order = np.lexsort((at[a], length, path))
-        path, length, spot = path[order], length[order], at[a][order]
-        start = np.flatnonzero(np.concatenate([[True], (np.diff(path) != 0) | (np.diff(length) != 0)])) if len(path) else a
-        spots = pa.ListArray.from_arrays(pa.array(np.append(start, len(path)), pa.int32()), pa.array(spot, pa.int64()))
+        words = path_words(block, at[a], at[b] + window).dictionary_encode()  # one number for each different path of the block
+        number = words.indices.to_numpy()
+        order = np.lexsort((at[a], number))
+        number, length, spot = number[order], length[order], at[a][order]
+        start = np.flatnonzero(np.diff(number, prepend=-1) != 0)
+        spots = pa.ListArray.from_arrays(pa.array(np.append(start, len(number)), pa.int32()), pa.array(spot, pa.int64()))
         source = row[spot[start]]
         return pa.table({"_block": pa.array(np.full(len(start), table["_block"][0].as_py() if table.num_rows else 0), pa.int32()),
-                         "path": path[start], "edges": pa.array(length[start], pa.int32()), "id": block.ids[source],
+                         "words": words.dictionary, "edges": pa.array(length[start], pa.int32()), "id": block.ids[source],
                          "start": pa.array(spot[start] - first[source], pa.int32()), "spots": spots})
 
     def remove(table: pa.Table, repeats: pa.Table) -> pa.Table:
@@ -110,17 +112,28 @@ def remove_repeated_passages(docs: DataFrame, window: int = 20, key: str = "doc_
 
     answers = ask(blocks, edges, merge)
     found = (blocks.groupBy("_block").cogroup(answers.groupBy("block")).applyInArrow(paths, PATHS)
-             .repartition("path", "edges"))
+             .repartition("words"))
     # The aggregate reads every column of the paths, so that it and the join share one shuffle.
-    sources = found.groupBy("path", "edges").agg(
+    sources = found.groupBy("words").agg(
         F.min(F.struct("id", "start", "_block")).alias("source"), F.sum(F.size("spots")).alias("copies"))
-    repeats = found.join(sources.where("copies > 1"), ["path", "edges"]).select(
+    repeats = found.join(sources.where("copies > 1"), "words").select(
         "_block", "edges", "spots", F.col("source.id").alias("source_id"), F.col("source.start").alias("source_start"))
     kinds = blocks.select(key, *keep).schema
     out = ", ".join([*(f"`{f.name}` {f.dataType.simpleString()}" for f in kinds), "kept binary, n_words long, n_removed long"])
     return blocks.groupBy("_block").cogroup(repeats.groupBy("_block")).applyInArrow(remove, out)
 
 
+def path_words(block: Block, start: np.ndarray, end: np.ndarray) -> pa.Array:
+    """The words ``[start, end)`` of a block for each path, every word followed by a single space."""
+    _, begin, stop, _ = block.words()
+    place = np.concatenate([[0], np.cumsum(stop - begin + 1)])
+    data = gathered(np.append(block.data, np.uint8(32)), begin, stop - begin + 1)
+    data[place[1:] - 1] = 32
+    at, size = place[start], place[end] - place[start]
+    parts = [binaries(gathered(data, at[i:i + PART], size[i:i + PART]), size[i:i + PART]) for i in range(0, len(at), PART)]
+    return pa.concat_arrays([pa.array([], pa.binary()), *parts])
+
+
 def joined_words(block: Block, begin: np.ndarray, end: np.ndarray, row: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The given words of each row joined by single spaces, as one buffer with the length of each row."""
     size = end - begin + 1

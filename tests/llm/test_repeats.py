@@ -10,7 +10,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
-from tablecraft.llm import suffixes
+from tablecraft.llm import passages, suffixes
 from tablecraft.llm.blocks import Block
 from tablecraft.llm.fingerprints import near_copies, one_of_each_group, postings
 from tablecraft.llm.passages import remove_repeated_passages
@@ -60,6 +60,18 @@ def test_passages_match_a_plain_search(spark, block_bytes):
     assert got == want
 
 
+def test_different_passages_with_equal_hashes_stay(spark, monkeypatch):
+    def collide(block, window):  # all edges look alike, as if every hash collided
+        *places, keys = edges_of(block, window)
+        return *places, np.ones_like(keys)
+    edges_of = passages.edges_of
+    texts = ["rain fell on the old stone", "a calm river ran past mills", "so rain fell on the old stone", "leaves turn red when nights grow"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    monkeypatch.setattr(passages, "edges_of", collide)
+    got = {r.doc_id: bytes(r.kept).decode() for r in passages.remove_repeated_passages(docs, window=6).collect()}
+    assert got == {0: texts[0], 1: texts[1], 2: "so", 3: texts[3]}
+
+
 @pytest.mark.parametrize("block_bytes, options", [(1 << 20, {}), (900, {}), (1 << 20, {"crowded": 2}), (900, {"crowded": 2}), (900, {"crowded": 0})])
 def test_strings_match_a_plain_search(spark, block_bytes, options):
     rows = made_up(5)
