@@ -5,9 +5,9 @@ document is an edge, and two edges follow each other where a document continues
 the next.  Edges found once are of no interest.  The repeated ones are cut into nonbranching
 paths: an edge is joined to the next if every occurrence of either is followed or preceded
 by the other, so all occurrences of a path are the same words in full.  Paths are then
-matched by a Spark join on their words themselves, and the smallest coordinate (document id,
-word number) of a path is its source; at every other coordinate its words are removed.
-Hashes only tell which edges may be repeated, so no collision removes a word.
+matched by a Spark join on a cryptographic digest of their words, and the smallest coordinate
+(document id, word number) of a path is its source; at every other coordinate its words are
+removed.  The short hashes of edges only tell which may be repeated: if two collide, no word goes.
 
 Missing or repeated values: a missing text has no words; a document without an id counts as
 the last one; rows that share an id are at equal places, so neither removes the other's words.
@@ -16,6 +16,7 @@ Texts shorter than the window stay whole.  An empty table gives an empty result.
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 import numpy as np
@@ -26,7 +27,7 @@ from pyspark.sql import functions as F
 from tablecraft.llm.blocks import Block, ask, binaries, covered, gathered, in_blocks, replies, send
 from tablecraft.llm.hashing import U, mix, piece_hash, prefix_sums
 
-PATHS = "_block int, words binary, edges int, id long, start int, spots array<long>"
+PATHS = "_block int, digest binary, edges int, id long, start int, spots array<long>"
 #: Bits of an edge's hash that are sent. Two edges with equal bits only cut paths shorter.
 EDGE_BITS = 48
 #: The words of so many paths are copied at once.
@@ -92,8 +93,9 @@ def remove_repeated_passages(docs: DataFrame, window: int = 20, key: str = "doc_
         start = np.flatnonzero(np.diff(number, prepend=-1) != 0)
         spots = pa.ListArray.from_arrays(pa.array(np.append(start, len(number)), pa.int32()), pa.array(spot, pa.int64()))
         source = row[spot[start]]
+        digests = [hashlib.blake2b(x, digest_size=16).digest() for x in words.dictionary.to_pylist()]
         return pa.table({"_block": pa.array(np.full(len(start), table["_block"][0].as_py() if table.num_rows else 0), pa.int32()),
-                         "words": words.dictionary, "edges": pa.array(length[start], pa.int32()), "id": block.ids[source],
+                         "digest": pa.array(digests, pa.binary()), "edges": pa.array(length[start], pa.int32()), "id": block.ids[source],
                          "start": pa.array(spot[start] - first[source], pa.int32()), "spots": spots})
 
     def remove(table: pa.Table, repeats: pa.Table) -> pa.Table:
@@ -112,11 +114,11 @@ def remove_repeated_passages(docs: DataFrame, window: int = 20, key: str = "doc_
 
     answers = ask(blocks, edges, merge)
     found = (blocks.groupBy("_block").cogroup(answers.groupBy("block")).applyInArrow(paths, PATHS)
-             .repartition("words"))
+             .repartition("digest"))
     # The aggregate reads every column of the paths, so that it and the join share one shuffle.
-    sources = found.groupBy("words").agg(
+    sources = found.groupBy("digest").agg(
         F.min(F.struct("id", "start", "_block")).alias("source"), F.sum(F.size("spots")).alias("copies"))
-    repeats = found.join(sources.where("copies > 1"), "words").select(
+    repeats = found.join(sources.where("copies > 1"), "digest").select(
         "_block", "edges", "spots", F.col("source.id").alias("source_id"), F.col("source.start").alias("source_start"))
     kinds = blocks.select(key, *keep).schema
     out = ", ".join([*(f"`{f.name}` {f.dataType.simpleString()}" for f in kinds), "kept binary, n_words long, n_removed long"])
