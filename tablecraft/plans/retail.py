@@ -353,18 +353,21 @@ def retail_csv_roundtrip(spark: SparkSession, tables: str, out: str) -> DataFram
 def repair_retail_schema(spark: SparkSession, tables: str, out: str) -> DataFrame:
     """Conform raw lines to the typed schema (decimal unit price) and write them.
 
-    One pass writes every row once, partitioned by ``status``: ``status=typed`` for
+    Every row is written once, partitioned by ``status``: ``status=typed`` for
     rows whose price reads (or is empty or NULL) and ``status=quarantined`` for rows
     whose non-empty price text does not read, which keep that text in
     ``raw_unit_price`` for follow-up.  The whole typed table (both partitions) is
     returned under the declared columns.
+
+    Each partition is a filtered write of its own: a single partitioned write would first sort
+    all rows of a task by ``status``, in memory that grows with the size of the files.
     """
     bad = (F.trim(F.col("unit_price")) != "") & price().isNull()
     rows = retail_lines(spark, tables).select(
         *[price().alias(c) if c == "unit_price" else F.col(c) for c in COLUMNS],
-        F.when(bad, F.col("unit_price")).alias("raw_unit_price"),
-        F.when(bad, F.lit("quarantined")).otherwise(F.lit("typed")).alias("status"))
-    rows.write.mode("errorifexists").partitionBy("status").parquet(out)
+        F.when(bad, F.col("unit_price")).alias("raw_unit_price"))
+    for status, own in (("typed", F.col("raw_unit_price").isNull()), ("quarantined", F.col("raw_unit_price").isNotNull())):
+        rows.where(own).write.mode("errorifexists").parquet(f"{out}/status={status}")
     return spark.read.parquet(out).select(*COLUMNS)
 
 

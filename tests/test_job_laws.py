@@ -76,6 +76,14 @@ def test_repair_writes_typed_and_quarantine(spark, odd, tmp_path):
     assert all(r.raw_unit_price and r.unit_price is None for r in bad)
 
 
+def test_repair_keeps_a_readable_quarantine_when_all_prices_read(spark, tmp_path):
+    lines = spark.createDataFrame([("1", "A", None, 1, None, p, None, "X") for p in ("2,50", "", None)], retail.RETAIL_SCHEMA)
+    lines.write.parquet(f"{tmp_path}/retail_lines.parquet")
+    typed = retail.repair_retail_schema(spark, str(tmp_path), f"{tmp_path}/out")
+    assert typed.count() == 3
+    assert spark.read.parquet(f"{current_output(spark, f'{tmp_path}/out')}/status=quarantined").count() == 0
+
+
 def test_validation_report_quarantine(spark, odd, tmp_path):
     out = str(tmp_path / "report")
     report = {r.column: r for r in retail.retail_validation_report(spark, odd, out).collect()}
