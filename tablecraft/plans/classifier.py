@@ -224,8 +224,10 @@ def _gbt_rows(spark: SparkSession, tables: str) -> DataFrame:
 def train_boosted_trees(spark: SparkSession, tables: str, out: str, rounds: int = 100) -> DataFrame:
     """Gradient-boosted trees (seed 1) on the training part; rows, AUC and accuracy held out."""
     rows = _gbt_rows(spark, tables)
-    stages = feat.feature_stages(boolean_encoding="flag")
-    model = models.train(rows.filter(F.col("part") == "train"), stages, models.boosted(rounds=rounds))
+    train = rows.filter(F.col("part") == "train")
+    features = feat.fit_features(train, boolean_encoding="flag")
+    _, grown = grow_boosted(tree_rows(features, train), [rounds], ID, folds=0)
+    model = models.with_trees(features, grown, rounds, boosts=True)
     models.save_model(model, f"{out}/model")
     scored = models.predict(model, rows.filter(F.col("part") == "test"), ["label"])
     return held_out_metrics(scored).select("rows", "auc", "accuracy")
