@@ -158,8 +158,7 @@ def score_texts(docs: DataFrame, held_out: str, key: str = "doc_id", text: str =
     def score(table: pa.Table, answers: pa.Table) -> pa.Table:
         block = Block(table, "id", "text")
         row, single, before, two, context, three, total, distinct = counts(block, answers)
-        mixed = np.frombuffer(next(r for b, r in zip(answers["bucket"].to_pylist(), answers["reply"].to_pylist())
-                                   if b > 3 * buckets)).reshape(-1, 4)[bucket_of(context, before)]
+        mixed = np.frombuffer(answers["weights"].drop_null()[0].as_py()).reshape(-1, 4)[bucket_of(context, before)]
         chance = (mixed[:, 0] / (distinct + 1) + mixed[:, 1] * single / max(total, 1)
                   + mixed[:, 2] * two / np.maximum(before, 1) + mixed[:, 3] * three / np.maximum(context, 1))
         n = len(block.ids)
@@ -180,12 +179,14 @@ def score_texts(docs: DataFrame, held_out: str, key: str = "doc_id", text: str =
 
     everywhere = F.explode(F.sequence(F.lit(0), F.lit(buckets - 1))).alias("block")
     totals = alone.where("block = -1").groupBy().applyInArrow(sums, "total long, distinct long, reply binary")
-    answers = alone.where("block >= 0").union(runs[0]).union(runs[1]).union(totals.select(everywhere, F.lit(3 * buckets), "reply"))
+    answers = (alone.where("block >= 0").union(runs[0]).union(runs[1]).union(totals.select(everywhere, F.lit(3 * buckets).alias("bucket"), "reply"))
+               .repartition("block"))  # dealt out once for both readings
     cells = (blocks.groupBy("_block").cogroup(answers.groupBy("block")).applyInArrow(tally, CELLS)
              .groupBy("cell").agg(*(F.sum(c).alias(c) for c in ("n", "single", "pair", "triple"))))
     learned = (cells.crossJoin(F.broadcast(totals.select("distinct")))  # one row
                .groupBy().applyInArrow(weights, "weights binary"))
-    known = answers.union(learned.select(everywhere, F.lit(3 * buckets + 1), "weights"))
+    # The weights join the answers where these lie, in the one row of each block that has the totals.
+    known = answers.crossJoin(F.broadcast(learned)).withColumn("weights", F.when(F.col("bucket") == 3 * buckets, F.col("weights")))
     out = "id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
     return (blocks.groupBy("_block").cogroup(known.groupBy("block")).applyInArrow(score, out)
             .withColumnRenamed("id", key))
