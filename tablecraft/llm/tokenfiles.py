@@ -20,6 +20,7 @@ from functools import cached_property, lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -28,9 +29,15 @@ from tablecraft.llm.blocks import LAST
 from tablecraft.llm.hashing import BASE, U, mix
 from tablecraft.sources.storage import checkpointed, fresh_dir
 
-#: Words after which a worker forgets their encodings, to bound its memory.
-REMEMBERED = 400_000
+#: Words after which a worker forgets the encodings of those not in use, to bound its memory.
+REMEMBERED = 600_000
 SEPARATOR = "\0"
+#: Bytes of text that are split into words at once.
+PART_BYTES = 8 << 20
+#: Texts whose letters lower-case one by one, without other composed forms.
+LATIN = r"^[\x{0}-\x{ff}]*$"
+#: A letter before a sign: the tokenizer always cuts there, so that a word is the same with any sign after it.
+LETTER_SIGN = r"([A-Za-zÀ-ÖØ-öø-ÿ])([!-/:-@\[-`{-~])"
 
 
 class KeyIndex:
@@ -133,7 +140,7 @@ def find_document(shards: DataFrame, key: int) -> np.ndarray | None:
 
 
 class WordEncoder:
-    """Encodes texts word by word with a tokenizer that drops white space, remembering words."""
+    """Encodes texts word by word with a tokenizer that drops white space and letter case, remembering words."""
 
     def __init__(self, path: str):
         from tokenizers import Tokenizer
@@ -146,32 +153,18 @@ class WordEncoder:
         letters = [chr(i) for i in range(256) if chr(i).isalpha() and len(chr(i).lower()) == 1]
         spell = self.tokenizer.pre_tokenizer.pre_tokenize_str
         self.spelling = {ord(c): spell(c.lower())[0][0] for c in letters}
-        self.tails: dict[str, list[int]] = {}
+        self.packed = [i.to_bytes(self.width, "little") for i in range(self.tokenizer.get_vocab_size())]
         self.separator = self._ids(SEPARATOR)
 
     def _ids(self, text: str) -> np.ndarray:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, f"<u{self.width}")
 
-    def signs(self, text: str) -> list[int]:
-        """Ids of the signs at the end of a word."""
-        found = self.tails.get(text)
-        if found is None:
-            found = self._ids(text).tolist()
-            if len(text) < 9:
-                self.tails[text] = found
-        return found
-
     def learn(self, words: set[str]) -> None:
-        if len(self.known) > REMEMBERED:
-            self.known.clear()
-        model, kind, plain = self.tokenizer.model.tokenize, f"<u{self.width}", []
+        model, packed, plain = self.tokenizer.model.tokenize, self.packed, []
         for word in words:
-            core = word.rstrip(".,")
-            if core.isalpha() and max(core) <= "\xff":  # a single piece for the model, perhaps with signs after it
-                ids = [t.id for t in model(core.translate(self.spelling))]
-                if len(core) < len(word):
-                    ids += self.signs(word[len(core):])
-                self.known[word] = np.array(ids, kind).tobytes()
+            if word.isalpha() and (word.isascii() or max(word) <= "\xff"):  # a single piece for the model
+                spelled = word if word.isascii() else word.translate(self.spelling)
+                self.known[word] = b"".join([packed[t.id] for t in model(spelled)])
             elif SEPARATOR not in word:
                 plain.append(word)
         for part in (plain[i:i + 1000] for i in range(0, len(plain), 1000)):
@@ -182,19 +175,28 @@ class WordEncoder:
             self.known.update((word, raw[a * w:b * w]) for word, a, b in zip(part, starts.tolist(), ends.tolist()))
         self.known.update((w, self._ids(w).tobytes()) for w in words if SEPARATOR in w)
 
-    def encode(self, texts: list[str]) -> list[bytes]:
-        out = []
-        for text in texts:
-            if any(c in text for c in "\x1c\x1d\x1e\x1f"):  # white space for Python, signs for the tokenizer
-                out.append(self._ids(text).tobytes())
-                continue
-            words = text.split()
-            if new := set(words).difference(self.known):
-                size = len(self.known)
-                self.learn(new)
-                if len(self.known) < size:
-                    self.learn(set(words).difference(self.known))
-            out.append(b"".join(map(self.known.__getitem__, words)))
+    def word_ids(self, words: pa.Array) -> pa.Array:
+        """The ids of each word; words that differ in case alone are encoded once."""
+        lower = pc.if_else(pc.match_substring_regex(words, LATIN), pc.utf8_lower(words), words)
+        keys = lower.to_numpy(zero_copy_only=False).tolist()
+        wanted = set(keys)
+        if len(self.known) > REMEMBERED:
+            self.known = {k: self.known[k] for k in wanted.intersection(self.known)}
+        self.learn(wanted.difference(self.known))
+        return pa.array([self.known[k] for k in keys], pa.large_binary())
+
+    def encode(self, texts: pa.Array) -> list[bytes]:
+        """The ids of each text; a missing text has none."""
+        out, rows = [], max(1, len(texts) * PART_BYTES // max(1, texts.nbytes))
+        for part in (texts[i:i + rows].cast(pa.large_string()).fill_null("") for i in range(0, len(texts), rows)):
+            odd = pc.match_substring_regex(part, "[\x1c-\x1f]")  # white space for Arrow, signs for the tokenizer
+            words = pc.utf8_split_whitespace(pc.replace_substring_regex(pc.if_else(odd, "", part), LETTER_SIGN, r"\1 \2"))
+            coded = words.flatten().dictionary_encode()
+            ids = self.word_ids(coded.dictionary).take(coded.indices)
+            found = pc.binary_join(pa.ListArray.from_arrays(words.offsets, ids), pa.scalar(b"", ids.type)).to_pylist()
+            for i in np.flatnonzero(odd):
+                found[i] = self._ids(part[i].as_py()).tobytes()
+            out += found
         return out
 
 
@@ -209,7 +211,7 @@ def write_tokens(docs: DataFrame, folder: str, tokenizer: str, end_id: int = 2,
 
     Returns the shards: ``first`` (smallest key), ``path`` and ``n_tokens``.  ``tokenizer`` is
     the path of a tokenizer file that every executor can read; its texts must be encoded word
-    by word, with white space dropped.  ``shard_bytes`` is the text aimed at per shard.
+    by word, in lower case and with white space dropped.  ``shard_bytes`` is the text aimed at per shard.
     """
     source = docs.select(F.coalesce(F.col(key).cast("long"), F.lit(LAST)).alias("key"), F.col(text).alias("text"))
     shards = -(-(source.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // shard_bytes) or 1
@@ -219,7 +221,7 @@ def write_tokens(docs: DataFrame, folder: str, tokenizer: str, end_id: int = 2,
         end = np.array([end_id], f"<u{encoder.width}").tobytes()
         for batch in batches:
             keys.append(batch["key"].to_numpy())
-            found = [x + end for x in encoder.encode([x or "" for x in batch["text"].to_pylist()])]
+            found = [x + end for x in encoder.encode(batch["text"])]
             sizes.append(np.array([len(x) // encoder.width for x in found], np.int64))
             ids.append(b"".join(found))
         if keys and len(keys[0]):

@@ -7,6 +7,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 from pyspark.sql import functions as F
@@ -66,6 +67,22 @@ def test_token_files_follow_document_order(spark, tmp_path):
     assert all(b[1] == a[1] + a[2] for a, b in zip(got, got[1:])) and got[2][3] == got[3][3]
 
 
+def test_words_are_encoded_once_in_any_case_and_with_any_sign(monkeypatch):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    encoder, known = tokenfiles.WordEncoder(path), Tokenizer.from_file(path)
+    known.encode_special_tokens = True
+    expected = lambda texts: [np.array(known.encode(t or "", add_special_tokens=False).ids, "<u2").tobytes() for t in texts]
+    texts = ["Été rain, RAIN! Rain... rain's", None, "été? (Rain) rain;"]
+    assert encoder.encode(pa.array(texts)) == expected(texts)
+    assert {w for w in encoder.known if "rain" in w.lower() or "t" in w} == {"rain", "(rain", "été"}
+    # Random characters, made up to meet in unusual ways: marks that join letters, odd white space, other scripts.
+    draw, signs = random.Random(8), [*"aJsStTÉéßµ'’.,!< \n\0\x1c\x85\xa0²Σ漢", "\u0301", "\u030c", "\u0338", "İ", "<|endoftext|>"]
+    texts = ["".join(draw.choices(signs, k=draw.randint(0, 40))) for _ in range(3000)]
+    monkeypatch.setattr(tokenfiles, "PART_BYTES", 5000)
+    monkeypatch.setattr(tokenfiles, "REMEMBERED", 500)
+    assert encoder.encode(pa.array(texts)) == expected(texts)
+
+
 def test_files_are_read_by_many_tasks_and_ids_alone(spark, tmp_path, monkeypatch):
     pages = spark.createDataFrame([(i, "u", f"page {i} " * 50) for i in range(400)], "page_id long, url string, html string").repartition(20)
     archives = warc.read_archives(warc.write_archives(pages, f"{tmp_path}/a"))
